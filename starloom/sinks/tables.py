@@ -79,6 +79,16 @@ def write_snapshot(df: DataFrame, table: str, comments: Mapping[str, str] | None
     """
     spark = df.sparkSession
     ensure_namespace(spark, table)
+    if table_exists(spark, table):
+        # Keep the descriptions the table already has for columns the new rows do not describe.
+        kept = {
+            f.name: f.metadata["comment"]
+            for f in spark.table(table).schema.fields
+            if f.name in df.columns and (f.metadata or {}).get("comment")
+            and not (df.schema[f.name].metadata or {}).get("comment")
+        }
+        kept.update(comments or {})
+        comments = kept
     if comments:
         df = with_comments(df, comments)
     ns, name = split_name(table)
