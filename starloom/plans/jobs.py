@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_namespace
 from ..sinks.tables import write_partitioned
-from ..sources.calendar import dim_date
-from ..sources.specs import DIM_DATE
+from ..sources.calendar import CALENDAR_CTE_SQL, dim_date
+from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS
 from ..sources.tables import read_table
 from .facts import LINES_FACT, ORDERS_FACT, backfill, read_fact, run_fact_load, standard_calendar
 
@@ -67,3 +67,24 @@ def fct_orders_backfill(
     table = f"{ns}.fct_orders"
     loaded = backfill(spark, ORDERS_FACT, source, calendar, table, start, end, max_windows=max_windows, calendar_rows=n)
     return table, loaded
+
+
+DIM_DATE_BUILD_SQL = f"WITH {CALENDAR_CTE_SQL} SELECT * FROM cal"
+
+_FACT_CAL_SELECT = ", ".join(f"cal.{c}" for c in FACT_CALENDAR_COLUMNS)
+
+FCT_ORDERS_LOAD_SQL = f"""
+WITH {CALENDAR_CTE_SQL}
+SELECT o.*, {_FACT_CAL_SELECT}
+FROM order_headers o LEFT JOIN cal ON o.o_orderdate = cal.full_date
+WHERE o.o_orderdate >= DATE '1995-01-01' AND o.o_orderdate < DATE '1996-01-01'
+"""
+
+FCT_LINEITEM_LOAD_SQL = f"""
+WITH {CALENDAR_CTE_SQL}
+SELECT l.*, {_FACT_CAL_SELECT},
+       CAST(l.l_extendedprice * (1 - l.l_discount) AS DECIMAL(32,4)) AS discounted_price,
+       CAST(l.l_extendedprice * (1 - l.l_discount) * (1 + l.l_tax) AS DECIMAL(38,6)) AS charged_price
+FROM order_lines l LEFT JOIN cal ON l.l_shipdate = cal.full_date
+WHERE l.l_shipdate >= DATE '1995-01-01' AND l.l_shipdate < DATE '1996-01-01'
+"""

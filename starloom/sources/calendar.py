@@ -74,3 +74,25 @@ def dim_date(
     else:
         days = days.withColumn("holiday_name", F.lit(None).cast("string"))
     return days.select(*calendar_columns(F.col("d"), F.col("holiday_name")))
+
+
+# The calendar expressed for DuckDB over the same holiday table, used to test
+# the generator and the facts that join it.
+CALENDAR_CTE_SQL = """
+days AS (SELECT CAST(t.d AS DATE) AS d
+         FROM generate_series(DATE '1990-01-01', DATE '2035-12-31', INTERVAL 1 DAY) AS t(d)),
+hol AS (SELECT full_date AS hd, min(holiday_name) AS holiday_name FROM holiday_calendar
+        WHERE full_date IS NOT NULL GROUP BY full_date),
+cal AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+         CAST(quarter(d) AS INTEGER) AS quarter, 'Q' || CAST(quarter(d) AS VARCHAR) AS quarter_name,
+         CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name, strftime(d, '%b') AS month_short,
+         CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+         CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, strftime(d, '%a') AS day_short,
+         CAST(strftime(d, '%U') AS INTEGER) AS week_of_year, CAST(week(d) AS INTEGER) AS iso_week,
+         CAST(isoyear(d) AS INTEGER) AS iso_year, isodow(d) >= 6 AS is_weekend, isodow(d) < 6 AS is_weekday,
+         holiday_name IS NOT NULL AS is_holiday, holiday_name,
+         (year(d) % 4 = 0 AND year(d) % 100 <> 0) OR year(d) % 400 = 0 AS is_leap_year,
+         CAST(date_trunc('month', d) AS DATE) AS first_day_of_month
+  FROM days LEFT JOIN hol ON d = hd)
+"""
