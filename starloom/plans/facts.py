@@ -99,6 +99,7 @@ def load_fact_window(
     end,
     drop_empty: bool = False,
     calendar_rows: int | None = None,
+    calendar_checked: bool = False,
 ) -> None:
     """Load one half-open window of a fact into ``table``.
 
@@ -112,7 +113,8 @@ def load_fact_window(
         require_month_aligned(start, end)
     elif end <= start:
         raise ValueError("window end must be after its start")
-    check_calendar_unique(calendar)
+    if not calendar_checked:
+        check_calendar_unique(calendar)
     windowed = window_filter(source, fact.date_col, start, end)
     out = fact.transform(windowed, calendar, calendar_rows)
     quality_gate(out, fact.checks(start, end))
@@ -205,13 +207,14 @@ def backfill(
     months done by this call.  Returns the number of months loaded.
     """
     done = committed_windows(spark, table)
+    check_calendar_unique(calendar)
     loaded = 0
     for s, e in month_windows(start, end):
         if (s, e) in done:
             continue
         if max_windows is not None and loaded >= max_windows:
             break
-        load_fact_window(fact, source, calendar, table, s, e, calendar_rows=calendar_rows)
+        load_fact_window(fact, source, calendar, table, s, e, calendar_rows=calendar_rows, calendar_checked=True)
         _record_commit(spark, table, s, e)
         loaded += 1
     return loaded
