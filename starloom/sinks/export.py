@@ -82,3 +82,23 @@ __all__ = [
     "EXPORT_FORMATS", "READ_OPTIONS", "export_csv", "export_parquet", "export_json", "export_table",
     "export_dataset", "read_export", "namespace_tables", "check_format",
 ]
+
+
+def csv_roundtrip_fidelity(spark: SparkSession, folder: str, name: str = "order_feed_lines") -> DataFrame:
+    """Export a table to CSV and read it back under its declared schema.
+
+    The rows returned are the rows read back from the files, so comparing them
+    with the table proves that commas, quotes, outer spaces, empty strings,
+    nulls and non-ASCII text survive the export exactly.
+    """
+    from ..session import scratch_path
+    from ..sources.specs import spec_for
+    from ..sources.tables import read_table
+
+    spec = spec_for(name)
+    path = scratch_path(spark, f"{name}-csv")
+    export_csv(read_table(spark, folder, name), path)
+    return csv_scan_typed(spark, path, spec.schema(with_comments=False))
+
+
+CSV_ROUNDTRIP_FIDELITY_SQL = "SELECT * FROM order_feed_lines"
