@@ -82,3 +82,10 @@ def stratified_line_sample(spark: SparkSession, folder: str, fraction: float = 0
     """A one-percent sample of line items stratified by ship month (null dates form a stratum)."""
     l = lines(spark, folder)
     return stratified_sample(l, F.trunc("l_shipdate", "month"), fraction, seed)
+
+
+# Counts are exact, so the heavy hitters can be stated exactly.
+HEAVY_HITTER_PARTS_SQL = """
+SELECT l_partkey, count(*) AS est_lines FROM order_lines GROUP BY l_partkey
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_lines)
+"""

@@ -78,12 +78,6 @@ def export_dataset(spark: SparkSession, namespace: str, fmt: str, folder: str) -
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-__all__ = [
-    "EXPORT_FORMATS", "READ_OPTIONS", "export_csv", "export_parquet", "export_json", "export_table",
-    "export_dataset", "read_export", "namespace_tables", "check_format",
-]
-
-
 def csv_roundtrip_fidelity(spark: SparkSession, folder: str, name: str = "order_feed_lines") -> DataFrame:
     """Export a table to CSV and read it back under its declared schema.
 

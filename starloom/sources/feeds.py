@@ -46,8 +46,8 @@ def read_landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
     """
     root = landing_root.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(landing_root)
-        .select(F.input_file_name().alias("path"), "value")
+        spark.read.option("recursiveFileLookup", "true").text(landing_root, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     return files_to_lines(files, root)
 

@@ -68,6 +68,8 @@ def start_orders_fact(
 ) -> StreamingQuery:
     """Enrich arriving orders with the calendar and append them, partitioned by order day."""
     fact = fct_orders_transform(orders.where(F.col("o_orderdate").isNotNull()), calendar, calendar_rows)
+    # Cluster each micro-batch by day: one file per day per batch instead of one per task.
+    fact = fact.repartition("o_orderdate")
     w = (
         fact.writeStream.format("parquet")
         .partitionBy("o_orderdate")
