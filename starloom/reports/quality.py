@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.prices import ONE
+from ..functions.prices import one
 from ..operators.quality import Check, check_foreign_key, check_primary_key, quality_gate, run_checks
 from ..sources.specs import ORDER_LINES, spec_for
 from .common import first_of_month, lines, orders, table
@@ -177,7 +177,7 @@ PARTITION_LAYOUT_PROFILE_SQL = " UNION ALL ".join(
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stated total differs by more than a cent from their lines' charged prices."""
     l = lines(spark, folder).distinct()
-    charged = F.col("l_extendedprice") * (ONE - F.coalesce("l_discount", F.lit(0))) * (ONE + F.coalesce("l_tax", F.lit(0)))
+    charged = F.col("l_extendedprice") * (one() - F.coalesce("l_discount", F.lit(0))) * (one() + F.coalesce("l_tax", F.lit(0)))
     per = l.groupBy("l_orderkey").agg(
         F.round(F.sum(charged.cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("line_total"),
         F.count(F.lit(1)).alias("line_count"),
