@@ -79,6 +79,31 @@ def quality_gate(df: DataFrame, checks: Sequence[Check], tolerance: int = 0) ->
     return report
 
 
+def gate_by_value(df: DataFrame, checks: Sequence[Check], column: str, tolerance: int = 0) -> dict:
+    """Run predicate checks and count rows per value of ``column`` in one pass.
+
+    Returns ``{value: rows}``; raises ``QualityGateError`` like
+    ``quality_gate``.  Meant for partition columns of a load, whose values
+    are few (days or months of a window), so the result is small.
+    """
+    preds = [c for c in checks if c.predicate is not None]
+    others = [c for c in checks if c.predicate is None]
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(~F.coalesce(c.predicate, F.lit(c.allow_null))).alias(f"__c{i}") for i, c in enumerate(preds)
+    ]
+    rows = df.groupBy(column).agg(*aggs).collect()
+    failed = []
+    for i, c in enumerate(preds):
+        v = sum(r[f"__c{i}"] for r in rows)
+        if v > tolerance:
+            failed.append(f"{c.name}: {v}")
+    if failed:
+        raise QualityGateError(f"quality checks failed ({', '.join(failed)})")
+    if others:
+        quality_gate(df, others, tolerance)
+    return {r[column]: r["__rows"] for r in rows}
+
+
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that are null or occur in more than one row, with their row counts."""
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))

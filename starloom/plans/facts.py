@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import charged_price, discounted_price
 from ..operators.joins import enrich_with_date
-from ..operators.quality import Check, QualityGateError, quality_gate
+from ..operators.quality import Check, QualityGateError, gate_by_value
 from ..operators.windows import as_date, month_windows, require_month_aligned, window_filter, window_predicate
 from ..sinks.tables import drop_partitions, qualified, table_exists, write_incremental
 from ..sources.calendar import calendar_days, dim_date
@@ -117,12 +117,14 @@ def load_fact_window(
         check_calendar_unique(calendar)
     windowed = window_filter(source, fact.date_col, start, end)
     out = fact.transform(windowed, calendar, calendar_rows)
-    quality_gate(out, fact.checks(start, end))
+    # One pass validates the window and counts rows per partition value; the
+    # counts size the output files and name the partitions this load fills.
+    rows_per_value = gate_by_value(out, fact.checks(start, end), fact.partition_col)
     spark = source.sparkSession
     existed = table_exists(spark, table)
-    write_incremental(out, table, [fact.partition_col])
+    write_incremental(out, table, [fact.partition_col], rows_per_value=rows_per_value)
     if drop_empty and existed:
-        present = {r[0] for r in out.select(fact.partition_col).distinct().collect()}
+        present = set(rows_per_value)
         stored = _stored_partition_values(spark, table, fact.partition_col)
         stale = [v for v in stored if start <= v < end and v not in present]
         drop_partitions(spark, table, fact.partition_col, stale)

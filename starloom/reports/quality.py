@@ -248,33 +248,30 @@ DUPLICATE_KEYS = (
 
 
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact repeats and keys with conflicting rows, per raw table."""
+    """Exact repeats and keys with conflicting rows, per raw table.
+
+    Each table is grouped once by all its columns (multiplicity per distinct
+    row), then by its key (distinct rows and total rows per key value); every
+    reported count is a sum over that second grouping.
+    """
     frames = []
     for name, keys in DUPLICATE_KEYS:
         df = table(spark, folder, name)
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-        totals = distinct_rows.agg(
-            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("total_rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        )
-        conflicts = (
-            distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__v")).where(F.col("__v") > 1)
-            .agg(F.count(F.lit(1)).alias("conflicting_keys"))
+        per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__v"), F.sum("__n").alias("__rows"))
+        frames.append(
+            per_key.agg(
+                F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+                F.coalesce(F.sum("__v"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+                F.count_if(F.col("__v") > 1).alias("conflicting_keys"),
+            ).select(
+                F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
+                (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"), "conflicting_keys",
+            )
         )
-        frames.append(_one_row_report(name, totals, conflicts))
     return _union(frames)
 
 
-def _one_row_report(name: str, totals: DataFrame, conflicts: DataFrame) -> DataFrame:
-    # Both sides are single aggregate rows; tag them with the table name and join on it.
-    t = totals.withColumn("table_name", F.lit(name))
-    c = conflicts.withColumn("table_name", F.lit(name))
-    return t.join(c, "table_name").select(
-        "table_name", "total_rows", "distinct_rows",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"), "conflicting_keys",
-    )
-
-
 DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "

@@ -122,11 +122,51 @@ def has_dynamic_overwrite(spark: SparkSession, table: str) -> bool:
     return False
 
 
+# Rows per output file when a load knows how many rows each partition value receives.
+TARGET_ROWS_PER_FILE = 1_000_000
+
+
+def cluster_for_write(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    rows_per_value: Mapping[object, int] | None = None,
+    target_rows_per_file: int = TARGET_ROWS_PER_FILE,
+) -> DataFrame:
+    """Arrange rows so each task writes whole files of one partition value.
+
+    Without counts, the rows are rebalanced on the partition columns and
+    adaptive execution sizes the tasks (splitting a value that is too big).
+    When the caller measured the rows of each value of a single partition
+    column (``rows_per_value``, at most one entry per partition value), each
+    value gets ``ceil(rows / target_rows_per_file)`` files: a row goes to the
+    file given by a hash of the row, and the (value, file) pairs are spread
+    over tasks.  A hot value is split into many files, and small values stay
+    one file each, written in parallel.
+    """
+    if rows_per_value is None or len(partition_by) != 1 or not rows_per_value:
+        return df.hint("rebalance", *partition_by)
+    col = partition_by[0]
+    files = {v: max(1, -(-int(n) // target_rows_per_file)) for v, n in rows_per_value.items() if v is not None}
+    total = sum(files.values()) + (1 if None in rows_per_value else 0)
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(total, 4 * slots))
+    if all(f == 1 for f in files.values()):
+        return df.repartition(n, F.col(col))
+    pairs = [x for v, f in files.items() if f > 1 for x in (F.lit(v), F.lit(f))]
+    per_value = F.coalesce(F.element_at(F.create_map(*pairs), F.col(col)), F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(quote_ident(c)) for c in df.columns]), per_value.cast("long"))
+    return df.repartition(n, F.col(col), salt)
+
+
 def write_partitioned(
     df: DataFrame,
     table: str,
     partition_by: Sequence[str],
     comments: Mapping[str, str] | None = None,
+    rows_per_value: Mapping[object, int] | None = None,
 ) -> None:
     """First load of a partitioned table; later loads replace partitions dynamically."""
     spark = df.sparkSession
@@ -134,7 +174,7 @@ def write_partitioned(
     if comments:
         df = with_comments(df, comments)
     (
-        df.hint("rebalance", *partition_by)
+        cluster_for_write(df, partition_by, rows_per_value)
         .write.format("parquet")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -163,15 +203,18 @@ def write_incremental(
     table: str,
     partition_by: Sequence[str],
     comments: Mapping[str, str] | None = None,
+    rows_per_value: Mapping[object, int] | None = None,
 ) -> None:
     """Create ``table`` if absent, else replace only the partitions present in ``df``.
 
     Reruns of the same rows are idempotent, and partitions that receive no
-    rows are untouched.  Columns are matched by name.
+    rows are untouched.  Columns are matched by name.  ``rows_per_value``
+    (rows per partition value, when the caller has measured them) lets the
+    write size its files exactly; see ``cluster_for_write``.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
-        write_partitioned(df, table, partition_by, comments)
+        write_partitioned(df, table, partition_by, comments, rows_per_value)
         return
     parts = _partition_columns(spark, table)
     if [p.lower() for p in parts] != [p.lower() for p in partition_by]:
@@ -182,7 +225,7 @@ def write_incremental(
             "overwriting it would delete partitions outside this load"
         )
     aligned = _conform_to_table(df, spark.table(table).schema, table)
-    aligned.hint("rebalance", *partition_by).write.insertInto(table, overwrite=True)
+    cluster_for_write(aligned, partition_by, rows_per_value).write.insertInto(table, overwrite=True)
 
 
 def append_rows(df: DataFrame, table: str) -> None:

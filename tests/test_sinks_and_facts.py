@@ -166,3 +166,20 @@ def test_type2_merge_with_late_batches_equals_history(spark, small_folder):
     merge_profile_versions(spark, t, versions.where(F.trunc("updated_at", "month") == F.lit(order[0])), buckets=4)
     cols = ["customer_id", "name", "email", "created_at", "valid_from", "valid_to", "is_current"]
     assert _rows(read_profile_dimension(spark, t), *cols) == _rows(profile_version_history(spark, small_folder), *cols)
+
+
+def test_measured_counts_split_a_hot_value_into_files(spark):
+    import glob
+
+    from starloom.session import scratch_path
+    from starloom.sinks.tables import cluster_for_write
+
+    df = spark.range(1000).select((F.col("id") % 3 == 0).cast("int").alias("p"), "id")
+    counts = {r.p: r["count"] for r in df.groupBy("p").count().collect()}
+    path = scratch_path(spark, "layout")
+    cluster_for_write(df, ["p"], counts, target_rows_per_file=100).write.partitionBy("p").parquet(path)
+    back = spark.read.parquet(path)
+    assert back.count() == 1000 and back.select("id").distinct().count() == 1000
+    local = path[len("file:"):] if path.startswith("file:") else path
+    hot = glob.glob(f"{local}/p=0/*.parquet")
+    assert 2 <= len(hot) <= 7
