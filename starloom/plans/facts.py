@@ -32,13 +32,18 @@ from ..operators.quality import Check, QualityGateError, gate_by_value
 from ..operators.windows import as_date, month_windows, require_month_aligned, window_filter, window_predicate
 from ..sinks.tables import drop_partitions, qualified, table_exists, write_incremental
 from ..sources.calendar import calendar_days, dim_date
-from ..sources.specs import FACT_CALENDAR_COLUMNS, ORDER_HEADERS, ORDER_LINES
+from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS, ORDER_HEADERS, ORDER_LINES, ColumnSpec
 from ..sources.tables import read_table
 
 ORDER_FACT_COLUMNS = [*ORDER_HEADERS.column_names, *FACT_CALENDAR_COLUMNS]
 LINE_FACT_COLUMNS = [*ORDER_LINES.column_names, *FACT_CALENDAR_COLUMNS, "discounted_price", "charged_price"]
 
 
+def project_fact(df: DataFrame, columns: Sequence[ColumnSpec]) -> DataFrame:
+    """Select the declared output columns in order, cast to their declared types."""
+    return df.select(*[F.col(c.name).cast(c.data_type).alias(c.name) for c in columns])
+
+
 def check_calendar_unique(calendar: DataFrame) -> None:
     """A repeated calendar date would multiply fact rows; refuse such a calendar."""
     dup = calendar.groupBy("full_date").count().where(F.col("count") > 1).limit(1).count()
@@ -49,7 +54,7 @@ def check_calendar_unique(calendar: DataFrame) -> None:
 def fct_orders_transform(orders: DataFrame, calendar: DataFrame, calendar_rows: int | None = None) -> DataFrame:
     """Orders with the 13 calendar attributes of their order date."""
     enriched = enrich_with_date(orders, calendar, "o_orderdate", calendar_rows=calendar_rows)
-    return enriched.select(*ORDER_FACT_COLUMNS)
+    return project_fact(enriched, [*ORDER_HEADERS.columns, *[DIM_DATE.column(c) for c in FACT_CALENDAR_COLUMNS]])
 
 
 def fct_lineitem_transform(lines: DataFrame, calendar: DataFrame, calendar_rows: int | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.prices import one
+from ..operators.profile import partition_profile
 from ..operators.quality import Check, check_foreign_key, check_primary_key, quality_gate, run_checks
 from ..sources.specs import ORDER_LINES, spec_for
 from .common import first_of_month, lines, orders, table
@@ -148,21 +149,7 @@ FOREIGN_KEY_ORPHANS_SQL = " UNION ALL ".join(
 
 def partition_layout_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Partition counts and sizes of the line items by ship day, month and year."""
-    per_day = lines(spark, folder).where(F.col("l_shipdate").isNotNull()).groupBy("l_shipdate").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    frames = []
-    for grain, key in (("day", F.col("l_shipdate")), ("month", F.trunc("l_shipdate", "month")), ("year", F.trunc("l_shipdate", "year"))):
-        groups = per_day.groupBy(key.alias("g")).agg(F.sum("n").alias("n"))
-        frames.append(
-            groups.agg(
-                F.count(F.lit(1)).alias("partitions"),
-                F.sum("n").cast("bigint").alias("total_rows"),
-                F.min("n").cast("bigint").alias("min_rows"),
-                F.max("n").cast("bigint").alias("max_rows"),
-            ).select(F.lit(grain).alias("grain"), "*")
-        )
-    return _union(frames).withColumn("avg_rows", F.col("total_rows") / F.col("partitions"))
+    return partition_profile(lines(spark, folder), "l_shipdate")
 
 
 PARTITION_LAYOUT_PROFILE_SQL = " UNION ALL ".join(
@@ -449,22 +436,33 @@ def approx_column_cardinality(
 ) -> DataFrame:
     """Exact null counts and estimated distinct counts of every column.
 
-    One pass computes null counts and HyperLogLog++ estimates (relative
-    standard deviation ``rsd``) for all columns.  Columns whose estimate is
-    small get an exact distinct count in a second pass; exact counting of a
-    low-cardinality column is cheap because partial aggregation keeps only a
-    few values per task.
+    The columns are unpivoted into (column, value-as-text) pairs so that one
+    grouped aggregation computes every column's null count and HyperLogLog++
+    sketch (relative standard deviation ``rsd``); partial aggregation leaves
+    one sketch per column per task, so the shuffle is tiny.  Columns whose
+    estimate is small get an exact distinct count in a second pass, cheap
+    because partial aggregation keeps only a few values per task.
     """
     df = table(spark, folder, name)
     cols = df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"e{i}")]
-    first = df.agg(*aggs).first()
-    small = [c for i, c in enumerate(cols) if first[f"e{i}"] <= exact_below]
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ])).alias("kv")
+    kv = df.select(pairs).select("kv.column_name", "kv.value")
+    est = {
+        r.column_name: (r.null_count, r.est)
+        for r in kv.groupBy("column_name").agg(
+            F.count_if(F.col("value").isNull()).alias("null_count"),
+            F.approx_count_distinct("value", rsd).alias("est"),
+        ).collect()
+    }
+    small = [c for c in cols if est[c][1] <= exact_below]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
-    rows = [(c, int(first[f"n{i}"]), int(exact.get(c, first[f"e{i}"]))) for i, c in enumerate(cols)]
+        exact = {
+            r.column_name: r["count"]
+            for r in kv.where(F.col("column_name").isin(*small) & F.col("value").isNotNull())
+            .distinct().groupBy("column_name").count().collect()
+        }
+    rows = [(c, int(est[c][0]), int(exact.get(c, 0) if c in small else est[c][1])) for c in cols]
     return spark.createDataFrame(rows, "column_name string, null_count bigint, est_distinct bigint")
