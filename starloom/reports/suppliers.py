@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
@@ -45,8 +45,10 @@ def minimum_cost_supplier(
         .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
         .join(sup, F.col("ps_suppkey") == F.col("s_suppkey"))
     )
-    best = offers.groupBy("ps_partkey").agg(F.min("ps_supplycost").alias("__min"))
-    at_min = offers.join(best, "ps_partkey").where(F.col("ps_supplycost") == F.col("__min"))
+    # A part has a handful of offers, so the per-part window stays small.
+    at_min = offers.withColumn("__min", F.min("ps_supplycost").over(Window.partitionBy("ps_partkey"))).where(
+        F.col("ps_supplycost") == F.col("__min")
+    )
     return at_min.select(
         "s_acctbal", "s_name", "n_name", "p_partkey", "p_mfgr", "s_address", "s_phone", "s_comment"
     ).distinct()
