@@ -163,7 +163,9 @@ PARTITION_LAYOUT_PROFILE_SQL = " UNION ALL ".join(
 
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose stated total differs by more than a cent from their lines' charged prices."""
-    l = lines(spark, folder).distinct()
+    # Hash-partitioning by order key satisfies both the row de-duplication and
+    # the per-order aggregation, so the lines are shuffled once.
+    l = lines(spark, folder).repartition("l_orderkey").distinct()
     charged = F.col("l_extendedprice") * (one() - F.coalesce("l_discount", F.lit(0))) * (one() + F.coalesce("l_tax", F.lit(0)))
     per = l.groupBy("l_orderkey").agg(
         F.round(F.sum(charged.cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("line_total"),
@@ -193,7 +195,7 @@ WHERE abs(o_totalprice - line_total) > 0.01
 
 def order_status_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose status disagrees with the status of their lines."""
-    per = lines(spark, folder).distinct().groupBy("l_orderkey").agg(
+    per = lines(spark, folder).repartition("l_orderkey").distinct().groupBy("l_orderkey").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("l_linestatus") == "O").alias("open_lines"),
         F.count_if(F.col("l_linestatus") == "F").alias("__f"),
@@ -293,7 +295,11 @@ ORDERS_CLEAN_DEDUP_SQL = "SELECT DISTINCT * FROM order_headers"
 
 def line_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """(order, line number) pairs that arrived with more than one different row."""
-    versions = lines(spark, folder).groupBy(*ORDER_LINES.column_names).agg(F.count(F.lit(1)).alias("__n"))
+    # One shuffle by order key serves both groupings (an order has few lines).
+    versions = (
+        lines(spark, folder).repartition("l_orderkey")
+        .groupBy(*ORDER_LINES.column_names).agg(F.count(F.lit(1)).alias("__n"))
+    )
     return (
         versions.groupBy("l_orderkey", "l_linenumber")
         .agg(
