@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.prices import discounted_price
+from ..operators.joins import bounded_broadcast
 from ..operators.versions import latest_version
 from ..plans.facts import ORDER_FACT_COLUMNS, fct_orders_transform
 from ..sinks.tables import append_rows, create_empty_table, table_exists, write_incremental, write_partitioned
@@ -179,14 +180,19 @@ def start_line_dedup(
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        fresh = df.select(*cols, fp).dropDuplicates(cols)
+        fresh = df.select(*cols, fp).dropDuplicates(cols).checkpoint(eager=True)
         if not table_exists(spark, table):
             create_empty_table(spark, table, fresh.schema)
-        seen = spark.table(table)
-        cond = seen["row_fp"] == fresh["row_fp"]
+        # Stored rows that share a fingerprint with this batch: the stored table
+        # is scanned and probed against the batch's fingerprints (broadcast when
+        # the batch is small), so it is never shuffled.
+        fps = fresh.select(F.col("row_fp").alias("__fp")).distinct()
+        stored = spark.table(table)
+        candidates = stored.join(bounded_broadcast(fps), stored["row_fp"] == F.col("__fp"), "left_semi")
+        cond = candidates["row_fp"] == fresh["row_fp"]
         for c in cols:
-            cond = cond & seen[c].eqNullSafe(fresh[c])
-        new = fresh.join(seen, cond, "left_anti").checkpoint(eager=True)
+            cond = cond & candidates[c].eqNullSafe(fresh[c])
+        new = fresh.join(candidates, cond, "left_anti").checkpoint(eager=True)
         append_rows(new, table)
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
