@@ -28,7 +28,8 @@ ORDER_HEADER_LINE = ",".join(ORDER_COLUMNS)
 # without commas or quotes.
 _FIELD = r'"(?:[^"]|"")*"|[^,"]*'
 _LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-_FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Every field follows a comma once the line is prefixed with one, so no match is empty.
+_FIELD_PATTERN = rf",({_FIELD})"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
@@ -92,7 +93,8 @@ def parse_order_lines(lines: DataFrame, header_table_max: int = 200_000) -> tupl
     header_ok = F.coalesce(F.col("__header_ok"), F.lit(False))
     blank = F.trim(F.col("raw_line")) == ""
     data = j.where(~header_ok | ((F.col("line_no") != 1) & ~blank))
-    fields = F.transform(F.regexp_extract_all(F.col("raw_line"), F.lit(_FIELD_PATTERN), 1), _unquote)
+    prefixed = F.concat(F.lit(","), F.col("raw_line"))
+    fields = F.transform(F.regexp_extract_all(prefixed, F.lit(_FIELD_PATTERN), 1), _unquote)
     parsed = data.withColumn("__fields", fields).withColumn("__n", F.size("__fields"))
     typed_cols, fail_flags = [], []
     for i, c in enumerate(ORDER_HEADERS.columns):

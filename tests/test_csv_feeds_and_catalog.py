@@ -91,16 +91,22 @@ def test_feed_parsing_rules(spark):
         ("a.csv", 6, "4,12,F"),
         ("a.csv", 7, '5,13,F,"1.5"x,1995-01-03,2-HIGH,c,0,x'),
         ("a.csv", 8, "6,,P,3.00,1995-01-04,,c,1,"),
+        ("a.csv", 9, ",15,O,4.00,1995-01-05,3-MEDIUM,c,0,x"),
+        ("a.csv", 10, ","),
         ("b.csv", 1, ORDER_HEADER_LINE.replace("o_totalprice,o_orderdate", "o_orderdate,o_totalprice")),
         ("b.csv", 2, "7,14,O,1995-01-05,3.00,3-MEDIUM,c,0,x"),
     ]
     good, bad = parse_order_lines(_lines(spark, rows))
     g = {r.line_no: r for r in good.where(F.col("feed_file") == "a.csv").collect()}
-    assert sorted(g) == [2, 8]
+    assert sorted(g) == [2, 8, 9]
+    assert g[9].o_orderkey is None and g[9].o_custkey == 15
     assert g[2].o_clerk == "007" and g[2].o_comment == ' keep , "this" ' and g[2].o_totalprice == Decimal("12.50")
     assert g[8].o_custkey is None and g[8].o_orderpriority is None and g[8].o_comment is None
     reasons = {(r.feed_file, r.line_no): r.reason for r in bad.collect()}
-    assert set(reasons) == {("a.csv", 4), ("a.csv", 5), ("a.csv", 6), ("a.csv", 7), ("b.csv", 1), ("b.csv", 2)}
+    assert set(reasons) == {
+        ("a.csv", 4), ("a.csv", 5), ("a.csv", 6), ("a.csv", 7), ("a.csv", 10), ("b.csv", 1), ("b.csv", 2)
+    }
+    assert reasons[("a.csv", 10)] == "expected 9 fields, found 2"
     assert "header" in reasons[("b.csv", 2)]
     assert good.columns == ["feed_file", "line_no", *ORDER_HEADERS.column_names]
 
