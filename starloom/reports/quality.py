@@ -7,7 +7,6 @@ by all its columns and derives every count from that grouping.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession

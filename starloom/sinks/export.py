@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import quote_ident
-from ..sources.csv import READ_OPTIONS, csv_scan_typed, write_csv
+from ..sources.csv import csv_scan_typed, write_csv
 
 EXPORT_FORMATS = ("csv", "parquet", "json")
 

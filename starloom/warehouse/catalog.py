@@ -157,3 +157,19 @@ def describe_table(spark: SparkSession, table: str) -> DataFrame:
     df = spark.table(table)
     profile = column_profile(df, {c.name: c.dataType for c in cols})
     return profile.join(F.broadcast(meta), "column_name", "left").orderBy("position")
+
+
+def table_details(spark: SparkSession, table: str) -> DataFrame:
+    """Table-level facts from the catalog: location, provider, partitioning and properties."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table)}").collect()
+    details, in_detail = [], False
+    for r in rows:
+        name = (r.col_name or "").strip()
+        if name.startswith("# Detailed Table Information"):
+            in_detail = True
+            continue
+        if in_detail and name and not name.startswith("#"):
+            details.append((name, (r.data_type or "").strip()))
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    details.append(("Partition Columns", ", ".join(parts)))
+    return spark.createDataFrame(details, "property string, value string")

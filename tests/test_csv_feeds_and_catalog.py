@@ -190,3 +190,24 @@ def test_load_warehouse_does_nothing_without_rebuild_and_fails_before_dropping(s
     with pytest.raises(Exception):
         load_warehouse(spark, {"segment_tiers": root}, ns, RAW_TABLES, rebuild=True)
     assert spark.table(f"{ns}.segment_tiers").count() == 4
+
+
+def test_table_details_show_location_and_partitioning(spark):
+    from starloom.sinks.tables import write_partitioned
+    from starloom.warehouse.catalog import table_details
+
+    t = f"{fresh_namespace(spark, 'det')}.daily"
+    write_partitioned(spark.createDataFrame([(D(2020, 1, 1), 1)], "d date, v int"), t, ["d"])
+    info = {r.property: r.value for r in table_details(spark, t).collect()}
+    assert info["Partition Columns"] == "d"
+    assert "Location" in info and info.get("Provider", "").lower() == "parquet"
+
+
+def test_gated_line_load_writes_nothing_when_checks_fail(spark, small_folder):
+    from starloom.operators.quality import QualityGateError
+    from starloom.reports.quality import gated_line_load
+
+    t = f"{fresh_namespace(spark, 'gate')}.lines"
+    with pytest.raises(QualityGateError):
+        gated_line_load(spark, small_folder, t)
+    assert not spark.catalog.tableExists(t)
