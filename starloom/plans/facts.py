@@ -105,6 +105,7 @@ def load_fact_window(
     drop_empty: bool = False,
     calendar_rows: int | None = None,
     calendar_checked: bool = False,
+    target_verified: bool = False,
 ) -> None:
     """Load one half-open window of a fact into ``table``.
 
@@ -127,7 +128,7 @@ def load_fact_window(
     rows_per_value = gate_by_value(out, fact.checks(start, end), fact.partition_col)
     spark = source.sparkSession
     existed = table_exists(spark, table)
-    write_incremental(out, table, [fact.partition_col], rows_per_value=rows_per_value)
+    write_incremental(out, table, [fact.partition_col], rows_per_value=rows_per_value, verified=target_verified)
     if drop_empty and existed:
         present = set(rows_per_value)
         stored = _stored_partition_values(spark, table, fact.partition_col)
@@ -214,14 +215,25 @@ def backfill(
     months done by this call.  Returns the number of months loaded.
     """
     done = committed_windows(spark, table)
-    check_calendar_unique(calendar)
-    loaded = 0
-    for s, e in month_windows(start, end):
-        if (s, e) in done:
-            continue
-        if max_windows is not None and loaded >= max_windows:
-            break
-        load_fact_window(fact, source, calendar, table, s, e, calendar_rows=calendar_rows, calendar_checked=True)
-        _record_commit(spark, table, s, e)
-        loaded += 1
-    return loaded
+    # The calendar is small and read by every month: keep it in memory for the run.
+    calendar = calendar.persist()
+    try:
+        check_calendar_unique(calendar)
+        loaded = 0
+        verified = False
+        for s, e in month_windows(start, end):
+            if (s, e) in done:
+                continue
+            if max_windows is not None and loaded >= max_windows:
+                break
+            load_fact_window(
+                fact, source, calendar, table, s, e,
+                calendar_rows=calendar_rows, calendar_checked=True, target_verified=verified,
+            )
+            # The first write created or checked the target; later months need not re-check it.
+            verified = True
+            _record_commit(spark, table, s, e)
+            loaded += 1
+        return loaded
+    finally:
+        calendar.unpersist()

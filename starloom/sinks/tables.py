@@ -204,26 +204,30 @@ def write_incremental(
     partition_by: Sequence[str],
     comments: Mapping[str, str] | None = None,
     rows_per_value: Mapping[object, int] | None = None,
+    verified: bool = False,
 ) -> None:
     """Create ``table`` if absent, else replace only the partitions present in ``df``.
 
     Reruns of the same rows are idempotent, and partitions that receive no
     rows are untouched.  Columns are matched by name.  ``rows_per_value``
     (rows per partition value, when the caller has measured them) lets the
-    write size its files exactly; see ``cluster_for_write``.
+    write size its files exactly; see ``cluster_for_write``.  ``verified``
+    skips the partitioning and overwrite-mode checks when the caller has
+    already made them for this table in the same run.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         write_partitioned(df, table, partition_by, comments, rows_per_value)
         return
-    parts = _partition_columns(spark, table)
-    if [p.lower() for p in parts] != [p.lower() for p in partition_by]:
-        raise ValueError(f"{table} is partitioned by {parts}, not {list(partition_by)}")
-    if not has_dynamic_overwrite(spark, table):
-        raise ValueError(
-            f"{table} was not created for dynamic partition overwrite; "
-            "overwriting it would delete partitions outside this load"
-        )
+    if not verified:
+        parts = _partition_columns(spark, table)
+        if [p.lower() for p in parts] != [p.lower() for p in partition_by]:
+            raise ValueError(f"{table} is partitioned by {parts}, not {list(partition_by)}")
+        if not has_dynamic_overwrite(spark, table):
+            raise ValueError(
+                f"{table} was not created for dynamic partition overwrite; "
+                "overwriting it would delete partitions outside this load"
+            )
     aligned = _conform_to_table(df, spark.table(table).schema, table)
     cluster_for_write(aligned, partition_by, rows_per_value).write.insertInto(table, overwrite=True)
 
