@@ -62,19 +62,21 @@ FROM v JOIN b ON customer_id = cid AND updated_at = ua
 """
 
 
-def _latest_address(spark: SparkSession, folder: str) -> DataFrame:
-    a = latest_version(read_table(spark, folder, "cust_address_versions"), ["customer_id"], "updated_at")
-    return a.select(
+def customer_snapshot(details: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One current row per customer id: its latest contact version joined to its latest address."""
+    p = latest_version(details, ["customer_id"], "updated_at")
+    a = latest_version(addresses, ["customer_id"], "updated_at").select(
         F.col("customer_id").alias("__aid"), "address", F.col("updated_at").alias("address_updated_at")
     )
+    return p.join(a, p["customer_id"] == a["__aid"], "left").select(
+        "customer_id", "name", "email", F.col("updated_at").alias("profile_updated_at"), "address", "address_updated_at"
+    )
 
 
 def customer_current_contact(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per customer id: latest contact details and latest address."""
-    p = profile_latest_version(spark, folder)
-    a = _latest_address(spark, folder)
-    return p.join(a, p["customer_id"] == a["__aid"], "left").select(
-        "customer_id", "name", "email", F.col("updated_at").alias("profile_updated_at"), "address", "address_updated_at"
+    return customer_snapshot(
+        read_table(spark, folder, "cust_profile_versions"), read_table(spark, folder, "cust_address_versions")
     )
 
 

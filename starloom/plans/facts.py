@@ -68,6 +68,18 @@ def fct_lineitem_transform(lines: DataFrame, calendar: DataFrame, calendar_rows:
     )
 
 
+def fct_orders(orders: DataFrame, calendar: DataFrame, start, end, calendar_rows: int | None = None) -> DataFrame:
+    """Orders of ``[start, end)`` with their calendar attributes (no write)."""
+    return fct_orders_transform(window_filter(orders, "o_orderdate", start, end), calendar, calendar_rows)
+
+
+def fct_lineitem(
+    lineitem: DataFrame, calendar: DataFrame, start, end, date_col: str = "l_shipdate", calendar_rows: int | None = None
+) -> DataFrame:
+    """Line items of ``[start, end)`` on ``date_col`` with calendar attributes and prices (no write)."""
+    return fct_lineitem_transform(window_filter(lineitem, date_col, start, end), calendar, calendar_rows)
+
+
 @dataclass(frozen=True)
 class FactDefinition:
     """What differs between the two fact tables."""
