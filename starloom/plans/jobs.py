@@ -88,3 +88,40 @@ SELECT l.*, {_FACT_CAL_SELECT},
 FROM order_lines l LEFT JOIN cal ON l.l_shipdate = cal.full_date
 WHERE l.l_shipdate >= DATE '1995-01-01' AND l.l_shipdate < DATE '1996-01-01'
 """
+
+
+def line_fact_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals of the calendar-enriched line items, the mart most line reports start from.
+
+    Built on the same transform as the line-item fact (calendar attributes and
+    exact prices) over every shipped line, then aggregated by calendar year
+    and month; lines shipped outside the calendar fall in the null month.
+    """
+    from pyspark.sql import functions as F
+
+    from .facts import fct_lineitem_transform
+
+    calendar, n = standard_calendar(spark, folder)
+    lines = read_table(spark, folder, "order_lines").where(F.col("l_shipdate").isNotNull())
+    fact = fct_lineitem_transform(lines, calendar, n)
+    return fact.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("l_quantity").cast("decimal(25,2)").alias("quantity"),
+        F.sum("discounted_price").cast("decimal(38,4)").alias("discounted_revenue"),
+        F.sum("charged_price").cast("decimal(38,6)").alias("charged_revenue"),
+        F.count_if(F.col("is_holiday")).alias("holiday_lines"),
+        (F.count_if(F.col("l_returnflag") == "R") / F.count(F.lit(1))).alias("return_share"),
+    )
+
+
+LINE_FACT_MONTHLY_SUMMARY_SQL = f"""
+WITH {CALENDAR_CTE_SQL}
+SELECT cal.year, cal.month, count(*) AS lines, CAST(sum(l_quantity) AS DECIMAL(25,2)) AS quantity,
+       CAST(sum(CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(32,4))) AS DECIMAL(38,4)) AS discounted_revenue,
+       CAST(sum(CAST(l_extendedprice * (1 - l_discount) * (1 + l_tax) AS DECIMAL(38,6))) AS DECIMAL(38,6)) AS charged_revenue,
+       count(*) FILTER (WHERE cal.is_holiday) AS holiday_lines,
+       (count(*) FILTER (WHERE l_returnflag = 'R')) / count(*) AS return_share
+FROM order_lines l LEFT JOIN cal ON l.l_shipdate = cal.full_date
+WHERE l.l_shipdate IS NOT NULL
+GROUP BY cal.year, cal.month
+"""
