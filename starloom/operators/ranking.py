@@ -10,7 +10,8 @@ values, for dense ranks) of the same group in the buckets ranked before it.
 The bucket is a pure function of the value, so equal values share a slice and
 ties are ranked exactly as ``rank``/``dense_rank`` would rank them, whatever
 the evaluation order.  Only a table of slice sizes (groups x buckets rows)
-is joined back.
+is joined back.  The input is checkpointed first, so the bucket bounds and
+the ranking read the same materialised rows.
 
 For top-k per group use a plain window with ``rank() <= k``: Catalyst then
 inserts a partial per-partition limit before the shuffle.
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_root
 from .joins import bounded_broadcast
 
 
@@ -47,6 +49,11 @@ def scalable_rank(
     """
     spark = df.sparkSession
     n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The bucket bounds and the ranking both read ``df``; materialise it once in
+    # the shared checkpoint folder so its upstream (typically an aggregation
+    # over a large table) runs a single time.
+    work_root(spark)
+    df = df.checkpoint(eager=True)
     bounds = _bucket_bounds(df, value_col, n)
     v = F.col(value_col)
     below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < v.cast("double"))) if bounds else F.lit(0)
