@@ -190,6 +190,9 @@ def test_load_warehouse_does_nothing_without_rebuild_and_fails_before_dropping(s
     with pytest.raises(Exception):
         load_warehouse(spark, {"segment_tiers": root}, ns, RAW_TABLES, rebuild=True)
     assert spark.table(f"{ns}.segment_tiers").count() == 4
+    with pytest.raises(Exception):
+        load_warehouse(spark, {"segment_tiers": os.path.join(root, "missing")}, ns, RAW_TABLES, rebuild=True)
+    assert spark.table(f"{ns}.segment_tiers").count() == 4
 
 
 def test_table_details_show_location_and_partitioning(spark):
