@@ -125,3 +125,18 @@ FROM order_lines l LEFT JOIN cal ON l.l_shipdate = cal.full_date
 WHERE l.l_shipdate IS NOT NULL
 GROUP BY cal.year, cal.month
 """
+
+
+def fct_orders_storage_profile(
+    spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END, namespace: str | None = None
+) -> DataFrame:
+    """Load the orders fact for a window, then report how it was stored (partitions, files, rows).
+
+    A check on the write layout: one file per day partition at this size, and
+    no partition split into more files than its rows call for.
+    """
+    from ..warehouse.catalog import storage_profile
+
+    ns = namespace or fresh_namespace(spark, "facts")
+    table = run_fact_load(spark, folder, ORDERS_FACT, ns, start, end)
+    return storage_profile(spark, table)

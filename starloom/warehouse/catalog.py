@@ -173,3 +173,27 @@ def table_details(spark: SparkSession, table: str) -> DataFrame:
     parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     details.append(("Partition Columns", ", ".join(parts)))
     return spark.createDataFrame(details, "property string, value string")
+
+
+def storage_profile(spark: SparkSession, table: str) -> DataFrame:
+    """How a stored table is laid out: partitions, files and rows per partition and per file.
+
+    Rows are grouped by the file they live in (Spark's hidden ``_metadata``
+    column), so the profile reflects the files actually written, which is what
+    decides scan parallelism and small-file overhead.
+    """
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    df = spark.table(table).select(*[F.col(p) for p in parts], F.col("_metadata.file_path").alias("__file"))
+    per_file = df.groupBy(*parts, "__file").agg(F.count(F.lit(1)).alias("__rows"))
+    per_part = per_file.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("__files"), F.sum("__rows").alias("__rows"), F.max("__rows").alias("__max_file")
+    )
+    return per_part.agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("__files").cast("bigint").alias("files"),
+        F.sum("__rows").cast("bigint").alias("total_rows"),
+        F.min("__rows").cast("bigint").alias("min_rows_per_partition"),
+        F.max("__rows").cast("bigint").alias("max_rows_per_partition"),
+        F.max("__files").cast("bigint").alias("max_files_per_partition"),
+        F.max("__max_file").cast("bigint").alias("max_rows_per_file"),
+    )

@@ -214,3 +214,17 @@ def test_gated_line_load_writes_nothing_when_checks_fail(spark, small_folder):
     with pytest.raises(QualityGateError):
         gated_line_load(spark, small_folder, t)
     assert not spark.catalog.tableExists(t)
+
+
+def test_storage_profile_counts_files_and_rows(spark):
+    from starloom.sinks.tables import cluster_for_write
+    from starloom.warehouse.catalog import storage_profile
+
+    df = spark.range(600).select((F.col("id") % 3 == 0).cast("int").alias("p"), "id")
+    counts = {r.p: r["count"] for r in df.groupBy("p").count().collect()}
+    t = f"{fresh_namespace(spark, 'layout')}.split"
+    cluster_for_write(df, ["p"], counts, target_rows_per_file=100).write.partitionBy("p").saveAsTable(t)
+    row = storage_profile(spark, t).first()
+    assert row.partitions == 2 and row.total_rows == 600
+    assert row.min_rows_per_partition == 200 and row.max_rows_per_partition == 400
+    assert 2 <= row.max_files_per_partition <= 4 and row.files >= 3
