@@ -165,13 +165,17 @@ def _bucket(col: str = "customer_id", buckets: int = SCD2_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def merge_profile_versions(spark: SparkSession, table: str, batch: DataFrame, buckets: int = SCD2_BUCKETS) -> None:
+def merge_profile_versions(
+    spark: SparkSession, table: str, batch: DataFrame, buckets: int = SCD2_BUCKETS, verified: bool = False
+) -> None:
     """Merge a batch of contact versions into a stored type-2 dimension.
 
     A newer version closes the open row of its customer; an older version
     arriving late is inserted with its bounded validity and closes nothing
     it should not.  Only buckets that hold customers of the batch are
     recomputed and rewritten; merging the same batch twice changes nothing.
+    ``verified`` skips re-checking the stored table's layout when an earlier
+    merge of the same run has already done so.
     """
     versions = batch.select("customer_id", "name", "email", "created_at", "updated_at").where(
         F.col("updated_at").isNotNull()
@@ -190,7 +194,7 @@ def merge_profile_versions(spark: SparkSession, table: str, batch: DataFrame, bu
     # The new rows are derived from the table they replace: materialise them in
     # the shared checkpoint folder first so the overwrite never reads itself.
     merged = merged.checkpoint(eager=True)
-    write_incremental(merged, table, ["id_bucket"])
+    write_incremental(merged, table, ["id_bucket"], verified=verified)
 
 
 def read_profile_dimension(spark: SparkSession, table: str) -> DataFrame:
