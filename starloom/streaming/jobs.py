@@ -93,6 +93,8 @@ def upsert_partitioned(batch: DataFrame, table: str, keys: Sequence[str], partit
     if not table_exists(spark, table):
         write_partitioned(batch, table, [partition_col])
         return
+    # A batch touches at most one value per partition it updates (a few months
+    # or buckets), so the broadcast side is bounded by the table's partition count.
     touched = batch.select(partition_col).distinct()
     stored = spark.table(table).join(F.broadcast(touched), partition_col, "left_semi")
     newer = batch.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
