@@ -8,11 +8,13 @@ line entry points (see ``starloom.cli``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_namespace
 from ..sinks.tables import write_partitioned
-from ..sources.calendar import CALENDAR_CTE_SQL, dim_date
+from ..sources.calendar import CALENDAR_CTE_SQL, CALENDAR_END, CALENDAR_START, dim_date
 from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS
 from ..sources.tables import read_table
 from .facts import LINES_FACT, ORDERS_FACT, backfill, read_fact, run_fact_load, standard_calendar
@@ -27,7 +29,10 @@ def dim_date_build(spark: SparkSession, folder: str, namespace: str | None = Non
     cal = dim_date(spark, holidays=read_table(spark, folder, "holiday_calendar"))
     table = f"{ns}.dim_date"
     comments = {c.name: c.description for c in DIM_DATE.columns}
-    write_partitioned(cal, table, ["year"], comments)
+    # Rows per year are known without reading anything: the days of each year.
+    days_per_year = {y: (dt.date(y + 1, 1, 1) - dt.date(y, 1, 1)).days
+                     for y in range(CALENDAR_START.year, CALENDAR_END.year + 1)}
+    write_partitioned(cal, table, ["year"], comments, rows_per_value=days_per_year)
     return spark.table(table).select(*DIM_DATE.column_names)
 
 
