@@ -183,3 +183,23 @@ def test_measured_counts_split_a_hot_value_into_files(spark):
     local = path[len("file:"):] if path.startswith("file:") else path
     hot = glob.glob(f"{local}/p=0/*.parquet")
     assert 2 <= len(hot) <= 7
+
+
+def test_incremental_pipeline_with_sql_transform(spark, small_folder):
+    from starloom.plans.pipeline import run_incremental
+
+    t = f"{fresh_namespace(spark, 'p')}.daily_orders"
+    pipe = Pipeline(
+        target=t,
+        sources=[Source("orders", lambda s: read_table(s, small_folder, "order_headers"), window_col="o_orderdate")],
+        transform="SELECT o_orderdate, count(*) AS orders FROM {orders} GROUP BY o_orderdate",
+        checks=[Check("orders_positive", F.col("orders") > 0)],
+        partition_by=["o_orderdate"],
+    )
+    run_incremental(spark, pipe, "1995-01-01", "1995-02-01")
+    run_incremental(spark, pipe, "1995-02-01", "1995-03-01")
+    run_incremental(spark, pipe, "1995-01-01", "1995-02-01")
+    src = read_table(spark, small_folder, "order_headers")
+    want = src.where((F.col("o_orderdate") >= "1995-01-01") & (F.col("o_orderdate") < "1995-03-01"))
+    assert spark.table(t).agg(F.sum("orders")).first()[0] == want.count()
+    assert spark.table(t).count() == want.select("o_orderdate").distinct().count()
