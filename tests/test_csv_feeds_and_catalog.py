@@ -156,6 +156,8 @@ def test_export_formats_round_trip_and_unknown_format_fails_first(spark, odd_fol
         back = read_export(spark, f"{target}/{fmt}/cust_accounts.{fmt}", fmt, spark.table(f"{ns}.cust_accounts").schema)
         assert back.exceptAll(spark.table(f"{ns}.cust_accounts")).count() == 0
         assert spark.table(f"{ns}.cust_accounts").exceptAll(back).count() == 0
+    text = spark.read.text(f"{target}/json/cust_accounts.json")
+    assert text.where(F.col("value").contains(":null")).count() > 0
 
 
 def test_catalog_listing_profile_and_provisioning(spark, small_folder):
