@@ -242,3 +242,14 @@ def test_document_columns_describes_data_columns(spark):
     assert done == ["v"]
     desc = {c.name: c.description for c in spark.catalog.listColumns(t)}
     assert desc == {"v": "a value", "d": "the day"}
+
+
+def test_fail_fast_mode_names_the_first_bad_line(spark):
+    from starloom.sources.feeds import require_clean
+
+    # Made-up feed with one malformed line.
+    rows = [("a.csv", 1, ORDER_HEADER_LINE), ("a.csv", 2, "1,2,O,1.00,1995-01-01,p,c,0,x"), ("a.csv", 3, "2,3")]
+    good, bad = parse_order_lines(_lines(spark, rows))
+    with pytest.raises(ValueError, match="a.csv:3"):
+        require_clean(bad)
+    require_clean(parse_order_lines(_lines(spark, rows[:2]))[1])
