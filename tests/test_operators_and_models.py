@@ -172,3 +172,13 @@ def test_forecast_covers_the_following_weeks(spark, small_folder):
     days = [r.forecast_date for r in fc]
     assert sorted(days) == [days[0] + dt.timedelta(days=i) for i in range(14)]
     assert all(r.orders_forecast >= 0 for r in fc)
+
+
+def test_stratified_sample_uses_each_stratum_rate(spark):
+    from starloom.reports.sketches import stratified_sample
+
+    df = spark.range(3000).select((F.col("id") % 3).alias("s"), "id")
+    out = stratified_sample(df, F.col("s"), {0: 1.0, 1: 0.0, 2: 0.5}, seed=5)
+    counts = {r.s: r["count"] for r in out.groupBy("s").count().collect()}
+    assert counts.get(0) == 1000 and 1 not in counts
+    assert abs(counts[2] - 500) <= 4 * math.sqrt(250)
