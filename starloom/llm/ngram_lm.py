@@ -43,7 +43,7 @@ from .texts import LOWER, SpanHashes, blocks, per_text, runs, text_bytes
 ORDER = 6
 DISCOUNT = 0.75
 #: Strings and words below these shares of all training counts are left out of the trie and of the word table.
-MIN_STRING_SHARE, MIN_WORD_SHARE = 2e-7, 1e-7
+MIN_STRING_SHARE, MIN_WORD_SHARE = 2e-7, 5e-7
 WORD, STRING = 0, 1
 #: Counted keys that a task holds before it passes them on.
 HELD_KEYS = 3_000_000
