@@ -200,12 +200,18 @@ def _cut_snippets(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
+                marked = part.filter(part.column(2).is_valid())
+                if not marked.num_rows:
+                    continue
+                texts = text_bytes(marked.column(1))
+                flat, starts = flatten(texts)
+                anchor, first_at, _ = snippets(flat, starts)
                 keys, ids, places, cut = [], [], [], []
-                for doc, text, marks in zip(part.column(0).to_pylist(), text_bytes(part.column(1)), part.column(2)):
-                    place = marks.values.field("place").to_numpy()
-                    at, n = (place // 64).tolist(), (place % 64).tolist()
-                    cut += [text[a : a + c + MIN_BYTES - 1] for a, c in zip(at, n)]
-                    keys.append(marks.values.field("anchor").to_numpy())
+                for begin, doc, text, marks in zip(starts.tolist(), marked.column(0).to_pylist(), texts, marked.column(2)):
+                    place = marks.values.to_numpy()
+                    at, n = place // 64, (place % 64).tolist()
+                    cut += [text[a : a + c + MIN_BYTES - 1] for a, c in zip(at.tolist(), n)]
+                    keys.append(anchor[np.searchsorted(first_at, begin + at)].view(np.int64))
                     ids.append(np.full(len(at), doc))
                     places.append(place)
                 keys, ids, places = map(np.concatenate, (keys, ids, places))
@@ -271,17 +277,26 @@ def _spans(cut: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the sorted, possibly overlapping byte stretches to remove from each document that has any."""
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marked = _repeated(_anchored(texts)).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("marks"))
-    cut = _cut_snippets(texts.join(marked.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "marks"))
-    return _spans(cut).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("spans"))
+    found = _repeated(_anchored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")))
+    marks = found.groupBy("doc_id").agg(F.collect_list("place").alias("found"))
+    return _spans(_cut_snippets(_beside_texts(docs, marks))).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("from", "to"))).alias("found")
+    )
+
+
+def _beside_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Every document with what was found in it, or null.
+
+    Both joins of this module have the same left side, so Spark shuffles the texts once.
+    """
+    found = found.withColumnRenamed("doc_id", "__id").hint("shuffle_hash")
+    return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("__id"), "left").select("doc_id", "text", "found")
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """doc_id, ``kept`` (the bytes that stay), n_bytes, n_removed and n_spans of every document."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(docs).withColumnRenamed("doc_id", "__id")
-    rows = docs.select("doc_id", "text").join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("__id"), "left").select("doc_id", "text", "spans")
+    rows = _beside_texts(docs, repeated_spans(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
