@@ -17,7 +17,7 @@ FEATURES = ("recency", "frequency", "monetary")
 
 def rfm_features(spark: SparkSession, folder: str, as_of=dt.date(1999, 1, 1)) -> DataFrame:
     """Recency (days), frequency (orders) and monetary value (double) per customer."""
-    o = distinct_orders(read_table(spark, folder, "order_headers")).where(
+    o = distinct_orders(read_table(spark, folder, "order_headers"), 
         F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull()
         & (F.col("o_orderdate") < F.lit(as_of))
     )
@@ -38,28 +38,27 @@ def _nearest(z: list[Column], centers: list[list[float]]) -> Column:
     return best_i
 
 
-def kmeans_fixed_point(z: DataFrame, cols: list[str], k: int, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(z: DataFrame, cols: list[str], k: int, seed: int = 7, tolerance: float = 1e-7) -> DataFrame:
     """Assign every row a cluster so each row's own centroid is its nearest and each centroid is its members' mean.
 
     Spark ML's k-means gives the start; Lloyd rounds then run until no
-    assignment changes, which is exactly that fixed point.  Each round is one
+    center moves by more than ``tolerance``.  Each round is one
     aggregation of k means; only the k centers reach the driver.
     """
+    z = z.checkpoint(eager=True)
     vec = VectorAssembler(inputCols=cols, outputCol="__v").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="__v", maxIter=50, tol=1e-9).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     zc = [F.col(c) for c in cols]
-    assigned = z.withColumn("cluster", _nearest(zc, centers)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    assigned = z.withColumn("cluster", _nearest(zc, centers))
+    while True:
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         means = {r["cluster"]: [r[c] for c in cols] for r in rows}
+        moved = max(abs(x - y) for i, m in means.items() for x, y in zip(m, centers[i])) if means else 0.0
         centers = [means.get(i, centers[i]) for i in range(k)]
-        nxt = assigned.withColumn("__new", _nearest(zc, centers))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.where(F.col("__new") != F.col("cluster")).limit(1).count() == 0:
-            return nxt.drop("__new")
-        assigned = nxt.drop("cluster").withColumnRenamed("__new", "cluster")
-    raise RuntimeError("k-means assignments did not settle")
+        assigned = z.withColumn("cluster", _nearest(zc, centers))
+        if moved <= tolerance:
+            return assigned
 
 
 def customer_value_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -84,7 +83,7 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
         "c_custkey",
         F.explode(F.array(
             F.when(F.col("c_phone").isNotNull(), F.concat(F.lit("phone:"), F.col("c_phone"))),
-            F.when(F.col("c_address").isNotNull(), F.concat(F.lit("address:"), F.trim(F.col("c_address")))),
+            F.when(F.col("c_address").isNotNull(), F.concat(F.lit("address:"), F.regexp_replace("c_address", r"^\s+|\s+$", ""))),
         )).alias("shared"),
     )
     labels = connected_components(membership, "c_custkey", "shared")

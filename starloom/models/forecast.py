@@ -19,7 +19,7 @@ from ..sources.tables import distinct_orders, read_table
 
 
 def daily_series(spark: SparkSession, folder: str) -> DataFrame:
-    o = distinct_orders(read_table(spark, folder, "order_headers")).where(
+    o = distinct_orders(read_table(spark, folder, "order_headers"), 
         F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull()
     )
     return o.groupBy(F.col("o_orderdate").alias("d")).agg(

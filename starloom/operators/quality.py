@@ -115,7 +115,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
     """Child rows whose non-null reference has no parent row."""
-    parent_keys = parent.select(F.col(parent_col).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
+    parent_keys = parent.select(F.col(parent_col).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
     refs = child.where(F.col(child_col).isNotNull())
     return refs.join(parent_keys, refs[child_col] == parent_keys["__parent_key"], "left_anti")
 

@@ -30,7 +30,7 @@ from ..functions.prices import charged_price, discounted_price
 from ..operators.joins import enrich_with_date
 from ..operators.quality import Check, QualityGateError, gate_by_value
 from ..operators.windows import as_date, month_windows, require_month_aligned, window_filter, window_predicate
-from ..sinks.tables import drop_partitions, qualified, table_exists, write_incremental
+from ..sinks.tables import drop_partitions_between, qualified, table_exists, write_incremental
 from ..sources.calendar import calendar_days, dim_date
 from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS, ORDER_HEADERS, ORDER_LINES, ColumnSpec
 from ..sources.tables import read_table
@@ -142,20 +142,7 @@ def load_fact_window(
     existed = table_exists(spark, table)
     write_incremental(out, table, [fact.partition_col], rows_per_value=rows_per_value, verified=target_verified)
     if drop_empty and existed:
-        present = set(rows_per_value)
-        stored = _stored_partition_values(spark, table, fact.partition_col)
-        stale = [v for v in stored if start <= v < end and v not in present]
-        drop_partitions(spark, table, fact.partition_col, stale)
-
-
-def _stored_partition_values(spark: SparkSession, table: str, column: str) -> list[dt.date]:
-    vals = []
-    for r in spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect():
-        for part in r[0].split("/"):
-            k, _, v = part.partition("=")
-            if k == column and v not in ("", "__HIVE_DEFAULT_PARTITION__"):
-                vals.append(dt.date.fromisoformat(v))
-    return vals
+        drop_partitions_between(spark, table, fact.partition_col, start, end, set(rows_per_value))
 
 
 def read_fact(spark: SparkSession, fact: FactDefinition, table: str) -> DataFrame:

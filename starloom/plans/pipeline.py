@@ -16,8 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.quality import Check, quality_gate
-from ..operators.windows import window_filter
-from ..sinks.tables import write_incremental, write_snapshot
+from ..operators.windows import require_aligned, window_filter
+from ..sinks.tables import drop_partitions_between, table_exists, write_incremental, write_snapshot
 
 
 @dataclass(frozen=True)
@@ -47,12 +47,15 @@ def sql_transform(spark: SparkSession, query: str, inputs: Mapping[str, DataFram
 
 @dataclass(frozen=True)
 class Pipeline:
+    """``grain`` says how much time one value of the first partition column covers: day, month or year."""
+
     target: str
     sources: Sequence[Source]
     transform: Callable[[SparkSession, dict[str, DataFrame]], DataFrame] | str
     checks: Sequence[Check] = field(default=())
     partition_by: Sequence[str] = field(default=())
     comments: Mapping[str, str] | None = None
+    grain: str = "day"
 
     def build(self, spark: SparkSession, start=None, end=None) -> DataFrame:
         inputs = extract_sources(spark, self.sources, start, end)
@@ -61,13 +64,24 @@ class Pipeline:
         return self.transform(spark, inputs)
 
 
-def run_incremental(spark: SparkSession, pipeline: Pipeline, start, end) -> None:
-    """Validate and load one window, replacing only the partitions it produces."""
+def run_incremental(spark: SparkSession, pipeline: Pipeline, start, end, drop_empty: bool = False) -> None:
+    """Validate and load one window, replacing only the partitions it produces.
+
+    A window that cuts through a partition is refused, because replacing the
+    partition would lose its rows outside the window.  ``drop_empty`` removes the
+    partitions of the window that no longer get any row.
+    """
     if not pipeline.partition_by:
         raise ValueError("an incremental pipeline needs partition columns")
+    require_aligned(start, end, pipeline.grain)
     out = pipeline.build(spark, start, end)
     quality_gate(out, pipeline.checks)
+    existed = table_exists(spark, pipeline.target)
     write_incremental(out, pipeline.target, pipeline.partition_by, pipeline.comments)
+    if drop_empty and existed:
+        column = pipeline.partition_by[0]
+        filled = {r[0] for r in out.select(column).distinct().collect()}
+        drop_partitions_between(spark, pipeline.target, column, start, end, filled)
 
 
 def run_snapshot(spark: SparkSession, pipeline: Pipeline) -> None:

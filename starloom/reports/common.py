@@ -13,9 +13,9 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
 
-def orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order headers with exact repeats removed (one row per order key)."""
-    return distinct_orders(read_table(spark, folder, "order_headers"))
+def orders(spark: SparkSession, folder: str, condition: Column | None = None) -> DataFrame:
+    """Order headers that meet the condition, with exact repeats removed (one row per order key)."""
+    return distinct_orders(read_table(spark, folder, "order_headers"), condition)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -16,8 +16,7 @@ D = dt.date
 def customer_cohort_retention(spark: SparkSession, folder: str, first=D(1992, 1, 1), last=D(1998, 12, 31)) -> DataFrame:
     """Customers grouped by the quarter of their first order, and how many order in each later quarter."""
     active = (
-        orders(spark, folder)
-        .where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").between(F.lit(first), F.lit(last)))
+        orders(spark, folder, F.col("o_custkey").isNotNull() & F.col("o_orderdate").between(F.lit(first), F.lit(last)))
         .select("o_custkey", F.trunc("o_orderdate", "quarter").alias("q"))
         .distinct()
     )
@@ -52,8 +51,7 @@ FROM p JOIN s ON cohort_quarter = cq
 def clerk_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Clerks ranked each month by the value of the orders they handled (dense ranks)."""
     per = (
-        orders(spark, folder)
-        .where(F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
+        orders(spark, folder, F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
         .groupBy(first_of_month("o_orderdate").alias("order_month"), "o_clerk")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").cast("decimal(25,2)").alias("total_value"))
     )
@@ -127,7 +125,7 @@ FROM c LEFT JOIN po ON c_custkey = o_custkey LEFT JOIN pl ON c_custkey = lk
 def customer_order_count_distribution(spark: SparkSession, folder: str, pattern: str = "%special%requests%") -> DataFrame:
     """How many customers placed each number of orders, ignoring special-request orders."""
     custs = table(spark, folder, "cust_accounts").select("c_custkey").distinct()
-    o = orders(spark, folder).where(~F.coalesce(F.col("o_comment").like(pattern), F.lit(False)))
+    o = orders(spark, folder, ~F.coalesce(F.col("o_comment").like(pattern), F.lit(False)))
     counts = o.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("n"))
     per = custs.join(counts, F.col("c_custkey") == F.col("o_custkey"), "left").select(
         F.coalesce("n", F.lit(0)).cast("bigint").alias("order_count")
@@ -183,8 +181,7 @@ GROUP BY cntrycode
 def top_customers_per_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The customers with the highest order value in each year, ties broken by customer key."""
     per = (
-        orders(spark, folder)
-        .where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
+        orders(spark, folder, F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
         .groupBy(F.year("o_orderdate").alias("order_year"), "o_custkey")
         .agg(F.sum("o_totalprice").cast("decimal(25,2)").alias("spend"), F.count(F.lit(1)).alias("orders"))
     )
@@ -214,7 +211,7 @@ def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
     customer, however many orders a busy customer places.  The mean gap is the
     span divided by the gap count (the gaps telescope), so it needs no window.
     """
-    o = orders(spark, folder).where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+    o = orders(spark, folder, F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
     days = o.groupBy("o_custkey", "o_orderdate").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("o_custkey").orderBy("o_orderdate")
     gaps = days.withColumn("gap", F.datediff("o_orderdate", F.lag("o_orderdate").over(w)))

@@ -170,7 +170,7 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.round(F.sum(charged.cast("decimal(38,6)")), 2).cast("decimal(38,2)").alias("line_total"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    o = orders(spark, folder).where(F.col("o_totalprice").isNotNull()).select("o_orderkey", "o_totalprice")
+    o = orders(spark, folder, F.col("o_totalprice").isNotNull()).select("o_orderkey", "o_totalprice")
     j = o.join(per, F.col("o_orderkey") == F.col("l_orderkey"))
     diff = (F.col("o_totalprice") - F.col("line_total")).cast("decimal(38,2)")
     return j.select("o_orderkey", "o_totalprice", "line_total", diff.alias("difference"), "line_count").where(
@@ -321,7 +321,7 @@ FROM v GROUP BY l_orderkey, l_linenumber HAVING count(*) >= 2
 
 def lines_shipped_before_order(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly count and share of line items shipped before their order date."""
-    o = orders(spark, folder).where(F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_orderdate")
+    o = orders(spark, folder, F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_orderdate")
     j = lines(spark, folder).where(F.col("l_shipdate").isNotNull()).join(o, F.col("l_orderkey") == F.col("o_orderkey"))
     agg = j.groupBy(first_of_month("o_orderdate").alias("order_month")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("l_shipdate") < F.col("o_orderdate")).alias("early_lines")

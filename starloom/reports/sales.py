@@ -70,8 +70,7 @@ def open_order_priority_revenue(
     """Top unshipped orders by revenue for one market segment at a given date."""
     custs = table(spark, folder, "cust_accounts").where(F.col("c_mktsegment") == segment).select("c_custkey").distinct()
     o = (
-        orders(spark, folder)
-        .where(F.col("o_orderdate") < F.lit(as_of))
+        orders(spark, folder, F.col("o_orderdate") < F.lit(as_of))
         .join(custs, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
         .select("o_orderkey", "o_orderdate", "o_shippriority")
     )
@@ -110,7 +109,7 @@ LIMIT 10
 def order_priority_lateness(spark: SparkSession, folder: str, start=D(1993, 7, 1), end=D(1993, 10, 1)) -> DataFrame:
     """Orders of a quarter with at least one line received after its commit date, per priority."""
     late = lines(spark, folder).where(F.col("l_commitdate") < F.col("l_receiptdate")).select("l_orderkey")
-    o = orders(spark, folder).where((F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
+    o = orders(spark, folder, (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
     counted = o.join(late, F.col("o_orderkey") == F.col("l_orderkey"), "left_semi")
     return counted.groupBy("o_orderpriority").agg(F.count_distinct("o_orderkey").alias("order_count"))
 
@@ -128,7 +127,7 @@ def local_supplier_revenue(
     spark: SparkSession, folder: str, region: str = "ASIA", start=D(1994, 1, 1), end=D(1995, 1, 1)
 ) -> DataFrame:
     """Revenue per nation of a region from lines whose supplier shares the customer's nation."""
-    o = orders(spark, folder).where((F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
+    o = orders(spark, folder, (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
     # Revenue per (supplier, customer) first: the hot supplier and customer keys
     # collapse in map-side partial aggregation before any dimension join.
     pairs = (
@@ -193,7 +192,7 @@ def returned_item_customers(
     spark: SparkSession, folder: str, start=D(1993, 10, 1), end=D(1994, 1, 1), k: int = 20
 ) -> DataFrame:
     """Customers who lost the most revenue to returned items in one quarter."""
-    o = orders(spark, folder).where(
+    o = orders(spark, folder, 
         (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)) & F.col("o_custkey").isNotNull()
     )
     lost = (
@@ -320,7 +319,7 @@ def monthly_revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     per_order = lines(spark, folder).groupBy("l_orderkey").agg(
         F.sum(revenue()).alias("rev"), F.count(F.lit(1)).alias("n_lines")
     )
-    o = orders(spark, folder).where(F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_custkey", "o_orderdate")
+    o = orders(spark, folder, F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_custkey", "o_orderdate")
     seg = table(spark, folder, "cust_accounts").groupBy("c_custkey").agg(F.max("c_mktsegment").alias("c_mktsegment"))
     tiers = F.broadcast(table(spark, folder, "segment_tiers").select(F.col("c_mktsegment").alias("seg"), "priority_tier"))
     joined = (
@@ -351,8 +350,7 @@ GROUP BY 1, 2, 3
 def holiday_weekend_sales(spark: SparkSession, folder: str, first_year=1992, last_year=1998) -> DataFrame:
     """Average daily order value on holidays, weekends and ordinary weekdays per year."""
     per_day = (
-        orders(spark, folder)
-        .where(
+        orders(spark, folder, 
             F.col("o_totalprice").isNotNull()
             & (F.col("o_orderdate") >= F.lit(D(first_year, 1, 1)))
             & (F.col("o_orderdate") < F.lit(D(last_year + 1, 1, 1)))
@@ -393,8 +391,7 @@ FROM k GROUP BY 1, 2
 def region_nation_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Order value rolled up region > nation > year with subtotals and a grand total."""
     per_cust_year = (
-        orders(spark, folder)
-        .where(F.col("o_totalprice").isNotNull() & F.col("o_orderdate").isNotNull())
+        orders(spark, folder, F.col("o_totalprice").isNotNull() & F.col("o_orderdate").isNotNull())
         .groupBy("o_custkey", F.year("o_orderdate").alias("order_year"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("o_totalprice").alias("v"))
     )
@@ -466,8 +463,7 @@ def daily_revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
     total is a window within one year (at most 366 rows per group).
     """
     per_day = (
-        orders(spark, folder)
-        .where(F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
+        orders(spark, folder, F.col("o_orderdate").isNotNull() & F.col("o_totalprice").isNotNull())
         .groupBy(F.col("o_orderdate").alias("order_date"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").cast("decimal(25,2)").alias("day_total"))
     )
@@ -497,7 +493,7 @@ FROM d
 def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per year by their number of distinct line numbers (0 when none)."""
     counts = lines(spark, folder).groupBy("l_orderkey").agg(F.count_distinct("l_linenumber").alias("lc"))
-    o = orders(spark, folder).where(F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_orderdate")
+    o = orders(spark, folder, F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_orderdate")
     joined = o.join(counts, F.col("o_orderkey") == F.col("l_orderkey"), "left")
     return joined.groupBy(
         F.year("o_orderdate").alias("order_year"), F.coalesce("lc", F.lit(0)).cast("bigint").alias("line_count")

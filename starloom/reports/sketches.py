@@ -35,7 +35,7 @@ def approx_monthly_distinct_customers(spark: SparkSession, folder: str) -> DataF
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order value per priority."""
-    o = orders(spark, folder).where(F.col("o_totalprice").isNotNull())
+    o = orders(spark, folder, F.col("o_totalprice").isNotNull())
     q = F.percentile_approx("o_totalprice", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = o.groupBy("o_orderpriority").agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
     return agg.select(

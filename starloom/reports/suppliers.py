@@ -269,7 +269,7 @@ def waiting_suppliers(spark: SparkSession, folder: str, nation: str = "NATION_20
         F.max(F.when(late, F.col("l_suppkey"))).alias("late_supplier"),
     )
     blamed = per_order.where((F.col("suppliers") >= 2) & (F.col("late_suppliers") == 1))
-    finished = orders(spark, folder).where(F.col("o_orderstatus") == "F").select("o_orderkey")
+    finished = orders(spark, folder, F.col("o_orderstatus") == "F").select("o_orderkey")
     blamed = blamed.join(finished, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
     nat = table(spark, folder, "nation").where(F.col("n_name") == nation).select(F.col("n_nationkey").cast("bigint").alias("__nk"))
     sup = table(spark, folder, "supply_firms").join(F.broadcast(nat), F.col("s_nationkey") == F.col("__nk"), "left_semi")

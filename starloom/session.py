@@ -70,7 +70,7 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 
 def fresh_namespace(spark: SparkSession, prefix: str) -> str:
-    """A new namespace whose files live under the shared work root."""
+    """A new namespace in the catalog's warehouse, where its tables outlive all checkpoints."""
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"
-    create_namespace(spark, name, f"{work_root(spark)}/warehouse/{name}.db")
+    create_namespace(spark, name)
     return name

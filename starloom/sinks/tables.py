@@ -4,7 +4,7 @@ Storage is plain Parquet in the session's catalog, so the write semantics a
 table format would give are built from Spark's own primitives:
 
 * ``write_snapshot`` writes a complete new copy under a fresh folder and only
-  then points the table at it.  A failed write leaves the previous snapshot
+  then gives it the table's name.  A failed write leaves the previous snapshot
   readable and unchanged.
 * ``write_incremental`` creates a partitioned table whose storage option
   ``partitionOverwriteMode=dynamic`` is recorded at creation; later loads use
@@ -20,6 +20,7 @@ adaptive execution splits a value that holds too many rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -27,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import create_namespace, quote_ident, quote_str, work_root
+from ..operators.windows import as_date
+from ..session import create_namespace, quote_ident, quote_str
 
 
 def split_name(table: str) -> tuple[str | None, str]:
@@ -44,7 +46,7 @@ def qualified(table: str) -> str:
 def ensure_namespace(spark: SparkSession, table: str) -> None:
     ns, _ = split_name(table)
     if ns and not spark.catalog.databaseExists(ns):
-        create_namespace(spark, ns, f"{work_root(spark)}/warehouse/{ns}.db")
+        create_namespace(spark, ns)
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -64,48 +66,49 @@ def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
-def _namespace_location(spark: SparkSession, ns: str | None) -> str:
-    if ns is None:
-        ns = spark.catalog.currentDatabase()
-    loc = spark.catalog.getDatabase(ns).locationUri
-    return loc.rstrip("/")
+def _fresh_location(spark: SparkSession, table: str) -> str:
+    """A new folder beside the table's own, so dropping or replacing the table never removes it."""
+    ns, name = split_name(table)
+    root = spark.catalog.getDatabase(ns or spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    return f"{root}/{name}__data/{uuid.uuid4().hex[:12]}"
+
+
+def _create_stored(df: DataFrame, table: str, partition_by: Sequence[str], path: str) -> None:
+    """Write the rows to ``path`` and register them as ``table``, ready for dynamic partition overwrite."""
+    w = df.write.format("parquet").option("path", path)
+    if partition_by:
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    w.saveAsTable(table)
 
 
 def write_snapshot(df: DataFrame, table: str, comments: Mapping[str, str] | None = None) -> str:
-    """Create or wholly replace ``table`` with the rows of ``df``.
+    """Create or wholly replace ``table`` with the rows of ``df``; returns the folder written.
 
-    The new rows are written to a fresh folder first; the table is switched to
-    it only after that write succeeded.  Returns the folder written.
+    The new rows are written and registered under a name of their own first.  The
+    old table gives up its name only then, so a failed write leaves it readable.
+    Its partitioning and column descriptions are kept for the columns that remain.
     """
     spark = df.sparkSession
     ensure_namespace(spark, table)
+    parts: list[str] = []
     if table_exists(spark, table):
-        # Keep the descriptions the table already has for columns the new rows do not describe.
-        kept = {
+        names = {c.lower() for c in df.columns}
+        parts = [p for p in _partition_columns(spark, table) if p.lower() in names]
+        comments = {
             f.name: f.metadata["comment"]
             for f in spark.table(table).schema.fields
-            if f.name in df.columns and (f.metadata or {}).get("comment")
-            and not (df.schema[f.name].metadata or {}).get("comment")
-        }
-        kept.update(comments or {})
-        comments = kept
+            if f.name in df.columns and (f.metadata or {}).get("comment") and not (df.schema[f.name].metadata or {}).get("comment")
+        } | dict(comments or {})
     if comments:
         df = with_comments(df, comments)
+    path = _fresh_location(spark, table)
     ns, name = split_name(table)
-    path = f"{_namespace_location(spark, ns)}/{name}/snapshot-{uuid.uuid4().hex[:12]}"
-    df.write.format("parquet").save(path)
+    staged = f"{name}__{uuid.uuid4().hex[:12]}"
+    staged = f"{ns}.{staged}" if ns else staged
+    _create_stored(cluster_for_write(df, parts) if parts else df, staged, parts, path)
     if table_exists(spark, table):
-        current = spark.table(table).schema
-        same = [(f.name, f.dataType, (f.metadata or {}).get("comment")) for f in current.fields] == [
-            (f.name, f.dataType, (f.metadata or {}).get("comment")) for f in df.schema.fields
-        ]
-        if same and not _partition_columns(spark, table):
-            spark.sql(f"ALTER TABLE {qualified(table)} SET LOCATION {quote_str(path)}")
-            spark.catalog.refreshTable(table)
-            return path
-        # Schema changed: re-register the name over the new folder (metadata only).
         spark.sql(f"DROP TABLE {qualified(table)}")
-    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    spark.sql(f"ALTER TABLE {qualified(staged)} RENAME TO {qualified(table)}")
     return path
 
 
@@ -173,13 +176,7 @@ def write_partitioned(
     ensure_namespace(spark, table)
     if comments:
         df = with_comments(df, comments)
-    (
-        cluster_for_write(df, partition_by, rows_per_value)
-        .write.format("parquet")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .saveAsTable(table)
-    )
+    _create_stored(cluster_for_write(df, partition_by, rows_per_value), table, partition_by, _fresh_location(spark, table))
 
 
 def _conform_to_table(df: DataFrame, target: T.StructType, table: str) -> DataFrame:
@@ -242,11 +239,7 @@ def append_rows(df: DataFrame, table: str) -> None:
 def create_empty_table(spark: SparkSession, table: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty Parquet table with a declared schema (comments included)."""
     ensure_namespace(spark, table)
-    df = spark.createDataFrame([], schema)
-    w = df.write.format("parquet")
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.saveAsTable(table)
+    _create_stored(spark.createDataFrame([], schema), table, partition_by, _fresh_location(spark, table))
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
@@ -255,3 +248,21 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequen
         spark.sql(
             f"ALTER TABLE {qualified(table)} DROP IF EXISTS PARTITION ({quote_ident(column)} = {quote_str(str(v))})"
         )
+
+
+def drop_partitions_between(spark: SparkSession, table: str, column: str, start, end, keep: set) -> None:
+    """Drop the partitions whose value lies in ``[start, end)`` and is not among ``keep``.
+
+    Values are dates, or years where the column holds whole numbers.
+    """
+    start, end = as_date(start), as_date(end)
+    stale = []
+    for r in spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect():
+        value = dict(p.split("=", 1) for p in r[0].split("/"))[column]
+        if value == "__HIVE_DEFAULT_PARTITION__":
+            continue
+        year = value.isdigit()
+        day = dt.date(int(value), 1, 1) if year else dt.date.fromisoformat(value)
+        if start <= day < end and (int(value) if year else day) not in keep:
+            stale.append(value)
+    drop_partitions(spark, table, column, sorted(set(stale)))

@@ -26,7 +26,7 @@ ORDER_HEADER_LINE = ",".join(ORDER_COLUMNS)
 
 # One CSV field: a quoted string with doubled quotes inside, or unquoted text
 # without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*'
 _LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 # Every field follows a comma once the line is prefixed with one, so no match is empty.
 _FIELD_PATTERN = rf",({_FIELD})"
@@ -54,8 +54,14 @@ def read_landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def files_to_lines(files: DataFrame, root: str) -> DataFrame:
-    """Split whole-file rows ``(path, value)`` into numbered lines."""
-    rel = F.substring(F.col("path"), F.locate(root, F.col("path")) + F.lit(len(root)), 1 << 30)
+    """Split whole-file rows ``(path, value)`` into numbered lines.
+
+    A folder named ``feed_file=NAME``, as Spark writes it, names the feed; otherwise the path below ``root`` does.
+    """
+    below = F.substring(F.col("path"), F.locate(root, F.col("path")) + F.lit(len(root)), 1 << 30)
+    named = F.regexp_extract("path", "/feed_file=([^/]+)/", 1)
+    # Spark escapes the name once for the folder and once more in the reported path.
+    rel = F.when(named != "", F.url_decode(F.url_decode(named))).otherwise(below)
     parts = F.split(F.col("value"), "\n", -1)
     # A final newline ends the last line rather than starting an empty one.
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
@@ -66,7 +72,7 @@ def files_to_lines(files: DataFrame, root: str) -> DataFrame:
 
 def _unquote(f: Column) -> Column:
     """Field text without its quotes (doubled quotes become one); empty unquoted text is null."""
-    inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
     return F.when(f.startswith('"'), inner).when(f == "", F.lit(None)).otherwise(f)
 
 
@@ -132,7 +138,7 @@ def latest_feed_rows(good: DataFrame) -> DataFrame:
 
 
 def upsert_orders(target: DataFrame, good: DataFrame) -> DataFrame:
-    """Orders after replacing every key present in the feed by the feed's latest row."""
+    """Orders after replacing every key present in the feed by the feed's latest row; a null key is a key too."""
     src = latest_feed_rows(good)
-    kept = target.select(*ORDER_COLUMNS).join(src.select(F.col("o_orderkey").alias("__k")), F.col("o_orderkey") == F.col("__k"), "left_anti")
+    kept = target.select(*ORDER_COLUMNS).join(src.select(F.col("o_orderkey").alias("__k")), F.col("o_orderkey").eqNullSafe(F.col("__k")), "left_anti")
     return kept.unionByName(src)

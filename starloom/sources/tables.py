@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .specs import TableSpec, spec_for
@@ -55,11 +55,14 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exact repeated rows removed.
+def distinct_orders(orders: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Orders that meet the condition, with exact repeated rows removed.
 
     A repeated order key always repeats its whole row, so removing repeats by
     key is the same as removing exact repeats, and shuffles only on the key.
-    Unused columns are pruned through the aggregate by Catalyst.
+    Unused columns are pruned through the aggregate by Catalyst.  A filter is not
+    pushed through it, so the condition is applied first and reaches the scan.
     """
+    if condition is not None:
+        orders = orders.where(condition)
     return orders.dropDuplicates(["o_orderkey"])

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import create_namespace, quote_ident, quote_str, work_root
+from ..session import create_namespace, quote_ident, quote_str
 from ..sinks.export import namespace_tables
 from ..sinks.tables import create_empty_table, qualified, table_exists, write_partitioned, write_snapshot
 from ..sources.calendar import dim_date
@@ -33,7 +33,7 @@ def provision_tables(spark: SparkSession, namespace: str, specs: Iterable[TableS
     """Create the namespace and empty typed tables; existing tables are kept unless ``recreate``."""
     ensure = spark.catalog.databaseExists(namespace)
     if not ensure:
-        create_namespace(spark, namespace, f"{work_root(spark)}/warehouse/{namespace}.db")
+        create_namespace(spark, namespace)
     made = []
     for spec in specs:
         name = f"{namespace}.{spec.name}"
@@ -72,7 +72,7 @@ def load_warehouse(
     for df in frames.values():
         validate_parse(df)
     if not spark.catalog.databaseExists(namespace):
-        create_namespace(spark, namespace, f"{work_root(spark)}/warehouse/{namespace}.db")
+        create_namespace(spark, namespace)
     for name, df in frames.items():
         write_snapshot(df, f"{namespace}.{name}", _comments(specs[name]))
     if holidays_table and holidays_table in frames:
@@ -87,13 +87,18 @@ def load_warehouse(
 def document_columns(spark: SparkSession, table: str, comments: Mapping[str, str]) -> list[str]:
     """Attach descriptions to existing columns; returns the columns documented.
 
-    Partition columns cannot be altered in place; tables written by this
-    library carry their descriptions in the schema from the start.
+    Spark cannot alter a partition column in place.  If one gets a new description,
+    the table is written anew with all of them.
     """
     parts = {c.name for c in spark.catalog.listColumns(table) if c.isPartition}
+    known = {f.name: (f.metadata or {}).get("comment") for f in spark.table(table).schema.fields}
+    if any(c in parts and known[c] != text for c, text in comments.items()):
+        write_snapshot(spark.table(table), table, comments)
+        return list(comments)
     done = []
     for col, text in comments.items():
         if col in parts:
+            done.append(col)
             continue
         spark.sql(f"ALTER TABLE {qualified(table)} ALTER COLUMN {quote_ident(col)} COMMENT {quote_str(text)}")
         done.append(col)
