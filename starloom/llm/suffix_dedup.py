@@ -5,7 +5,7 @@ document with a smaller doc_id.  Strings are judged on the input, so the result
 does not depend on the order of removal.
 
 Suffix arrays are built shard by shard, and only over text that can match.  Each
-string of the minimum length has an anchor, its 16-byte piece with the smallest
+string of the minimum length has an anchor, its 20-byte piece with the smallest
 hash, so equal strings have equal anchors.  Consecutive strings with one anchor
 make a snippet.  Snippets whose anchor stands in one document only are done.  The
 others are sent to the shard that their anchor names, where all equal strings meet.  In a
@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 from .texts import SpanHashes, blocks, flatten, text_bytes
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 20
+#: Bits of an anchor's hash that tell anchors apart, and that name the shard of a snippet.
+ANCHOR_BITS, SHARD_BITS = 48, 20
 
 
 def snippets(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +63,7 @@ def snippets(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     first = np.concatenate([[0], np.flatnonzero(text)])
     last = np.append(first[1:] - 1, n - 1)
     own = inside[first]
-    return grams[anchor[first[own]]], first[own], last[own]
+    return grams[anchor[first[own]]] >> np.uint64(64 - ANCHOR_BITS), first[own], last[own]
 
 
 def suffix_array(flat: np.ndarray) -> np.ndarray:
@@ -195,7 +197,7 @@ def _repeated(anchored: DataFrame) -> DataFrame:
 
 
 def _cut_snippets(rows: DataFrame) -> DataFrame:
-    """(anchor, doc_id, place, snippet) for each marked place; no snippet if an earlier document of the block has it."""
+    """(shard, doc_id, place, snippet) for each marked place; no snippet if an earlier document of the block has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +213,8 @@ def _cut_snippets(rows: DataFrame) -> DataFrame:
                     place = marks.values.to_numpy()
                     at, n = place // 64, (place % 64).tolist()
                     cut += [text[a : a + c + MIN_BYTES - 1] for a, c in zip(at.tolist(), n)]
-                    keys.append(anchor[np.searchsorted(first_at, begin + at)].view(np.int64))
+                    shard = anchor[np.searchsorted(first_at, begin + at)] >> np.uint64(ANCHOR_BITS - SHARD_BITS)
+                    keys.append(shard.astype(np.int32))
                     ids.append(np.full(len(at), doc))
                     places.append(place)
                 keys, ids, places = map(np.concatenate, (keys, ids, places))
@@ -220,10 +223,10 @@ def _cut_snippets(rows: DataFrame) -> DataFrame:
                     first[cut[k]] = ids[k]
                 cut = [c if first[c] == i else None for c, i in zip(cut, ids.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(ids), pa.array(places), pa.array(cut, pa.binary())], names=["anchor", "doc_id", "place", "snippet"]
+                    [pa.array(keys), pa.array(ids), pa.array(places), pa.array(cut, pa.binary())], names=["shard", "doc_id", "place", "snippet"]
                 )
 
-    return rows.mapInArrow(run, "anchor long, doc_id long, place long, snippet binary")
+    return rows.mapInArrow(run, "shard int, doc_id long, place long, snippet binary")
 
 
 def _spans(cut: DataFrame) -> DataFrame:
@@ -254,14 +257,14 @@ def _spans(cut: DataFrame) -> DataFrame:
         return [doc[row[first]], start[first], start[last] + MIN_BYTES]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by anchor; whole anchors are judged together, some megabytes of snippets at a time.
+        # Rows come sorted by shard; whole shards are judged together, some megabytes of snippets at a time.
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(b.nbytes for b in held) > 8 << 20:
                 table = pa.Table.from_batches(held).combine_chunks()
-                anchor = table.column(0).to_numpy()
-                done = int(np.searchsorted(anchor, anchor[-1]))
+                shard = table.column(0).to_numpy()
+                done = int(np.searchsorted(shard, shard[-1]))
                 if done:
                     yield part(table.slice(0, done))
                     held = table.slice(done).to_batches()
@@ -271,8 +274,8 @@ def _spans(cut: DataFrame) -> DataFrame:
     def part(table: pa.Table) -> pa.RecordBatch:
         return judge(table.column(1).to_numpy(), table.column(2).to_numpy(), table.column(3).to_pylist())
 
-    shard = F.when(F.col("snippet").isNull(), F.xxhash64("doc_id", "place")).otherwise(F.col("anchor"))
-    return cut.repartition(shard).sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, `from` long, `to` long")
+    spread = F.when(F.col("snippet").isNull(), F.xxhash64("doc_id", "place")).otherwise(F.col("shard"))
+    return cut.repartition(spread).sortWithinPartitions("shard").mapInArrow(run, "doc_id long, `from` long, `to` long")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
