@@ -232,16 +232,16 @@ def test_storage_profile_counts_files_and_rows(spark):
     assert 2 <= row.max_files_per_partition <= 4 and row.files >= 3
 
 
-def test_document_columns_describes_data_columns(spark):
+def test_document_columns_describes_all_columns(spark):
     from starloom.sinks.tables import write_partitioned
     from starloom.warehouse.catalog import document_columns
 
     t = f"{fresh_namespace(spark, 'doc')}.daily"
     write_partitioned(spark.createDataFrame([(D(2020, 1, 1), 1)], "d date, v int"), t, ["d"], {"d": "the day"})
-    done = document_columns(spark, t, {"v": "a value", "d": "ignored here"})
-    assert done == ["v"]
+    done = document_columns(spark, t, {"v": "a value", "d": "the day of the row"})
+    assert done == ["v", "d"]
     desc = {c.name: c.description for c in spark.catalog.listColumns(t)}
-    assert desc == {"v": "a value", "d": "the day"}
+    assert desc == {"v": "a value", "d": "the day of the row"}
 
 
 def test_fail_fast_mode_names_the_first_bad_line(spark):
