@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from .texts import SpanHashes, blocks, flatten, text_bytes
 
 MIN_BYTES = 50
@@ -280,13 +281,20 @@ def _spans(cut: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the sorted, possibly overlapping byte stretches to remove from each document that has any."""
-    found = _repeated(_anchored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")))
-    marks = found.groupBy("doc_id").agg(F.collect_list("place").alias("found"))
-    return _spans(_cut_snippets(_beside_texts(docs, marks))).groupBy("doc_id").agg(
+    spark = docs.sparkSession
+    path = scratch_path(spark, "marks")
+    _write_marks(docs, path)
+    return _spans(_cut_snippets(_beside_texts(docs, spark.read.parquet(path)))).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("from", "to"))).alias("found")
     )
 
 
+def _write_marks(docs: DataFrame, path: str) -> None:
+    """Store the places of repeated anchors, so the far larger shuffle of all anchors can be released."""
+    found = _repeated(_anchored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")))
+    found.groupBy("doc_id").agg(F.collect_list("place").alias("found")).write.parquet(path)
+
+
 def _beside_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Every document with what was found in it, or null.
 
