@@ -403,7 +403,9 @@ def region_nation_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
     joined = per_cust_year.join(customer_nation(spark, folder), F.col("o_custkey") == F.col("c_custkey"), "left").join(
         geo, F.col("c_nationkey") == F.col("nk"), "left"
     )
-    rolled = joined.rollup("r_name", "n_name", "order_year").agg(
+    # Subtotals multiply rows, so they start from one row for each full key.
+    summed = joined.groupBy("r_name", "n_name", "order_year").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    rolled = summed.rollup("r_name", "n_name", "order_year").agg(
         F.grouping_id().alias("gid"),
         F.sum("n").cast("bigint").alias("orders"),
         F.sum("v").cast("decimal(25,2)").alias("total_value"),
@@ -436,7 +438,9 @@ def shipmode_priority_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
     o = orders(spark, folder).select("o_orderkey", "o_orderpriority")
     joined = per_order.join(o, F.col("l_orderkey") == F.col("o_orderkey"))
-    cube = joined.cube("l_shipmode", "o_orderpriority", "ship_year").agg(
+    # Subtotals multiply rows, so they start from one row for each full key.
+    summed = joined.groupBy("l_shipmode", "o_orderpriority", "ship_year").agg(F.sum("n").alias("n"), F.sum("q").alias("q"))
+    cube = summed.cube("l_shipmode", "o_orderpriority", "ship_year").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
         F.sum("n").cast("bigint").alias("lines"),
         F.sum("q").cast("decimal(25,2)").alias("total_qty"),
