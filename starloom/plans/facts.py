@@ -99,6 +99,16 @@ class FactDefinition:
             out = out.withColumn(self.partition_col, F.trunc(self.date_col, "month"))
         return out
 
+    @property
+    def comments(self) -> dict[str, str]:
+        """A description for every stored column."""
+        described = (*DIM_DATE.columns, *ORDER_HEADERS.columns, *ORDER_LINES.columns)
+        return {c.name: c.description for c in described} | {
+            "discounted_price": "Extended price after discount",
+            "charged_price": "Extended price after discount and tax",
+            "ship_month": "First day of the month the line was shipped in",
+        }
+
     def checks(self, start, end) -> list[Check]:
         return [Check(f"{self.date_col}_in_window", window_predicate(self.date_col, start, end))]
 
@@ -118,8 +128,8 @@ def load_fact_window(
     calendar_rows: int | None = None,
     calendar_checked: bool = False,
     target_verified: bool = False,
-) -> None:
-    """Load one half-open window of a fact into ``table``.
+) -> dict[dt.date, int]:
+    """Load one half-open window of a fact into ``table``; returns the rows of each partition it replaced.
 
     ``source`` is the whole fact source; the window is applied here.  With
     ``drop_empty`` the partitions inside the window that no longer receive any
@@ -140,9 +150,51 @@ def load_fact_window(
     rows_per_value = gate_by_value(out, fact.checks(start, end), fact.partition_col)
     spark = source.sparkSession
     existed = table_exists(spark, table)
-    write_incremental(out, table, [fact.partition_col], rows_per_value=rows_per_value, verified=target_verified)
+    write_incremental(out, table, [fact.partition_col], fact.comments, rows_per_value, target_verified)
     if drop_empty and existed:
         drop_partitions_between(spark, table, fact.partition_col, start, end, set(rows_per_value))
+    return rows_per_value
+
+
+def landed_orders(orders: DataFrame, arrivals: DataFrame, before=None) -> DataFrame:
+    """Orders whose earliest arrival lies before ``before`` (default: that have arrived at all)."""
+    landed = arrivals.groupBy("o_orderkey").agg(F.min("arrived_at").alias("arrived_at"))
+    if before is not None:
+        landed = landed.where(F.col("arrived_at") < F.lit(before).cast("timestamp_ntz"))
+    return orders.join(landed.select("o_orderkey"), "o_orderkey", "left_semi")
+
+
+def refresh_orders_fact(landed: DataFrame, calendar: DataFrame, table: str, calendar_rows: int | None = None) -> DataFrame:
+    """Add orders the fact lacks by reloading the order days they belong to, and only those.
+
+    ``landed`` holds all orders known so far.  What is new is told by order key
+    from the fact itself, so an interrupted refresh is simply run again and a
+    second one finds nothing to do.  An absent fact is created from all of them.
+    Returns the rows of each reloaded day before and after; these days are the
+    only thing the driver holds.
+    """
+    spark = landed.sparkSession
+    check_calendar_unique(calendar)
+    dated = landed.where(F.col("o_orderdate").isNotNull())
+    before: dict[dt.date, int] = {}
+    if table_exists(spark, table):
+        stored = spark.table(table)
+        new = dated.join(stored.select("o_orderkey"), "o_orderkey", "left_anti")
+        days = [r.o_orderdate for r in new.select("o_orderdate").distinct().collect()]
+        dated = dated.where(F.col("o_orderdate").isin(days))
+        counts = stored.where(F.col("o_orderdate").isin(days)).groupBy("o_orderdate").agg(F.count(F.lit(1)).alias("n"))
+        before = {r.o_orderdate: r.n for r in counts.collect()}
+    out = fct_orders_transform(dated, calendar, calendar_rows)
+    after = gate_by_value(out, [Check("order_key_present", F.col("o_orderkey").isNotNull())], "o_orderdate")
+    shrunk = sorted(day for day, n in before.items() if after.get(day, 0) < n)
+    if shrunk:
+        raise QualityGateError(f"orders that the fact holds are missing from the source on {shrunk[:5]}")
+    if after or not table_exists(spark, table):
+        write_incremental(out, table, ["o_orderdate"], ORDERS_FACT.comments, after)
+    return spark.createDataFrame(
+        [(day, before.get(day, 0), n) for day, n in sorted(after.items())],
+        "o_orderdate date, rows_before bigint, rows_after bigint",
+    )
 
 
 def read_fact(spark: SparkSession, fact: FactDefinition, table: str) -> DataFrame:

@@ -11,13 +11,27 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..session import fresh_namespace
-from ..sinks.tables import write_partitioned
-from ..sources.calendar import CALENDAR_CTE_SQL, CALENDAR_END, CALENDAR_START, dim_date
-from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS
+from ..session import fresh_namespace, scratch_path
+from ..sinks.export import export_partitions
+from ..sinks.tables import write_incremental, write_partitioned, write_snapshot
+from ..sources.calendar import CALENDAR_CTE_SQL, CALENDAR_END, CALENDAR_START, dim_date, holidays_by_date
+from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS, spec_for
 from ..sources.tables import read_table
-from .facts import LINES_FACT, ORDERS_FACT, backfill, read_fact, run_fact_load, standard_calendar
+from ..warehouse.catalog import filled_columns, seed_lookups, storage_profile
+from .facts import (
+    LINES_FACT,
+    ORDERS_FACT,
+    backfill,
+    fact_table_name,
+    landed_orders,
+    load_fact_window,
+    read_fact,
+    refresh_orders_fact,
+    run_fact_load,
+    standard_calendar,
+)
 
 DEFAULT_START = "1995-01-01"
 DEFAULT_END = "1996-01-01"
@@ -102,8 +116,6 @@ def line_fact_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     exact prices) over every shipped line, then aggregated by calendar year
     and month; lines shipped outside the calendar fall in the null month.
     """
-    from pyspark.sql import functions as F
-
     from .facts import fct_lineitem_transform
 
     calendar, n = standard_calendar(spark, folder)
@@ -140,8 +152,114 @@ def fct_orders_storage_profile(
     A check on the write layout: one file per day partition at this size, and
     no partition split into more files than its rows call for.
     """
-    from ..warehouse.catalog import storage_profile
-
     ns = namespace or fresh_namespace(spark, "facts")
     table = run_fact_load(spark, folder, ORDERS_FACT, ns, start, end)
     return storage_profile(spark, table)
+
+
+def add_holidays(spark: SparkSession, table: str, notices: DataFrame) -> None:
+    """Add announced holidays to a stored calendar, rewriting only the years they fall in.
+
+    A day that already has a name keeps it, so adding the same notices again changes nothing.
+    """
+    added = holidays_by_date(notices).withColumnRenamed("holiday_name", "__added")
+    stored = spark.table(table)
+    years = [r.year for r in stored.join(added, "full_date").select("year").distinct().collect()]
+    if not years:
+        return
+    updated = stored.where(F.col("year").isin(years)).join(added, "full_date", "left")
+    updated = updated.withColumns({
+        "is_holiday": F.col("is_holiday") | F.col("__added").isNotNull(),
+        "holiday_name": F.coalesce("holiday_name", "__added"),
+    })
+    write_incremental(updated.select(*stored.columns), table, ["year"])
+
+
+def dim_date_incremental_holidays(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Store the calendar, then add the holidays that were announced after it was built."""
+    ns = namespace or fresh_namespace(spark, "calendar")
+    dim_date_build(spark, folder, ns)
+    add_holidays(spark, f"{ns}.dim_date", read_table(spark, folder, "holiday_notices"))
+    return spark.table(f"{ns}.dim_date").select(*DIM_DATE.column_names)
+
+
+DIM_DATE_INCREMENTAL_HOLIDAYS_SQL = f"""
+WITH {CALENDAR_CTE_SQL},
+added AS (SELECT full_date, min(holiday_name) AS name FROM holiday_notices GROUP BY full_date)
+SELECT cal.* REPLACE (is_holiday OR name IS NOT NULL AS is_holiday, coalesce(holiday_name, name) AS holiday_name)
+FROM cal LEFT JOIN added ON cal.full_date = added.full_date
+"""
+
+
+def export_table_increment(spark: SparkSession, folder: str, fmt: str = "csv", namespace: str | None = None) -> DataFrame:
+    """Reload 1995 in an orders fact of seven years and export only the days the reload replaced."""
+    ns = namespace or fresh_namespace(spark, "facts")
+    table = run_fact_load(spark, folder, ORDERS_FACT, ns, "1992-01-01", "1999-01-01")
+    calendar, n = standard_calendar(spark, folder)
+    replaced = load_fact_window(
+        ORDERS_FACT, read_table(spark, folder, "order_headers"), calendar, table, DEFAULT_START, DEFAULT_END, calendar_rows=n
+    )
+    return export_partitions(
+        read_fact(spark, ORDERS_FACT, table), "o_orderdate", replaced, scratch_path(spark, "increment"), fmt
+    )
+
+
+EXPORT_TABLE_INCREMENT_SQL = """
+SELECT o_orderdate, count(*) AS row_count FROM order_headers
+WHERE o_orderdate >= DATE '1995-01-01' AND o_orderdate < DATE '1996-01-01' GROUP BY o_orderdate
+"""
+
+
+def late_orders_refresh(spark: SparkSession, folder: str, cutoff="1998-01-01", namespace: str | None = None) -> DataFrame:
+    """Load the orders that landed before ``cutoff``, then bring in the later ones by order day."""
+    table = fact_table_name(namespace or fresh_namespace(spark, "facts"), ORDERS_FACT)
+    calendar, n = standard_calendar(spark, folder)
+    orders, arrivals = read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_arrivals")
+    refresh_orders_fact(landed_orders(orders, arrivals, before=cutoff), calendar, table, n)
+    return refresh_orders_fact(landed_orders(orders, arrivals), calendar, table, n)
+
+
+LATE_ORDERS_REFRESH_SQL = """
+WITH a AS (SELECT o_orderkey, min(arrived_at) >= TIMESTAMP '1998-01-01' AS late FROM order_arrivals GROUP BY o_orderkey)
+SELECT o_orderdate, count(*) FILTER (WHERE NOT late) AS rows_before, count(*) AS rows_after
+FROM order_headers JOIN a USING (o_orderkey)
+WHERE o_orderdate IS NOT NULL GROUP BY o_orderdate HAVING bool_or(late)
+"""
+
+
+def fact_data_dictionary(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Type, partition role and description of every column of the calendar and both facts after a reload."""
+    ns = namespace or fresh_namespace(spark, "facts")
+    dim_date_build(spark, folder, ns)
+    write_snapshot(spark.table(f"{ns}.dim_date"), f"{ns}.dim_date")
+    for _ in range(2):
+        for fact in (ORDERS_FACT, LINES_FACT):
+            run_fact_load(spark, folder, fact, ns, DEFAULT_START, DEFAULT_END)
+    listed = {"dim_date": DIM_DATE.column_names, "fct_orders": ORDERS_FACT.columns, "fct_lineitem": LINES_FACT.columns}
+    return spark.createDataFrame(
+        [
+            (name, c.name, c.dataType, bool(c.isPartition), c.description)
+            for name, columns in listed.items()
+            for c in spark.catalog.listColumns(f"{ns}.{name}")
+            if c.name in columns
+        ],
+        "table_name string, column_name string, data_type string, is_partition boolean, description string",
+    )
+
+
+LOOKUP_TABLES = ("segment_tiers", "cust_profile_versions", "cust_address_versions")
+
+
+def seed_lookup_tables(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Create and fill the lookup tables twice over, and report how their columns are filled."""
+    ns = namespace or fresh_namespace(spark, "lookups")
+    for _ in range(2):
+        seed_lookups(spark, ns, {name: read_table(spark, folder, name) for name in LOOKUP_TABLES})
+    return filled_columns(spark, ns, LOOKUP_TABLES)
+
+
+SEED_LOOKUP_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c.name}' AS column_name, '{c.sql_type}' AS data_type, "
+    f"count(*) AS row_count, count({c.name}) AS non_null_count FROM {name}"
+    for name in LOOKUP_TABLES for c in spec_for(name).columns
+)

@@ -7,6 +7,7 @@ by all its columns and derives every count from that grouping.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import one
 from ..operators.profile import partition_profile
-from ..operators.quality import Check, check_foreign_key, check_primary_key, quality_gate, run_checks
+from ..operators.quality import Check, QualityGateError, check_foreign_key, check_primary_key, quality_gate, run_checks
+from ..session import fresh_namespace
+from ..sinks.tables import write_snapshot
 from ..sources.specs import ORDER_LINES, spec_for
 from .common import first_of_month, lines, orders, table
 
+log = logging.getLogger(__name__)
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -68,15 +73,39 @@ FROM c UNPIVOT (violations FOR check_name IN (discount_in_range, tax_in_range, s
 """
 
 
-def gated_line_load(spark: SparkSession, folder: str, table_name: str) -> None:
-    """Store the line items only if every line check passes; otherwise raise and write nothing."""
-    from ..sinks.tables import write_snapshot
-
-    checked = lines_with_order_dates(spark, folder)
+def store_checked_lines(checked: DataFrame, table_name: str) -> None:
+    """Replace the table with these lines if every line check passes; otherwise raise and write nothing."""
     quality_gate(checked, line_checks())
     write_snapshot(checked.select(*ORDER_LINES.column_names), table_name)
 
 
+def lines_passing_checks(checked: DataFrame) -> DataFrame:
+    """The lines on which no line check fails."""
+    passes = [F.coalesce(c.predicate, F.lit(c.allow_null)) for c in line_checks()]
+    return checked.where(reduce(lambda a, b: a & b, passes))
+
+
+def gated_line_load(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """Offer all lines to the gated table; if it refuses them, offer those that pass every check."""
+    target = table_name or f"{fresh_namespace(spark, 'gated')}.order_lines"
+    checked = lines_with_order_dates(spark, folder)
+    try:
+        store_checked_lines(checked, target)
+    except QualityGateError as refused:
+        log.warning("%s; loading only the lines that pass", refused)
+        store_checked_lines(lines_passing_checks(checked), target)
+    return spark.table(target)
+
+
+GATED_LINE_LOAD_SQL = """
+WITH o AS (SELECT DISTINCT o_orderkey, o_orderdate FROM order_headers)
+SELECT l.* FROM order_lines l JOIN o ON l_orderkey = o_orderkey
+WHERE l_discount BETWEEN 0 AND 0.10 AND l_tax BETWEEN 0 AND 0.08 AND l_shipdate IS NOT NULL
+  AND coalesce(l_receiptdate >= l_shipdate, true) AND coalesce(l_shipdate >= o_orderdate, true)
+  AND l_extendedprice > 0
+"""
+
+
 PRIMARY_KEYS = (
     ("cust_accounts", "c_custkey"),
     ("supply_firms", "s_suppkey"),

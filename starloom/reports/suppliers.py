@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import scalable_rank
+from ..operators.versions import version_history
 from .common import lines, orders, revenue, table
 
 D = dt.date
@@ -290,3 +291,19 @@ JOIN nation ON s_nationkey = n_nationkey
 WHERE suppliers >= 2 AND late_suppliers = 1 AND n_name = 'NATION_20'
 GROUP BY s_name
 """
+
+
+def supplier_offer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each version of a supplier's offer for a part was valid, for cost trends and stale offers."""
+    return version_history(table(spark, folder, "part_offer_versions"), ["ps_partkey", "ps_suppkey"], "updated_at")
+
+
+SUPPLIER_OFFER_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM part_offer_versions WHERE updated_at IS NOT NULL),
+d AS (SELECT ps_partkey, ps_suppkey, updated_at,
+             lead(updated_at) OVER (PARTITION BY ps_partkey, ps_suppkey ORDER BY updated_at) AS valid_to
+      FROM (SELECT DISTINCT ps_partkey, ps_suppkey, updated_at FROM v))
+SELECT ps_partkey, ps_suppkey, ps_availqty, ps_supplycost, updated_at AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM v JOIN d USING (ps_partkey, ps_suppkey, updated_at)
+"""

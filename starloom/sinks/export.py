@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,19 @@ def export_dataset(spark: SparkSession, namespace: str, fmt: str, folder: str) -
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def export_partitions(df: DataFrame, column: str, values: Sequence, folder: str, fmt: str = "csv") -> DataFrame:
+    """Write the rows whose ``column`` is among ``values`` to ``<folder>/data``, with a manifest beside them.
+
+    ``values`` are partition values, so only their files are read.  The manifest
+    counts the exported rows per value.
+    """
+    spark, fmt = df.sparkSession, check_format(fmt)
+    export_table(df.where(F.col(column).isin(list(values))), f"{folder}/data", fmt)
+    back = read_export(spark, f"{folder}/data", fmt, df.schema)
+    back.groupBy(column).agg(F.count(F.lit(1)).alias("row_count")).coalesce(1).write.parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
+
+
 def csv_roundtrip_fidelity(spark: SparkSession, folder: str, name: str = "order_feed_lines") -> DataFrame:
     """Export a table to CSV and read it back under its declared schema.
 

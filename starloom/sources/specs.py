@@ -271,6 +271,49 @@ REGION = _spec(
     description="World regions",
 )
 
+HOLIDAY_NOTICES = _spec(
+    "holiday_notices",
+    [
+        ("published_on", "date", "Day the holiday was announced"),
+        ("full_date", "date", "Day of the holiday"),
+        ("holiday_name", "string", "Name of the holiday"),
+    ],
+    description="Holidays announced after the calendar was built",
+)
+
+PART_OFFER_VERSIONS = _spec(
+    "part_offer_versions",
+    [
+        ("ps_partkey", "bigint", "Key of the part offered"),
+        ("ps_suppkey", "bigint", "Key of the supplier that offers it"),
+        ("ps_availqty", "int", "Units available in this version"),
+        ("ps_supplycost", "decimal(15,2)", "Cost of one unit in this version"),
+        ("updated_at", "date", "Day this version was recorded"),
+    ],
+    description="Versions of suppliers' offers",
+)
+
+ORDER_ARRIVALS = _spec(
+    "order_arrivals",
+    [
+        ("o_orderkey", "bigint", "Key of the order that landed"),
+        ("o_orderdate", "date", "Day the order was placed"),
+        ("arrived_at", "timestamp_ntz", "When the order landed"),
+    ],
+    description="Landing times of orders",
+)
+
+LINE_ARRIVALS = _spec(
+    "line_arrivals",
+    [
+        ("l_orderkey", "bigint", "Key of the order the line belongs to"),
+        ("l_linenumber", "int", "Position of the line within its order"),
+        ("l_shipdate", "date", "Day the line left the supplier"),
+        ("arrived_at", "timestamp_ntz", "When the line landed"),
+    ],
+    description="Landing times of order lines",
+)
+
 # The 13 calendar attributes a fact row carries, in output order.
 FACT_CALENDAR_COLUMNS = (
     "date_key", "year", "quarter", "quarter_name", "month", "month_name",
@@ -319,7 +362,10 @@ RAW_TABLES: dict[str, TableSpec] = {
     )
 }
 
-ALL_TABLES: dict[str, TableSpec] = {**RAW_TABLES, "nation": NATION, "region": REGION, "dim_date": DIM_DATE}
+ALL_TABLES: dict[str, TableSpec] = RAW_TABLES | {
+    s.name: s
+    for s in (NATION, REGION, DIM_DATE, HOLIDAY_NOTICES, PART_OFFER_VERSIONS, ORDER_ARRIVALS, LINE_ARRIVALS)
+}
 
 
 def spec_for(name: str) -> TableSpec:

@@ -28,7 +28,7 @@ from ..functions.prices import discounted_price
 from ..operators.joins import bounded_broadcast
 from ..operators.versions import latest_version
 from ..plans.facts import ORDER_FACT_COLUMNS, fct_orders_transform
-from ..sinks.tables import append_rows, create_empty_table, table_exists, write_incremental, write_partitioned
+from ..sinks.tables import append_rows, create_empty_table, ensure_namespace, table_exists, write_incremental, write_partitioned
 from ..sources.feeds import GOOD_COLUMNS, QUARANTINE_COLUMNS, files_to_lines, parse_order_lines
 from ..sources.specs import ORDER_LINES, TableSpec
 
@@ -61,13 +61,14 @@ def run_to_end(query: StreamingQuery) -> None:
 def start_orders_fact(
     orders: DataFrame,
     calendar: DataFrame,
-    output_path: str,
+    table: str,
     checkpoint: str,
     calendar_rows: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Enrich arriving orders with the calendar and append them, partitioned by order day."""
+    """Enrich arriving orders with the calendar and append them to ``table``, partitioned by order day."""
+    ensure_namespace(orders.sparkSession, table)
     fact = fct_orders_transform(orders.where(F.col("o_orderdate").isNotNull()), calendar, calendar_rows)
     # Cluster each micro-batch by day: one file per day per batch instead of one per task.
     fact = fact.repartition("o_orderdate")
@@ -77,11 +78,13 @@ def start_orders_fact(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(w, available_now, interval).start(output_path)
+    return _trigger(w, available_now, interval).toTable(table)
 
 
-def read_orders_fact(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.parquet(output_path).select(*ORDER_FACT_COLUMNS)
+def read_orders_fact(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all committed batches; files of a batch that failed midway are not in the sink's log."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*ORDER_FACT_COLUMNS)
 
 
 # --------------------------------------------------------- keyed upserts

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from ..session import create_namespace, quote_ident, quote_str
 from ..sinks.export import namespace_tables
-from ..sinks.tables import create_empty_table, qualified, table_exists, write_partitioned, write_snapshot
+from ..sinks.tables import append_rows, create_empty_table, qualified, table_exists, write_partitioned, write_snapshot
 from ..sources.calendar import dim_date
 from ..sources.csv import csv_scan_typed, validate_parse
-from ..sources.specs import DIM_DATE, TableSpec
+from ..sources.specs import DIM_DATE, TableSpec, spec_for
 
 
 def seed_table(spark: SparkSession, spec: TableSpec, rows: Sequence[tuple]) -> DataFrame:
@@ -46,6 +46,31 @@ def provision_tables(spark: SparkSession, namespace: str, specs: Iterable[TableS
     return made
 
 
+def seed_lookups(spark: SparkSession, namespace: str, seeds: Mapping[str, DataFrame]) -> None:
+    """Create each lookup table anew under its declared types and append its seed rows by column name."""
+    provision_tables(spark, namespace, [spec_for(name) for name in seeds], recreate=True)
+    for name, rows in seeds.items():
+        append_rows(rows, f"{namespace}.{name}")
+
+
+def filled_columns(spark: SparkSession, namespace: str, tables: Sequence[str]) -> DataFrame:
+    """Per column of each table: its type, the table's rows and the rows in which it is not null."""
+    frames = []
+    for name in tables:
+        df = spark.table(f"{namespace}.{name}")
+        columns = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.count(c).alias("non_null_count"))
+            for c, t in df.dtypes
+        ])
+        frames.append(
+            df.agg(F.count(F.lit(1)).alias("row_count"), columns.alias("columns"))
+            .select(F.lit(name).alias("table_name"), "row_count", F.inline("columns"))
+        )
+    return reduce(DataFrame.unionByName, frames).select(
+        "table_name", "column_name", "data_type", "row_count", "non_null_count"
+    )
+
+
 def _comments(spec: TableSpec) -> dict[str, str]:
     return {c.name: c.description for c in spec.columns}
 

@@ -210,11 +210,11 @@ def test_table_details_show_location_and_partitioning(spark):
 
 def test_gated_line_load_writes_nothing_when_checks_fail(spark, small_folder):
     from starloom.operators.quality import QualityGateError
-    from starloom.reports.quality import gated_line_load
+    from starloom.reports.quality import lines_with_order_dates, store_checked_lines
 
     t = f"{fresh_namespace(spark, 'gate')}.lines"
-    with pytest.raises(QualityGateError):
-        gated_line_load(spark, small_folder, t)
+    with pytest.raises(QualityGateError, match="discount_in_range"):
+        store_checked_lines(lines_with_order_dates(spark, small_folder), t)
     assert not spark.catalog.tableExists(t)
 
 

@@ -14,6 +14,8 @@ MODULES = [
     "starloom.reports.customers",
     "starloom.reports.quality",
     "starloom.reports.sketches",
+    "starloom.reports.deliveries",
+    "starloom.plans.wide_lines",
     "starloom.plans.dimensions",
     "starloom.plans.jobs",
     "starloom.sinks.export",

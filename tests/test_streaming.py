@@ -96,7 +96,7 @@ def test_orders_fact_stream_writes_each_row_once(spark, small_folder):
     rows = orders.collect()
     half = len(rows) // 2
     cal, n = standard_calendar(spark, small_folder)
-    out, ckpt = scratch_path(spark, "fact"), scratch_path(spark, "ckpt")
+    out, ckpt = f"{fresh_namespace(spark, 'stream')}.fct_orders", scratch_path(spark, "ckpt")
     _run_in_two_parts(spark, rows[:half], rows[half:], ORDER_HEADERS.schema(with_comments=False), ORDER_HEADERS,
                       lambda s: jobs.start_orders_fact(s, cal, out, ckpt, n))
     fact = jobs.read_orders_fact(spark, out)
