@@ -177,18 +177,18 @@ def refresh_orders_fact(landed: DataFrame, calendar: DataFrame, table: str, cale
     check_calendar_unique(calendar)
     dated = landed.where(F.col("o_orderdate").isNotNull())
     before: dict[dt.date, int] = {}
+    checks = [Check("order_key_present", F.col("o_orderkey").isNotNull())]
     if table_exists(spark, table):
         stored = spark.table(table)
         new = dated.join(stored.select("o_orderkey"), "o_orderkey", "left_anti")
         days = [r.o_orderdate for r in new.select("o_orderdate").distinct().collect()]
         dated = dated.where(F.col("o_orderdate").isin(days))
-        counts = stored.where(F.col("o_orderdate").isin(days)).groupBy("o_orderdate").agg(F.count(F.lit(1)).alias("n"))
-        before = {r.o_orderdate: r.n for r in counts.collect()}
+        stored = stored.where(F.col("o_orderdate").isin(days))
+        before = {r.o_orderdate: r.n for r in stored.groupBy("o_orderdate").agg(F.count(F.lit(1)).alias("n")).collect()}
+        # Reloading a day would lose orders that the source no longer holds.
+        checks.append(Check("stored_orders_in_source", offending=lambda out: stored.join(out, "o_orderkey", "left_anti")))
     out = fct_orders_transform(dated, calendar, calendar_rows)
-    after = gate_by_value(out, [Check("order_key_present", F.col("o_orderkey").isNotNull())], "o_orderdate")
-    shrunk = sorted(day for day, n in before.items() if after.get(day, 0) < n)
-    if shrunk:
-        raise QualityGateError(f"orders that the fact holds are missing from the source on {shrunk[:5]}")
+    after = gate_by_value(out, checks, "o_orderdate")
     if after or not table_exists(spark, table):
         write_incremental(out, table, ["o_orderdate"], ORDERS_FACT.comments, after)
     return spark.createDataFrame(
