@@ -28,20 +28,27 @@ def is_holdout(order_key: str = "l_orderkey"):
 
 
 def _pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}__i" for c in categorical], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}__i" for c in categorical], outputCols=[f"{c}__v" for c in categorical],
                         handleInvalid="keep")
     raw = VectorAssembler(inputCols=[*numeric, *[f"{c}__v" for c in categorical]], outputCol="raw_features",
                           handleInvalid="keep")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*idx, enc, raw, scale, lr])
+    return Pipeline(stages=[idx, enc, raw, scale, lr])
 
 
 def train_and_score(
     labelled: DataFrame, categorical: list[str], numeric: list[str], model_path: str
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training split, save the model, score the held-out split."""
+    """Fit on the training split, save the model, score the held-out split.
+
+    The rows are stored first, since fitting reads them several times.
+    """
+    spark = labelled.sparkSession
+    path = scratch_path(spark, "labelled-lines")
+    labelled.write.parquet(path)
+    labelled = spark.read.parquet(path)
     train = labelled.where(~is_holdout())
     test = labelled.where(is_holdout())
     model = _pipeline(categorical, numeric).fit(train)

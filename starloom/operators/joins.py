@@ -1,30 +1,42 @@
 """Join helpers: size-checked broadcast and dimension enrichment.
 
 A dimension is broadcast only when its size is proven small: either its row
-count is known from how it was built (a calendar of a fixed day range), or a
-bounded count (``limit(max_rows + 1).count()``) shows it under the limit.
-Anything larger joins through a normal shuffle, which adaptive execution may
-still turn into a broadcast at run time.
+count is known from how it was built (a calendar of a fixed day range), or
+measuring at most ``max_rows + 1`` of its rows shows both rows and bytes under
+their limits.  Anything larger joins through a normal shuffle, which adaptive
+execution may still turn into a broadcast at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
+from ..session import quote_ident
 from ..sources.specs import FACT_CALENDAR_COLUMNS
 
-# Largest row count the library broadcasts without a shuffle.
+# Largest row count and size in bytes the library broadcasts without a shuffle.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes (measures at most max_rows + 1 rows).
+
+    Fixed-width values count as 16 bytes, all others as the length of their text.
+    """
+    width = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        c = F.col(quote_ident(field.name))
+        fixed = isinstance(field.dataType, (NumericType, DatetimeType, BooleanType))
+        width += F.lit(16) if fixed else F.coalesce(F.octet_length(c.cast("string")), F.lit(0)) + 16
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if its size is proven within ``max_rows``."""
+    """Mark ``df`` for broadcast only if its size is proven within the limits."""
     if known_rows is not None:
         small = known_rows <= max_rows
     else:

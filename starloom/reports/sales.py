@@ -298,7 +298,7 @@ def small_quantity_revenue(
     )
     stats = l.groupBy("l_partkey").agg(F.sum("l_quantity").alias("sum_qty"), F.count(F.lit(1)).alias("n"))
     # l_quantity < 0.2 * mean  <=>  factor * l_quantity * n < sum, exact in decimals.
-    qualifying = l.join(bounded_broadcast(stats), "l_partkey").where(
+    qualifying = l.join(stats, "l_partkey").where(
         F.lit(factor) * F.col("l_quantity") * F.col("n") < F.col("sum_qty")
     )
     return qualifying.agg((F.sum("l_extendedprice").cast("double") / F.lit(7.0)).alias("avg_yearly"))

@@ -14,6 +14,7 @@ from starloom.models.classifiers import late_delivery_model, return_risk_model,
 from starloom.models.clusters import customer_identity_clusters, customer_value_clusters
 from starloom.models.forecast import daily_order_forecast
 from starloom.operators.components import connected_components
+from starloom.operators.joins import is_bounded
 from starloom.operators.quality import Check, run_checks
 from starloom.operators.ranking import scalable_rank
 from starloom.operators.versions import latest_version
@@ -182,3 +183,11 @@ def test_stratified_sample_uses_each_stratum_rate(spark):
     counts = {r.s: r["count"] for r in out.groupBy("s").count().collect()}
     assert counts.get(0) == 1000 and 1 not in counts
     assert abs(counts[2] - 500) <= 4 * math.sqrt(250)
+
+
+def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
+    rows = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.lit(None).cast("string").alias("none"))
+    assert is_bounded(rows, max_rows=100, max_bytes=200_000)
+    assert not is_bounded(rows, max_rows=99, max_bytes=200_000)
+    assert not is_bounded(rows, max_rows=100, max_bytes=100_000)
+    assert is_bounded(rows.where("false"))
