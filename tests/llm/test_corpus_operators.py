@@ -216,10 +216,48 @@ def test_language_model_knows_what_it_learnt(spark, docs, none):
 
 def test_trie_probabilities_add_up(spark):
     training = spark.createDataFrame([(i, prose(i, 60)) for i in range(50)], "doc_id long, text string")
-    model = ngram_lm.fit_model(ngram_lm.count_corpus(training))[0].open()
+    rows = ngram_lm.count_corpus(training).where(F.col("kind") == ngram_lm.STRING).toPandas()
+    codes, n = rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    model = ngram_lm.MappedModel(ngram_lm.build_trie(ngram_lm.string_levels((codes & np.uint64(0xFFFFFF), n), codes, n))).open()
     for context in (b"amber", b" birc", b"zzzzz"):
         codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert abs((10 ** model._look_up(codes)).sum() - 1) < 0.1
+        assert abs((10 ** model.look_up(codes)).sum() - 1) < 0.1
+
+
+def test_scores_match_plain_counts(spark):
+    learnt = [prose(i, 30) for i in range(20)]
+    asked = learnt[:3] + [prose(99, 30), "zebra", ""]
+    seen = [Counter() for _ in range(7)]
+    follow = [Counter() for _ in range(7)]
+    kinds = [Counter() for _ in range(7)]
+    for text in learnt:
+        line = "\n" * 5 + text + "\n"
+        for at in range(5, len(line)):
+            for k in range(1, 7):
+                s = line[at - k + 1 : at + 1]
+                kinds[k][s[:-1]] += s not in seen[k]
+                seen[k][s] += 1
+                follow[k][s[:-1]] += 1
+
+    def chance(s):
+        k = len(s)
+        if k == 1:
+            return (seen[1][s] + 1) / (follow[1][""] + 256)
+        if not follow[k][s[:-1]]:
+            return chance(s[1:])
+        return (max(seen[k][s] - 0.75, 0) + 0.75 * kinds[k][s[:-1]] * chance(s[1:])) / follow[k][s[:-1]]
+
+    docs, training = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (asked, learnt))
+    for r in ngram_lm.score_texts(docs, training).collect():
+        line = "\n" * 5 + asked[r.doc_id] + "\n"
+        assert r.score == pytest.approx(sum(np.log10(chance(line[at - 5 : at + 1])) for at in range(5, len(line))), abs=1e-3)
+
+
+def test_rare_strings_stay_in_the_model_of_a_large_corpus(spark):
+    rare = "quixotic jackdaws vex my big sphinx"
+    training = spark.createDataFrame([(1, rare), (2, "river stone " * 900_000)], "doc_id long, text string")
+    score = ngram_lm.score_texts(training.where("doc_id = 1"), training).first().score
+    assert score > -1.0 * len(rare)
 
 
 def test_languages_are_told_apart(spark, docs, none):
