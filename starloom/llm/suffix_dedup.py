@@ -17,6 +17,11 @@ A passage may stand in very many documents.  What a block of about a megabyte of
 documents can settle by itself is settled there, and only its first copy is sent
 on, so a shard gets one copy of a passage from each block.
 
+An anchor may also stand in ever different surroundings, as the start of a web
+address does.  A shard too large to be held is judged piece by piece.  Strings that
+no earlier document of their piece has are then compared across pieces, each sent
+by its own bytes.
+
 Defined results: null and short texts lose nothing.  Documents without a doc_id
 are left alone and remove nothing.  Rows that repeat a doc_id with the same text
 are treated alike.
@@ -39,6 +44,8 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 20
 #: Bits of an anchor's hash that tell anchors apart, and that name the shard of a snippet.
 ANCHOR_BITS, SHARD_BITS = 48, 20
+#: Bytes of snippets that are judged together; larger shards are judged in pieces.
+HELD_BYTES = 8 << 20
 
 
 def snippets(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -230,61 +237,95 @@ def _cut_snippets(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "shard int, doc_id long, place long, snippet binary")
 
 
-def _spans(cut: DataFrame) -> DataFrame:
-    """(doc_id, from, to): stretches of bytes that an earlier document holds, found shard by shard."""
+def _compare(doc: np.ndarray, at: np.ndarray, text: list[bytes], in_pieces: bool) -> Iterator[pa.RecordBatch]:
+    """The stretches that an earlier document holds; in pieces also every other string, with its bytes."""
+    place: dict[bytes, int] = {}
+    which = np.fromiter((place.setdefault(t, len(place)) for t in text), np.int64, len(text))
+    least = np.full(len(place), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, doc)
+    owner, starts = first_owners(list(place), least)
+    begin, length = starts[which], np.diff(starts)[which] - MIN_BYTES
+    row = np.repeat(np.arange(len(text)), length)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+    gone = owner[begin[row] + offset] < doc[row]
+    if in_pieces:
+        strings = np.lib.stride_tricks.sliding_window_view(flatten(list(place))[0], MIN_BYTES)
+        left = np.flatnonzero(~gone)
+        for k in range(0, len(left), 1 << 16):
+            own, shift = row[left[k : k + (1 << 16)]], offset[left[k : k + (1 << 16)]]
+            data = pa.py_buffer(strings[begin[own] + shift].tobytes())
+            yield _found(doc[own], at[own] + shift, at[own] + shift + MIN_BYTES, pa.Array.from_buffers(pa.binary(MIN_BYTES), len(own), [None, data]).cast(pa.binary()))
+    row, start = row[gone], at[row[gone]] + offset[gone]
+    new = np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)]) if len(row) else np.zeros(0, bool)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:] - 1, len(row) - 1) if len(first) else first
+    yield _found(doc[row[first]], start[first], start[last] + MIN_BYTES)
+
+
+def _found(doc: np.ndarray, start: np.ndarray, end: np.ndarray, string: pa.Array | None = None) -> pa.RecordBatch:
+    string = pa.nulls(len(doc), pa.binary()) if string is None else string
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (doc, start, end)), string], names=["doc_id", "from", "to", "string"])
+
+
+def judge_shards(batches: Iterator[pa.RecordBatch], held_bytes: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """(doc_id, from, to, string) from snippets sorted by shard: stretches to remove, and strings still to compare.
+
+    Whole shards are judged together, some megabytes of snippets at a time.  Only a shard above
+    ``held_bytes`` is judged in pieces and leaves strings to compare.
+    """
 
-    def judge(doc: np.ndarray, place: np.ndarray, text: list[bytes | None]) -> pa.RecordBatch:
+    def judge(table: pa.Table, in_pieces: bool) -> Iterator[pa.RecordBatch]:
+        doc, place, text = table.column(1).to_numpy(), table.column(2).to_numpy(), table.column(3).to_pylist()
         settled = np.fromiter((t is None for t in text), bool, len(text))
-        known = [doc[settled], place[settled] // 64, place[settled] // 64 + place[settled] % 64 - 1 + MIN_BYTES]
-        doc, at, text = doc[~settled], place[~settled] // 64, [t for t in text if t is not None]
-        found = compare(doc, at, text) if text else known
-        ends = [np.concatenate([k, f]) for k, f in zip(known, found)] if text else known
-        return pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], names=["doc_id", "from", "to"])
-
-    def compare(doc: np.ndarray, at: np.ndarray, text: list[bytes]) -> list[np.ndarray]:
-        place: dict[bytes, int] = {}
-        which = np.fromiter((place.setdefault(t, len(place)) for t in text), np.int64, len(text))
-        least = np.full(len(place), np.iinfo(np.int64).max)
-        np.minimum.at(least, which, doc)
-        owner, starts = first_owners(list(place), least)
-        begin, length = starts[which], np.diff(starts)[which] - MIN_BYTES
-        row = np.repeat(np.arange(len(text)), length)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
-        gone = owner[begin[row] + offset] < doc[row]
-        row, start = row[gone], at[row[gone]] + offset[gone]
-        new = np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)]) if len(row) else np.zeros(0, bool)
-        first = np.flatnonzero(new)
-        last = np.append(first[1:] - 1, len(row) - 1) if len(first) else first
-        return [doc[row[first]], start[first], start[last] + MIN_BYTES]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by shard; whole shards are judged together, some megabytes of snippets at a time.
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) > 8 << 20:
-                table = pa.Table.from_batches(held).combine_chunks()
-                shard = table.column(0).to_numpy()
-                done = int(np.searchsorted(shard, shard[-1]))
-                if done:
-                    yield part(table.slice(0, done))
-                    held = table.slice(done).to_batches()
-        if held:
-            yield part(pa.Table.from_batches(held))
-
-    def part(table: pa.Table) -> pa.RecordBatch:
-        return judge(table.column(1).to_numpy(), table.column(2).to_numpy(), table.column(3).to_pylist())
-
+        start = place // 64
+        yield _found(doc[settled], start[settled], start[settled] + place[settled] % 64 - 1 + MIN_BYTES)
+        if not settled.all():
+            yield from _compare(doc[~settled], start[~settled], [t for t in text if t is not None], in_pieces)
+
+    def part(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        rest = int(np.searchsorted(table.column(0).to_numpy(), divided, "right")) if divided is not None else 0
+        if rest:
+            yield from judge(table.slice(0, rest), True)
+        if rest < table.num_rows:
+            yield from judge(table.slice(rest), False)
+
+    held: list[pa.RecordBatch] = []
+    divided = None
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > held_bytes:
+            table = pa.Table.from_batches(held).combine_chunks()
+            shard = table.column(0).to_numpy()
+            done = int(np.searchsorted(shard, shard[-1]))
+            if not done:
+                divided, done = shard[-1], len(shard)
+            yield from part(table.slice(0, done))
+            held = table.slice(done).to_batches()
+    if held:
+        yield from part(pa.Table.from_batches(held))
+
+
+def _spans(cut: DataFrame, held_bytes: int) -> DataFrame:
+    """(doc_id, from, to): stretches of bytes that an earlier document holds, found shard by shard."""
+    spark = cut.sparkSession
     spread = F.when(F.col("snippet").isNull(), F.xxhash64("doc_id", "place")).otherwise(F.col("shard"))
-    return cut.repartition(spread).sortWithinPartitions("shard").mapInArrow(run, "doc_id long, `from` long, `to` long")
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
+    path = scratch_path(spark, "spans")
+    cut.repartition(spread).sortWithinPartitions("shard").mapInArrow(
+        lambda batches: judge_shards(batches, held_bytes), "doc_id long, `from` long, `to` long, string binary"
+    ).write.parquet(path)
+    found = spark.read.parquet(path)
+    left = found.where("string is not null")
+    first = left.groupBy("string").agg(F.min("doc_id").alias("first"))
+    later = left.join(first, "string").where("doc_id > first")
+    return found.where("string is null").drop("string").unionByName(later.select("doc_id", "from", "to"))
+
+
+def repeated_spans(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
     """(doc_id, spans): the sorted, possibly overlapping byte stretches to remove from each document that has any."""
     spark = docs.sparkSession
     path = scratch_path(spark, "marks")
     _write_marks(docs, path)
-    return _spans(_cut_snippets(_beside_texts(docs, spark.read.parquet(path)))).groupBy("doc_id").agg(
+    return _spans(_cut_snippets(_beside_texts(docs, spark.read.parquet(path))), held_bytes).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("from", "to"))).alias("found")
     )
 
@@ -304,10 +345,10 @@ def _beside_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("__id"), "left").select("doc_id", "text", "found")
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
+def remove_repeated(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
     """doc_id, ``kept`` (the bytes that stay), n_bytes, n_removed and n_spans of every document."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = _beside_texts(docs, repeated_spans(docs))
+    rows = _beside_texts(docs, repeated_spans(docs, held_bytes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

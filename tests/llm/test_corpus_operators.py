@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +204,31 @@ def test_repeated_passages_match_brute_force(spark, none):
     assert suffix_dedup.remove_repeated(none).count() == 0
 
 
+def test_large_shards_are_judged_in_pieces(spark):
+    start = "https://library.example.org/"
+    texts = [f"{k * 7919 % 300:09d}{start}{k % 280:030d}" for k in range(400)]
+    texts += [t[3:] for t in texts[:200]]
+    read = []
+
+    def batches():
+        for k in range(0, 600, 50):
+            read.append(k)
+            rows = [[7] * 50, list(range(k, k + 50)), [64 + 1] * 50, [t[:50].encode() for t in texts[k : k + 50]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names=["shard", "doc_id", "place", "snippet"])
+
+    next(suffix_dedup.judge_shards(batches(), 5000))
+    assert len(read) < 4
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeated(df, 1000).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert got == {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeated(df).collect()}
+    assert sum(n for _, n in got.values()) >= 200
+
+
 def test_language_model_knows_what_it_learnt(spark, docs, none):
     training = spark.createDataFrame([(i, prose(i, 60)) for i in range(200)], "doc_id long, text string")
     scored = {r.doc_id: r for r in ngram_lm.score_texts(docs, training).collect()}
