@@ -5,9 +5,10 @@ and names after a form of address are found by one pattern.  Each is cut into
 atoms: a person's given name and surname, an email's local part and domain, or
 the whole entity.  Every distinct atom gets one surrogate, drawn with a secret
 key, so a person keeps one new name through the whole corpus, and colleagues
-keep sharing a domain.  Surrogates keep the type and the written format:
-punctuation, upper case, digits for digits, country code and top-level domain.
-Names keep gender and script.
+keep sharing a domain.  Names of a person whom a text names with a form of
+address are replaced alike where they stand alone in that text.  Surrogates keep
+the type and the written format: punctuation, upper case, digits for digits,
+country code and top-level domain.  Names keep gender and script.
 
 Surrogates are checked before use.  Where two atoms of a kind draw the same
 one, or one that is itself found in the corpus, only the first keeps it and the
@@ -52,11 +53,15 @@ _PHONE = (
     r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])"
     r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 )
-_TITLE = "(?:" + "|".join(t.replace(".", r"\.") for g in (MALE, FEMALE) for s in g.values() for t in s) + ")"
-_NAME = rf"(?<![\p{{L}}\p{{N}}]){_TITLE} \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
+_TITLE = "(?:" + "|".join(t.replace(".", r"\.?") for g in (MALE, FEMALE) for s in g.values() for t in s) + ")"
+#: A name or an initial; a genitive's ending is no part of it.
+_WORD = r"\p{Lu}(?:\.(?= \p{Lu})|(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))++)"
+_NAME = rf"(?<![\p{{L}}\p{{N}}]){_TITLE} {_WORD}(?: {_WORD})*+"
+#: Stands before the kind and the name where a known name stands alone.
+_ALONE = "\u0002"
 PATTERN = "|".join((_EMAIL, _TOKEN, _IP, _CARD, _SSN, _PHONE, _NAME))
 #: Plain strings of which every form of address holds one; far cheaper to look for than the pattern.
-_TITLE_PARTS = ("Mr", "Ms.", "Herr ", "Frau ", "Señor", "Monsieur ", "Madame ", "осподин ", "оспожа ")
+_TITLE_PARTS = ("Mr", "Ms", "Herr ", "Frau ", "Señor", "Monsieur ", "Madame ", "осподин ", "оспожа ")
 
 
 def _is(c: Column, pattern: str) -> Column:
@@ -67,6 +72,41 @@ def _letters(c: Column) -> Column:
     return F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
 
 
+def _names(entity: Column) -> Column:
+    """(kind, written) of each name after a form of address: given names, then the surname."""
+    title = F.regexp_replace(F.regexp_extract(entity, f"^({_TITLE}) ", 1), r"\.", "")
+    script = F.when(title.isin(*[t for g in (MALE, FEMALE) for t in g["cyrillic"]]), "cyrillic").otherwise("latin")
+    gender = F.when(title.isin(*[t.replace(".", "") for s in MALE.values() for t in s]), "m").otherwise("f")
+    words = F.split(F.regexp_replace(entity, f"^{_TITLE} ", ""), " ")
+
+    def named(word: Column, at: Column) -> Column:
+        kind = F.when(at == F.size(words) - 1, F.concat(F.lit("surname_"), script)).otherwise(F.concat(F.lit("given_"), gender, F.lit("_"), script))
+        return F.struct(kind.alias("kind"), word.alias("written"))
+
+    return F.transform(words, named)
+
+
+def _with_names_alone(found: DataFrame, text: str) -> DataFrame:
+    """Add to each text's entities where its persons' names stand alone, and ``__pii_pattern``, which finds them all."""
+    titled = F.filter("__pii_found", lambda e: _is(e, _NAME))
+    names = F.filter(F.flatten(F.transform(titled, _names)), lambda n: ~n["written"].endswith("."))
+    found = found.withColumn("__pii_names", names)
+    written = F.transform("__pii_names", lambda n: n["written"])
+    forms = F.array_distinct(F.concat(written, F.transform(written, F.upper), F.transform(written, F.initcap)))
+    alone = F.concat(F.lit(PATTERN + r"|(?<![\p{L}\p{N}])(?:"), F.array_join(forms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    any_name = F.size("__pii_names") > 0
+    found = found.withColumn("__pii_pattern", F.when(any_name, alone).otherwise(F.lit(PATTERN)))
+
+    def marked(entity: Column) -> Column:
+        # Surnames first: a name may be one person's given name and another's surname.
+        same = F.filter("__pii_names", lambda n: F.lower(n["written"]) == F.lower(entity))
+        kind = F.array_max(F.transform(same, lambda n: n["kind"]))
+        return F.when(kind.isNotNull(), F.concat(F.lit(_ALONE), kind, F.lit(_ALONE), entity)).otherwise(entity)
+
+    every = F.transform(F.regexp_extract_all(F.col(text), F.col("__pii_pattern"), F.lit(0)), marked)
+    return found.withColumn("__pii_found", F.when(any_name, every).otherwise(F.col("__pii_found"))).drop("__pii_names")
+
+
 def _pieces(entity: Column) -> Column:
     """The entity as (kind, written) pieces; a piece without kind stays as written."""
 
@@ -80,18 +120,18 @@ def _pieces(entity: Column) -> Column:
         piece("local", F.regexp_extract(entity, at, 1)), piece(None, F.lit("@")),
         piece("domain", F.regexp_extract(entity, at, 2)), piece(None, F.regexp_extract(entity, at, 3)),
     )
-    title, given, surname = (F.regexp_extract(entity, rf"^({_TITLE} )(?:([^ ]+) )?([^ ]+)$", k) for k in (1, 2, 3))
-    script = F.when(title.isin(*[f"{t} " for g in (MALE, FEMALE) for t in g["cyrillic"]]), "cyrillic").otherwise("latin")
-    gender = F.when(title.isin(*[f"{t} " for s in MALE.values() for t in s]), "m").otherwise("f")
-    name = F.array(
-        piece(None, title), piece(F.when(given != "", F.concat(F.lit("given_"), gender, F.lit("_"), script)), given),
-        piece(None, F.when(given != "", " ").otherwise("")), piece(F.concat(F.lit("surname_"), script), surname),
-    )
+    title = F.regexp_extract(entity, f"^{_TITLE} ", 0)
+    name = F.concat(F.array(piece(None, title)), F.flatten(F.transform(
+        _names(entity), lambda n: F.array(piece(n["kind"], n["written"]), piece(None, F.lit(" ")))
+    )))
+    name = F.slice(name, F.lit(1), F.size(name) - 1)
+    alone = F.split(entity, _ALONE)
     # Digits before the last ten of a phone number are the country code, which stays.
     number = "^(.*?)((?:[^0-9]*[0-9]){10})$"
     phone = F.array(piece(None, F.regexp_extract(entity, number, 1)), piece("phone", F.regexp_extract(entity, number, 2)))
     return (
-        F.when(entity.contains("@"), email).when(_is(entity, _NAME), name)
+        F.when(entity.startswith(_ALONE), F.array(piece(F.get(alone, F.lit(1)), F.get(alone, F.lit(2)))))
+        .when(entity.contains("@"), email).when(_is(entity, _NAME), name)
         .when((whole == "phone") & entity.rlike(number), phone).otherwise(F.array(piece(whole, entity)))
     )
 
@@ -154,7 +194,7 @@ def _written_like(kind: Column, written: Column, surrogate: Column) -> Column:
     )
     female = F.when((kind == "surname_cyrillic") & F.lower(written).rlike("(ов|ев|ин)а$"), "а").otherwise("")
     name = F.concat(surrogate, female)
-    name = F.when((F.length(written) > 1) & (written == F.upper(written)), F.upper(name)).otherwise(
+    name = F.when((F.length(written) > 1) & ~written.endswith(".") & (written == F.upper(written)), F.upper(name)).otherwise(
         F.array_join(F.transform(F.split(name, "-"), lambda w: F.initcap(w)), "-"))
     return (
         F.when(kind.isNull(), written).when(kind.isin("card", "ssn", "phone"), number).when(kind.isin("local", "domain"), cased)
@@ -191,9 +231,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
         hinted = hinted | F.col(text).contains(part)
     hinted = F.coalesce(hinted, F.lit(False))
     found = docs.where(hinted).withColumn("__pii_found", F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0)))
-    found = found.withColumn("__pii_list", F.sha2(F.array_join("__pii_found", "\u0001"), 256))
+    clean = found.where(F.size("__pii_found") == 0).select(*docs.columns)
+    found = _with_names_alone(found.where(F.size("__pii_found") > 0), text)
+    # Never null, so no filter on it computes all entities a second time.
+    found = found.withColumn("__pii_list", F.coalesce(F.sha2(F.array_join("__pii_found", "\u0001"), 256), F.lit("")))
     # Texts with the same entities in the same order share one list of replacements.
-    lists = found.where(F.size("__pii_found") > 0).groupBy("__pii_list").agg(F.first("__pii_found").alias("found")).checkpoint(eager=True)
+    lists = found.groupBy("__pii_list").agg(F.first("__pii_found").alias("found")).checkpoint(eager=True)
     placed = lists.select("__pii_list", F.posexplode("found").alias("at", "entity"))
     pieces = placed.select("entity").distinct().select("entity", F.posexplode(_pieces(F.col("entity"))).alias("part", "piece"))
     pieces = pieces.select("entity", "part", "piece.*").withColumn("canonical", _canonical(F.col("kind"), F.col("written")))
@@ -207,11 +250,11 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
 
     entities = written.groupBy("entity").agg(F.array_join(in_order("part"), "").alias("new"))
     replacements = placed.join(entities, "entity").groupBy("__pii_list").agg(in_order("at").alias("__pii_new"))
-    between = F.split(F.col(text), PATTERN, -1)
-    changed = found.where(F.size("__pii_found") > 0).join(replacements, "__pii_list").withColumn(
+    between = F.split(F.col(text), F.col("__pii_pattern"), -1)
+    changed = found.join(replacements, "__pii_list").withColumn(
         text, F.array_join(F.zip_with(between, "__pii_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     )
-    unchanged = docs.where(~hinted).unionByName(found.where(F.size("__pii_found") == 0).select(*docs.columns))
+    unchanged = docs.where(~hinted).unionByName(clean)
     return unchanged.unionByName(changed.select(*docs.columns))
 
 

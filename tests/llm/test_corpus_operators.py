@@ -79,6 +79,16 @@ def test_surrogates_keep_type_and_identity(spark):
         pii.replace_entities(df.withColumn("__pii_x", F.lit(1)), "secret")
 
 
+def test_all_names_of_a_person_are_replaced(spark):
+    # All persons here are made up for the test.
+    texts = ["Mr. John Paul Smith came. Later Smith's friend met SMITH and John.", "Mr Smith and Mr. J. Smith left. Smithson and smith stay."]
+    out = {r.doc_id: r.text for r in pii.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "secret").collect()}
+    first = re.fullmatch(r"Mr\. (\S+) (\S+) (\S+) came\. Later (\S+)'s friend met (\S+) and (\S+)\.", out[0])
+    assert first and first[3] == first[4] and first[5] == first[3].upper() and first[6] == first[1]
+    assert not re.search("John|Paul|Smith|SMITH", out[0])
+    assert re.fullmatch(rf"Mr {first[3]} and Mr\. \S+ {first[3]} left\. Smithson and smith stay\.", out[1])
+
+
 def test_colliding_draws_become_distinct(spark):
     atoms = spark.createDataFrame([("given_m_latin", f"name{i}") for i in range(120)] + [("local", c) for c in "abcdefghijklmnopqrstuvwxyz"], "kind string, canonical string")
     rows = pii.draw_surrogates(atoms, "k").collect()
