@@ -44,15 +44,17 @@ SYLLABLES = {
 }
 
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-_TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,80}|sk-[0-9A-Za-z]{20,80})(?![0-9A-Za-z])"
+_TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IP = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 _CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])"
 _SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 _PHONE = (
-    r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?![0-9])"
+    r"\+[0-9](?:[ ./()-]{0,2}[0-9]){4,14}(?![0-9])"
     r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 )
+#: Country codes have one or two digits where listed, else three.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _TITLE = "(?:" + "|".join(t.replace(".", r"\.?") for g in (MALE, FEMALE) for s in g.values() for t in s) + ")"
 #: A name or an initial; a genitive's ending is no part of it.
 _WORD = r"\p{Lu}(?:\.(?= \p{Lu})|(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))++)"
@@ -126,8 +128,8 @@ def _pieces(entity: Column) -> Column:
     )))
     name = F.slice(name, F.lit(1), F.size(name) - 1)
     alone = F.split(entity, _ALONE)
-    # Digits before the last ten of a phone number are the country code, which stays.
-    number = "^(.*?)((?:[^0-9]*[0-9]){10})$"
+    # The country code stays.
+    number = f"^({_COUNTRY})(.+)$"
     phone = F.array(piece(None, F.regexp_extract(entity, number, 1)), piece("phone", F.regexp_extract(entity, number, 2)))
     return (
         F.when(entity.startswith(_ALONE), F.array(piece(F.get(alone, F.lit(1)), F.get(alone, F.lit(2)))))

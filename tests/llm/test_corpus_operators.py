@@ -89,6 +89,17 @@ def test_all_names_of_a_person_are_replaced(spark):
     assert re.fullmatch(rf"Mr {first[3]} and Mr\. \S+ {first[3]} left\. Smithson and smith stay\.", out[1])
 
 
+def test_phones_and_tokens_of_any_length_are_replaced(spark):
+    # All numbers and tokens here are made up for the test.
+    entities = ["+33 6 12 34 56 78", "+33612345678", "+49 171 12 34 56 78", "0123456789abcdef" * 10, "sk-" + "aB3" * 40, "ghp_" + "xY7" * 40]
+    df = spark.createDataFrame([(i, f"see {e} now") for i, e in enumerate(entities)], "doc_id long, text string")
+    out = [r.text for r in pii.replace_entities(df, "secret").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"see \+33 \d \d\d \d\d \d\d \d\d now", out[0]) and out[0].replace(" ", "") == out[1].replace(" ", "")
+    assert re.fullmatch(r"see \+49 \d{3} \d\d \d\d \d\d \d\d now", out[2])
+    for text, entity in zip(out, entities):
+        assert len(text) == len(entity) + 8 and entity[-8:] not in text
+
+
 def test_colliding_draws_become_distinct(spark):
     atoms = spark.createDataFrame([("given_m_latin", f"name{i}") for i in range(120)] + [("local", c) for c in "abcdefghijklmnopqrstuvwxyz"], "kind string, canonical string")
     rows = pii.draw_surrogates(atoms, "k").collect()
