@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -79,6 +79,30 @@ def quality_gate(df: DataFrame, checks: Sequence[Check], tolerance: int = 0) ->
     return report
 
 
+def gate_while_writing(df: DataFrame, checks: Sequence[Check], tolerance: int = 0) -> tuple[DataFrame, Callable[[DataFrame], None]]:
+    """The rows to write, and the gate to call with the written rows before anyone uses them.
+
+    Predicate checks are counted while the rows pass by on their way to storage, so what made the rows runs once.
+    Checks that need all rows together, such as unique keys, read the written rows.  A task that Spark runs again may
+    count its rows twice, which cannot turn a violation into a pass.
+    """
+    preds = [c for c in checks if c.predicate is not None]
+    others = [c for c in checks if c.predicate is None]
+    seen = Observation() if preds else None
+    if seen:
+        df = df.observe(seen, *(F.count_if(~F.coalesce(c.predicate, F.lit(c.allow_null))).alias(f"c{i}") for i, c in enumerate(preds)))
+
+    def gate(written: DataFrame) -> None:
+        counts = seen.get if seen else {}
+        failed = [f"{c.name}: {counts[f'c{i}']}" for i, c in enumerate(preds) if counts[f"c{i}"] > tolerance]
+        if failed:
+            raise QualityGateError(f"quality checks failed ({', '.join(failed)})")
+        if others:
+            quality_gate(written, others, tolerance)
+
+    return df, gate
+
+
 def gate_by_value(df: DataFrame, checks: Sequence[Check], column: str, tolerance: int = 0) -> dict:
     """Run predicate checks and count rows per value of ``column`` in one pass.
 

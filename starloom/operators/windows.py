@@ -48,17 +48,6 @@ def require_month_aligned(start, end) -> None:
         raise ValueError("window end must be after its start")
 
 
-def require_aligned(start, end, grain: str) -> None:
-    """Refuse a window that does not consist of whole days, months or years."""
-    if grain not in ("day", "month", "year"):
-        raise ValueError(f"unknown grain {grain!r}")
-    s, e = as_date(start), as_date(end)
-    if e <= s:
-        raise ValueError("window end must be after its start")
-    if any((grain != "day" and d.day != 1) or (grain == "year" and d.month != 1) for d in (s, e)):
-        raise ValueError(f"window {s}..{e} must consist of whole {grain}s")
-
-
 def month_windows(start, end) -> Iterator[tuple[dt.date, dt.date]]:
     """Consecutive one-month windows covering ``[start, end)``."""
     require_month_aligned(start, end)

@@ -34,6 +34,7 @@ from ..sinks.tables import drop_partitions_between, qualified, table_exists, wri
 from ..sources.calendar import calendar_days, dim_date
 from ..sources.specs import DIM_DATE, FACT_CALENDAR_COLUMNS, ORDER_HEADERS, ORDER_LINES, ColumnSpec
 from ..sources.tables import read_table
+from .pipeline import Pipeline, Source
 
 ORDER_FACT_COLUMNS = [*ORDER_HEADERS.column_names, *FACT_CALENDAR_COLUMNS]
 LINE_FACT_COLUMNS = [*ORDER_LINES.column_names, *FACT_CALENDAR_COLUMNS, "discounted_price", "charged_price"]
@@ -208,6 +209,19 @@ def standard_calendar(spark: SparkSession, folder: str) -> tuple[DataFrame, int]
     return dim_date(spark, holidays=holidays), calendar_days()
 
 
+def monthly_orders_pipeline(spark: SparkSession, folder: str, target: str) -> Pipeline:
+    """The orders fact stored by order month: fewer and larger files than by day, but only whole months can be reloaded."""
+    calendar, n = standard_calendar(spark, folder)
+    return Pipeline(
+        target,
+        [Source("orders", lambda s: read_table(s, folder, "order_headers"), "o_orderdate"), Source("calendar", lambda _: calendar)],
+        lambda _, rows: fct_orders_transform(rows["orders"], rows["calendar"], n).withColumn("order_month", F.trunc("o_orderdate", "month")),
+        checks=[Check("order_key_present", F.col("o_orderkey").isNotNull())],
+        partition_by=["order_month"],
+        comments=ORDERS_FACT.comments | {"order_month": "First day of the month the order was placed in"},
+    )
+
+
 def fact_table_name(namespace: str, fact: FactDefinition) -> str:
     return f"{namespace}.{'fct_orders' if fact is ORDERS_FACT else 'fct_lineitem'}"
 

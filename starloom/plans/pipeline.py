@@ -3,21 +3,26 @@
 A ``Pipeline`` names its sources, a transform over them, quality checks and a
 target.  ``run_incremental`` loads one half-open window and replaces only the
 partitions it produces; ``run_snapshot`` replaces the whole target.  Either
-way the checks run before the write and a failure leaves the target as it
-was.  Transforms may be Python functions over DataFrames or SQL text with
-``{name}`` placeholders bound to the extracted inputs.
+way the transform runs once: its rows are stored aside and checked on the way,
+and a failure leaves the target as it was.  Transforms may be Python functions
+over DataFrames or SQL text with ``{name}`` placeholders bound to the extracted
+inputs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ..operators.quality import Check, quality_gate
-from ..operators.windows import require_aligned, window_filter
-from ..sinks.tables import drop_partitions_between, table_exists, write_incremental, write_snapshot
+from ..operators.quality import Check, gate_while_writing
+from ..operators.windows import as_date, window_filter, window_predicate
+from ..session import remove_folder, scratch_path
+from ..sinks.tables import (
+    drop_partitions, empty_partitions, refuse_window_loss, table_exists, write_incremental, write_snapshot,
+)
 
 
 @dataclass(frozen=True)
@@ -47,15 +52,12 @@ def sql_transform(spark: SparkSession, query: str, inputs: Mapping[str, DataFram
 
 @dataclass(frozen=True)
 class Pipeline:
-    """``grain`` says how much time one value of the first partition column covers: day, month or year."""
-
     target: str
     sources: Sequence[Source]
     transform: Callable[[SparkSession, dict[str, DataFrame]], DataFrame] | str
     checks: Sequence[Check] = field(default=())
     partition_by: Sequence[str] = field(default=())
     comments: Mapping[str, str] | None = None
-    grain: str = "day"
 
     def build(self, spark: SparkSession, start=None, end=None) -> DataFrame:
         inputs = extract_sources(spark, self.sources, start, end)
@@ -64,28 +66,46 @@ class Pipeline:
         return self.transform(spark, inputs)
 
 
+def _window(pipeline: Pipeline, columns: Sequence[str], start, end) -> Column:
+    """Which rows of the target a window covers, told by the source dates that the target keeps."""
+    dates = [s.window_col for s in pipeline.sources if s.window_col in columns]
+    if not dates:
+        raise ValueError(f"{pipeline.target} keeps no date that its sources are windowed by, so a reload could not be checked")
+    return reduce(Column.__and__, (window_predicate(d, start, end) for d in dates))
+
+
 def run_incremental(spark: SparkSession, pipeline: Pipeline, start, end, drop_empty: bool = False) -> None:
     """Validate and load one window, replacing only the partitions it produces.
 
-    A window that cuts through a partition is refused, because replacing the
-    partition would lose its rows outside the window.  ``drop_empty`` removes the
-    partitions of the window that no longer get any row.
+    The stored rows of these partitions are compared with the window first.  If one lies outside, replacing its
+    partition would lose it: ``WindowLossError`` is raised and nothing changes.  ``drop_empty`` removes the partitions
+    of the window that no longer get any row, under the same rule.
     """
     if not pipeline.partition_by:
         raise ValueError("an incremental pipeline needs partition columns")
-    require_aligned(start, end, pipeline.grain)
-    out = pipeline.build(spark, start, end)
-    quality_gate(out, pipeline.checks)
-    existed = table_exists(spark, pipeline.target)
-    write_incremental(out, pipeline.target, pipeline.partition_by, pipeline.comments)
-    if drop_empty and existed:
-        column = pipeline.partition_by[0]
-        filled = {r[0] for r in out.select(column).distinct().collect()}
-        drop_partitions_between(spark, pipeline.target, column, start, end, filled)
+    if as_date(end) <= as_date(start):
+        raise ValueError("window end must be after its start")
+    out, gate = gate_while_writing(pipeline.build(spark, start, end), pipeline.checks)
+    window = _window(pipeline, out.columns, start, end)
+    path = scratch_path(spark, "load")
+    out.write.parquet(path)
+    try:
+        staged = spark.read.parquet(path)
+        gate(staged)
+        stale: list[str] = []
+        if table_exists(spark, pipeline.target):
+            replaced = staged.select(*pipeline.partition_by).distinct()
+            if drop_empty:
+                filled = {r[0] for r in replaced.collect()}
+                stale = empty_partitions(spark, pipeline.target, pipeline.partition_by[0], start, end, filled)
+            refuse_window_loss(spark, pipeline.target, replaced, stale, window)
+        write_incremental(staged, pipeline.target, pipeline.partition_by, pipeline.comments)
+        drop_partitions(spark, pipeline.target, pipeline.partition_by[0], stale)
+    finally:
+        remove_folder(spark, path)
 
 
 def run_snapshot(spark: SparkSession, pipeline: Pipeline) -> None:
     """Validate and replace the whole target; a failed check leaves the previous snapshot."""
-    out = pipeline.build(spark)
-    quality_gate(out, pipeline.checks)
-    write_snapshot(out, pipeline.target, pipeline.comments)
+    out, gate = gate_while_writing(pipeline.build(spark), pipeline.checks)
+    write_snapshot(out, pipeline.target, pipeline.comments, gate)

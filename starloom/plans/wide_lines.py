@@ -69,7 +69,6 @@ def wide_lines_pipeline(spark: SparkSession, folder: str, target: str) -> Pipeli
             Check("supplier_keys_unique", offending=lambda _: check_primary_key(suppliers(spark), ["s_suppkey"])),
         ],
         partition_by=["order_month"],
-        grain="month",
     )
 
 

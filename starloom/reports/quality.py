@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prices import one
 from ..operators.profile import partition_profile
-from ..operators.quality import Check, QualityGateError, check_foreign_key, check_primary_key, quality_gate, run_checks
+from ..operators.quality import Check, QualityGateError, check_foreign_key, check_primary_key, gate_while_writing, run_checks
 from ..session import fresh_namespace
 from ..sinks.tables import write_snapshot
 from ..sources.specs import ORDER_LINES, spec_for
@@ -75,8 +75,8 @@ FROM c UNPIVOT (violations FOR check_name IN (discount_in_range, tax_in_range, s
 
 def store_checked_lines(checked: DataFrame, table_name: str) -> None:
     """Replace the table with these lines if every line check passes; otherwise raise and write nothing."""
-    quality_gate(checked, line_checks())
-    write_snapshot(checked.select(*ORDER_LINES.column_names), table_name)
+    counted, gate = gate_while_writing(checked, line_checks())
+    write_snapshot(counted.select(*ORDER_LINES.column_names), table_name, gate=gate)
 
 
 def lines_passing_checks(checked: DataFrame) -> DataFrame:
@@ -300,21 +300,18 @@ DUPLICATE_ROW_REPORT_SQL = " UNION ALL ".join(
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct order rows; refuses input where one key still carries two different rows."""
+    """Distinct order rows."""
     return table(spark, folder, "order_headers").distinct()
 
 
 def orders_clean_dedup(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
-    """Write the orders without exact repeats, one row per order key, and return the stored table."""
-    from ..session import fresh_namespace
-    from ..sinks.tables import write_snapshot
-
-    clean = clean_orders(spark, folder)
-    quality_gate(clean, [Check("o_orderkey_unique", offending=lambda d: check_primary_key(d.select("o_orderkey"), ["o_orderkey"]))])
+    """Store the orders without exact repeats; refuses input where one key still carries two different rows."""
+    unique = Check("o_orderkey_unique", offending=lambda d: check_primary_key(d.select("o_orderkey"), ["o_orderkey"]))
+    clean, gate = gate_while_writing(clean_orders(spark, folder), [unique])
     ns = namespace or fresh_namespace(spark, "clean")
     target = f"{ns}.orders_clean"
     spec = spec_for("order_headers")
-    write_snapshot(clean, target, {c.name: c.description for c in spec.columns})
+    write_snapshot(clean, target, {c.name: c.description for c in spec.columns}, gate)
     return spark.table(target)
 
 

@@ -57,6 +57,11 @@ def heavy_hitter_parts(spark: SparkSession, folder: str, share: float = 0.01) ->
     return counts.where(F.col("est_lines") >= F.lit(total * share))
 
 
+def _uniform(*values: Column) -> Column:
+    """A number in [0, 1) that depends on the values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
 def stratified_sample(
     df: DataFrame,
     stratum: Column,
@@ -66,8 +71,10 @@ def stratified_sample(
     """Keep each row independently with its stratum's probability.
 
     ``fraction`` is one rate for all strata or a mapping stratum -> rate
-    (strata absent from the mapping are not sampled).  The draw uses
-    ``rand(seed)``, so the same input layout and seed give the same sample.
+    (strata absent from the mapping are not sampled).  The draw depends on the
+    row's values, the seed and the number of its repeat, so the same rows give the
+    same sample however they are stored.  First copies are drawn while scanning;
+    only the rows' hashes are shuffled to find the repeats, which are few.
     """
     if isinstance(fraction, Mapping):
         rate = F.lit(0.0)
@@ -75,7 +82,18 @@ def stratified_sample(
             rate = F.when(stratum.eqNullSafe(F.lit(k)), F.lit(float(v))).otherwise(rate)
     else:
         rate = F.lit(float(fraction))
-    return df.where(F.rand(seed) < rate)
+    columns = [F.col(c) for c in df.columns]
+    # Hashes pass over nulls, so the second one also takes where they stand.
+    marks = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
+    rows = df.select("*", rate.alias("__rate"), F.xxhash64(*columns, F.lit(seed)).alias("__a"), F.xxhash64(marks, *columns).alias("__b"))
+    first = rows.where(_uniform(F.col("__a"), F.lit(1)) < F.col("__rate")).select(*df.columns).distinct()
+    copies = F.filter(F.sequence(F.lit(2), F.col("__copies")), lambda k: _uniform(F.col("__a"), k) < F.col("__rate"))
+    more = (
+        rows.groupBy("__a", "__b", "__rate").agg(F.count(F.lit(1)).cast("int").alias("__copies"))
+        .where("__copies > 1").select("__a", "__b", F.size(copies).alias("__more")).where("__more > 0")
+    )
+    repeated = rows.join(more, ["__a", "__b"]).select(*df.columns, "__more").distinct()
+    return first.unionByName(repeated.select(*df.columns, F.explode(F.sequence(F.lit(1), "__more"))).drop("col"))
 
 
 def stratified_line_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -4,8 +4,8 @@ Storage is plain Parquet in the session's catalog, so the write semantics a
 table format would give are built from Spark's own primitives:
 
 * ``write_snapshot`` writes a complete new copy under a fresh folder and only
-  then gives it the table's name.  A failed write leaves the previous snapshot
-  readable and unchanged.
+  then gives it the table's name.  A failed write or check leaves the previous
+  snapshot readable and unchanged.
 * ``write_incremental`` creates a partitioned table whose storage option
   ``partitionOverwriteMode=dynamic`` is recorded at creation; later loads use
   ``insertInto(overwrite=True)``, which then replaces only the partitions that
@@ -22,14 +22,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.windows import as_date
-from ..session import create_namespace, quote_ident, quote_str
+from ..session import create_namespace, quote_ident, quote_str, remove_folder
 
 
 def split_name(table: str) -> tuple[str | None, str]:
@@ -81,11 +81,16 @@ def _create_stored(df: DataFrame, table: str, partition_by: Sequence[str], path:
     w.saveAsTable(table)
 
 
-def write_snapshot(df: DataFrame, table: str, comments: Mapping[str, str] | None = None) -> str:
+def write_snapshot(
+    df: DataFrame, table: str, comments: Mapping[str, str] | None = None, gate: Callable[[DataFrame], object] | None = None
+) -> str:
     """Create or wholly replace ``table`` with the rows of ``df``; returns the folder written.
 
-    The new rows are written and registered under a name of their own first.  The
-    old table gives up its name only then, so a failed write leaves it readable.
+    The new rows are written and registered under a name of their own first.  ``gate``
+    is then called with them; if it raises, they are removed again.  The old table gives
+    up its name only after that, so a failed write leaves it readable.  If columns and
+    descriptions stay the same and there are no partitions, the table is pointed at the
+    new folder in one step, and readers find it at any moment.
     Its partitioning and column descriptions are kept for the columns that remain.
     """
     spark = df.sparkSession
@@ -106,12 +111,34 @@ def write_snapshot(df: DataFrame, table: str, comments: Mapping[str, str] | None
     staged = f"{name}__{uuid.uuid4().hex[:12]}"
     staged = f"{ns}.{staged}" if ns else staged
     _create_stored(cluster_for_write(df, parts) if parts else df, staged, parts, path)
+    if gate:
+        try:
+            gate(spark.table(staged))
+        except Exception:
+            spark.sql(f"DROP TABLE {qualified(staged)}")
+            remove_folder(spark, path)
+            raise
+    if _same_layout(spark, table, staged):
+        spark.sql(f"ALTER TABLE {qualified(table)} SET LOCATION {quote_str(path)}")
+        spark.sql(f"DROP TABLE {qualified(staged)}")
+        spark.catalog.refreshTable(table)
+        return path
     if table_exists(spark, table):
         spark.sql(f"DROP TABLE {qualified(table)}")
     spark.sql(f"ALTER TABLE {qualified(staged)} RENAME TO {qualified(table)}")
     return path
 
 
+def _same_layout(spark: SparkSession, table: str, other: str) -> bool:
+    """Whether both are unpartitioned tables at explicit folders, with the same columns and descriptions."""
+    if not table_exists(spark, table) or spark.catalog.getTable(table).tableType != "EXTERNAL":
+        return False
+    if _partition_columns(spark, table) or _partition_columns(spark, other):
+        return False
+    described = [{(c.name, c.dataType, c.description) for c in spark.catalog.listColumns(t)} for t in (table, other)]
+    return described[0] == described[1] and spark.table(table).columns == spark.table(other).columns
+
+
 def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
@@ -250,13 +277,13 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: Sequen
         )
 
 
-def drop_partitions_between(spark: SparkSession, table: str, column: str, start, end, keep: set) -> None:
-    """Drop the partitions whose value lies in ``[start, end)`` and is not among ``keep``.
+def empty_partitions(spark: SparkSession, table: str, column: str, start, end, keep: set) -> list[str]:
+    """The partitions whose value lies in ``[start, end)`` and is not among ``keep``.
 
     Values are dates, or years where the column holds whole numbers.
     """
     start, end = as_date(start), as_date(end)
-    stale = []
+    stale = set()
     for r in spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect():
         value = dict(p.split("=", 1) for p in r[0].split("/"))[column]
         if value == "__HIVE_DEFAULT_PARTITION__":
@@ -264,5 +291,36 @@ def drop_partitions_between(spark: SparkSession, table: str, column: str, start,
         year = value.isdigit()
         day = dt.date(int(value), 1, 1) if year else dt.date.fromisoformat(value)
         if start <= day < end and (int(value) if year else day) not in keep:
-            stale.append(value)
-    drop_partitions(spark, table, column, sorted(set(stale)))
+            stale.add(value)
+    return sorted(stale)
+
+
+def drop_partitions_between(spark: SparkSession, table: str, column: str, start, end, keep: set) -> None:
+    """Drop the partitions whose value lies in ``[start, end)`` and is not among ``keep``."""
+    drop_partitions(spark, table, column, empty_partitions(spark, table, column, start, end, keep))
+
+
+class WindowLossError(ValueError):
+    """A reload would delete stored rows that its window does not bring back; the table is unchanged."""
+
+    def __init__(self, table: str, rows_at_risk: int):
+        super().__init__(f"reloading this window would delete {rows_at_risk} rows of {table} that lie outside it")
+        self.rows_at_risk = rows_at_risk
+
+
+def refuse_window_loss(spark: SparkSession, table: str, replaced: DataFrame, dropped: Sequence[str], window: Column) -> None:
+    """Raise ``WindowLossError`` if partitions to be replaced or dropped hold rows outside ``window``.
+
+    ``replaced`` has one row for each partition to be replaced and ``dropped`` names values of its first column.
+    Only these partitions are read, and of them only the columns that partitions and window need.
+    """
+    first, *others = replaced.columns
+    named = F.col(first).cast("string")
+    filled = [r[0] for r in replaced.select(named).distinct().collect()]
+    stored = spark.table(table).where(named.isin([*filled, *dropped]))
+    if others:
+        gone = stored.where(named.isin(list(dropped)))
+        stored = stored.join(F.broadcast(replaced), replaced.columns, "left_semi").unionByName(gone)
+    lost = stored.where(~F.coalesce(window, F.lit(False))).count()
+    if lost:
+        raise WindowLossError(table, lost)

@@ -5,11 +5,17 @@ double quotes escape by doubling, outer spaces are kept, an empty string is
 written quoted (``""``) and a null as an empty unquoted field.  On reading,
 the null marker is a control character that never occurs in text, which keeps
 an empty unquoted field null and a quoted empty field an empty string.
-Values may span lines, so reads use multi-line parsing.
+
+Values may span lines, and a file that holds such values must be parsed by one task.
+All others can be read in splits.  Reads therefore count the quotes of every line
+first, in parallel: only a line break inside a value leaves a line with an odd number.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +39,23 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": READ_NULL_MARKER,
     "dateFormat": "yyyy-MM-dd",
 }
 
 
+def files_with_breaks(spark: SparkSession, path: str) -> set[str]:
+    """The files in which a quoted value spans lines."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    odd = spark.read.text(path).where(quotes % 2 == 1).select(F.input_file_name()).distinct()
+    return {r[0] for r in odd.collect()}
+
+
+def _as_path(uri: str) -> str:
+    """A listed file as a path to read, with the characters escaped that a path pattern would interpret."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(uri))
+
+
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType | TableSpec, mode: str = "FAILFAST") -> DataFrame:
     """Read CSV files with a header under declared types.
 
@@ -49,13 +66,17 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType | TableS
     """
     if isinstance(schema, TableSpec):
         schema = schema.schema()
-    return (
-        spark.read.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("mode", mode)
-        .csv(path)
-    )
+
+    def read(paths: str | list[str], multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", multi_line)
+        return reader.option("enforceSchema", "false").option("mode", mode).csv(paths)
+
+    broken = files_with_breaks(spark, path)
+    if not broken:
+        return read(path, False)
+    whole = [f for f in spark.read.text(path).inputFiles() if f not in broken]
+    rows = read([_as_path(f) for f in sorted(broken)], True)
+    return rows.union(read([_as_path(f) for f in whole], False)) if whole else rows
 
 
 def validate_parse(df: DataFrame) -> int:
@@ -65,9 +86,13 @@ def validate_parse(df: DataFrame) -> int:
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files with a header, guessing each column's type from all of its values."""
+    """Read CSV files with a header, guessing each column's type from all of its values.
+
+    Types are guessed for all files together, so one value that spans lines makes every file a single task's work.
+    """
     return (
         spark.read.options(**READ_OPTIONS)
+        .option("multiLine", bool(files_with_breaks(spark, path)))
         .option("nullValue", "")
         .option("inferSchema", "true")
         .option("samplingRatio", "1.0")

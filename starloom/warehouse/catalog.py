@@ -106,6 +106,7 @@ def load_warehouse(
             spark.sql(f"DROP TABLE {qualified(cal_name)}")
         cal = dim_date(spark, holidays=spark.table(f"{namespace}.{holidays_table}"))
         write_partitioned(cal, cal_name, ["year"], _comments(DIM_DATE))
+        return table_row_counts(spark, namespace, [*landing, "dim_date"])
     return table_row_counts(spark, namespace, list(landing))
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.components import linked_components
-from starloom.plans.pipeline import Pipeline, Source, run_incremental
+from starloom.operators.quality import Check, QualityGateError, unique_check
+from starloom.plans.pipeline import Pipeline, Source, run_incremental, run_snapshot
 from starloom.reports import sales, suppliers
 from starloom.session import fresh_namespace
-from starloom.sinks.tables import write_partitioned, write_snapshot
+from starloom.sinks.tables import WindowLossError, write_partitioned, write_snapshot
 from starloom.sources.feeds import ORDER_COLUMNS, ORDER_HEADER_LINE, parse_order_lines, upsert_orders
 from starloom.sources.specs import spec_for
 from starloom.warehouse.catalog import document_columns, provision_tables
@@ -56,16 +58,71 @@ def test_partition_columns_get_descriptions(spark):
 def test_windows_that_cut_a_partition_are_refused(spark):
     days = [(dt.date(2024, 1, d), dt.date(2024, 1, 1)) for d in range(1, 11)] + [(dt.date(2024, 2, 1), dt.date(2024, 2, 1))]
     rows = {"now": spark.createDataFrame(days, "day date, month date")}
-    p = Pipeline(f"{fresh_namespace(spark, 'cut')}.t", [Source("r", lambda s: rows["now"], "day")], "SELECT * FROM {r}", partition_by=["month"], grain="month")
+    p = Pipeline(f"{fresh_namespace(spark, 'cut')}.t", [Source("r", lambda s: rows["now"], "day")], "SELECT * FROM {r}", partition_by=["month"])
     run_incremental(spark, p, "2024-01-01", "2024-03-01")
-    with pytest.raises(ValueError):
-        run_incremental(spark, p, "2024-01-01", "2024-01-02")
+    for drop_empty in (False, True):
+        with pytest.raises(WindowLossError) as refused:
+            run_incremental(spark, p, "2024-01-01", "2024-01-02", drop_empty)
+        assert refused.value.rows_at_risk == 9
     assert spark.table(p.target).count() == 11
     rows["now"] = rows["now"].where("month < '2024-02-01'")
     run_incremental(spark, p, "2024-01-01", "2024-03-01")
     assert spark.table(p.target).count() == 11
     run_incremental(spark, p, "2024-01-01", "2024-03-01", drop_empty=True)
     assert spark.table(p.target).count() == 10
+    # February gets no row, but its stored rows from the 10th on would go with it.
+    write_partitioned(spark.createDataFrame([(dt.date(2024, 2, 20), dt.date(2024, 2, 1))], "day date, month date"), f"{p.target}2", ["month"])
+    cut = dataclasses.replace(p, target=f"{p.target}2")
+    with pytest.raises(WindowLossError):
+        run_incremental(spark, cut, "2024-02-01", "2024-02-10", drop_empty=True)
+    assert spark.table(cut.target).count() == 1
+
+
+def test_targets_without_their_window_date_are_refused(spark):
+    days = spark.createDataFrame([(dt.date(2024, 1, 5), 1)], "day date, k int")
+    p = Pipeline(f"{fresh_namespace(spark, 'cut')}.t", [Source("r", lambda s: days, "day")], "SELECT k FROM {r}", partition_by=["k"])
+    with pytest.raises(ValueError, match="keeps no date"):
+        run_incremental(spark, p, "2024-01-01", "2024-02-01")
+
+
+@pytest.mark.parametrize("limit", [0, 5])
+def test_snapshots_run_their_transform_once_and_keep_the_old_rows_if_a_check_fails(spark, limit):
+    t = f"{fresh_namespace(spark, 'once')}.t"
+    write_snapshot(spark.createDataFrame([(7,)], "k int"), t)
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(k):
+        calls.add(1)
+        return k
+
+    p = Pipeline(t, [Source("r", lambda s: s.range(5).select(counted(F.col("id").cast("int")).alias("k")))], "SELECT k FROM {r}",
+                 checks=[Check("small", F.col("k") < 5 - limit), unique_check("one_row_each", ["k"])])
+    if limit:
+        with pytest.raises(QualityGateError, match="small: 5"):
+            run_snapshot(spark, p)
+    else:
+        run_snapshot(spark, p)
+    assert calls.value == 5
+    assert sorted(r.k for r in spark.table(t).collect()) == ([7] if limit else [0, 1, 2, 3, 4])
+    assert [x.name for x in spark.catalog.listTables(t.split(".")[0])] == ["t"]
+
+
+def test_a_snapshot_of_the_same_columns_only_moves_the_table(spark):
+    t = f"{fresh_namespace(spark, 'move')}.t"
+    write_snapshot(spark.createDataFrame([(1,)], "k int"), t, {"k": "key"})
+    created = spark.sql(f"DESCRIBE TABLE EXTENDED {t}").where("col_name = 'Created Time'").first()
+    write_snapshot(spark.createDataFrame([(2,), (3,)], "k int"), t)
+    assert sorted(r.k for r in spark.table(t).collect()) == [2, 3]
+    assert spark.sql(f"DESCRIBE TABLE EXTENDED {t}").where("col_name = 'Created Time'").first() == created
+    assert spark.catalog.listColumns(t)[0].description == "key"
+
+
+def test_empty_snapshots_pass_their_checks(spark):
+    t = f"{fresh_namespace(spark, 'none')}.t"
+    p = Pipeline(t, [Source("r", lambda s: s.range(5).where("id > 9"))], "SELECT id FROM {r}", checks=[Check("never", F.lit(False))])
+    run_snapshot(spark, p)
+    assert spark.table(t).count() == 0
 
 
 def test_long_and_odd_comments_and_null_keys_in_feeds(spark):
