@@ -43,7 +43,7 @@ SYLLABLES = {
     "surname_cyrillic": "бар дел вен гор зал кин лам мер нор пел ран сол тан вер жил зем",
 }
 
-_EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+_EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 _TOKEN = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z]{20,})(?![0-9A-Za-z])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IP = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
@@ -260,15 +260,15 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     return unchanged.unionByName(changed.select(*docs.columns))
 
 
-#: Key of the registered query.  Use a secret of your own where originals must not be guessed from surrogates.
+#: Known to everyone.  Pass a secret key of your own where originals must not be guessed from surrogates.
 DEFAULT_KEY = "starloom"
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Every document with personal data and secrets replaced."""
-    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), DEFAULT_KEY)
+    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), key)
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str, key: str = DEFAULT_KEY) -> DataFrame:
     """All documents given, with personal data and secrets in their texts replaced."""
-    return replace_entities(docs, DEFAULT_KEY)
+    return replace_entities(docs, key)
