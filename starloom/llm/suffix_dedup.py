@@ -23,8 +23,8 @@ no earlier document of their piece has are then compared across pieces, each sen
 by its own bytes.
 
 Defined results: null and short texts lose nothing.  Documents without a doc_id
-are left alone and remove nothing.  Rows that repeat a doc_id with the same text
-are treated alike.
+are left alone and remove nothing.  Rows that repeat a doc_id are compared with
+earlier documents, each by its own text, but not with each other.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def suffix_array(flat: np.ndarray) -> np.ndarray:
     word = np.zeros(n, np.uint64)
     for k in range(8):
         word = word << np.uint64(8) | padded[k : k + n]
-    order = np.argsort(word, kind="stable")
+    order = np.argsort(word)
     new = np.concatenate([[True], word[order][1:] != word[order][:-1]])
     rank = np.full(n + 1, -1)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
@@ -93,7 +93,7 @@ def suffix_array(flat: np.ndarray) -> np.ndarray:
     while len(tied := np.flatnonzero(~(new & np.append(new[1:], True)))):
         position = order[tied]
         group, further = rank[position], rank[np.minimum(position + h, n)]
-        again = np.lexsort((further, group))
+        again = np.argsort(group * (n + 1) + further)
         position, group, further = position[again], group[again], further[again]
         order[tied] = position
         split = np.concatenate([[True], (group[1:] != group[:-1]) | (further[1:] != further[:-1])])
@@ -205,7 +205,11 @@ def _repeated(anchored: DataFrame) -> DataFrame:
 
 
 def _cut_snippets(rows: DataFrame) -> DataFrame:
-    """(shard, doc_id, place, snippet) for each marked place; no snippet if an earlier document of the block has it."""
+    """(shard, doc_id, digest, place, snippet) for each marked place; no snippet if an earlier document of the block has it.
+
+    A doc_id with several texts has the marks of all of them.  Marks beyond a text's end are left out; others only
+    add comparisons.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,28 +220,32 @@ def _cut_snippets(rows: DataFrame) -> DataFrame:
                 texts = text_bytes(marked.column(1))
                 flat, starts = flatten(texts)
                 anchor, first_at, _ = snippets(flat, starts)
-                keys, ids, places, cut = [], [], [], []
-                for begin, doc, text, marks in zip(starts.tolist(), marked.column(0).to_pylist(), texts, marked.column(2)):
+                keys, ids, digests, places, cut = [], [], [], [], []
+                for begin, doc, text, marks, digest in zip(starts.tolist(), marked.column(0).to_pylist(), texts, marked.column(2), marked.column(3).to_pylist()):
                     place = marks.values.to_numpy()
+                    place = place[place // 64 + place % 64 + MIN_BYTES - 1 <= len(text)]
                     at, n = place // 64, (place % 64).tolist()
                     cut += [text[a : a + c + MIN_BYTES - 1] for a, c in zip(at.tolist(), n)]
-                    shard = anchor[np.searchsorted(first_at, begin + at)] >> np.uint64(ANCHOR_BITS - SHARD_BITS)
+                    # The place may lie inside a stretch if it is another text's.
+                    shard = anchor[np.searchsorted(first_at, begin + at, "right") - 1] >> np.uint64(ANCHOR_BITS - SHARD_BITS)
                     keys.append(shard.astype(np.int32))
                     ids.append(np.full(len(at), doc))
+                    digests.append(np.full(len(at), digest))
                     places.append(place)
-                keys, ids, places = map(np.concatenate, (keys, ids, places))
+                keys, ids, digests, places = map(np.concatenate, (keys, ids, digests, places))
                 first: dict[bytes, int] = {}
                 for k in np.argsort(-ids, kind="stable").tolist():
                     first[cut[k]] = ids[k]
                 cut = [c if first[c] == i else None for c, i in zip(cut, ids.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(ids), pa.array(places), pa.array(cut, pa.binary())], names=["shard", "doc_id", "place", "snippet"]
+                    [*map(pa.array, (keys, ids, digests, places)), pa.array(cut, pa.binary())],
+                    names=["shard", "doc_id", "digest", "place", "snippet"],
                 )
 
-    return rows.mapInArrow(run, "shard int, doc_id long, place long, snippet binary")
+    return rows.mapInArrow(run, "shard int, doc_id long, digest long, place long, snippet binary")
 
 
-def _compare(doc: np.ndarray, at: np.ndarray, text: list[bytes], in_pieces: bool) -> Iterator[pa.RecordBatch]:
+def _compare(doc: np.ndarray, digest: np.ndarray, at: np.ndarray, text: list[bytes], in_pieces: bool) -> Iterator[pa.RecordBatch]:
     """The stretches that an earlier document holds; in pieces also every other string, with its bytes."""
     place: dict[bytes, int] = {}
     which = np.fromiter((place.setdefault(t, len(place)) for t in text), np.int64, len(text))
@@ -254,33 +262,34 @@ def _compare(doc: np.ndarray, at: np.ndarray, text: list[bytes], in_pieces: bool
         for k in range(0, len(left), 1 << 16):
             own, shift = row[left[k : k + (1 << 16)]], offset[left[k : k + (1 << 16)]]
             data = pa.py_buffer(strings[begin[own] + shift].tobytes())
-            yield _found(doc[own], at[own] + shift, at[own] + shift + MIN_BYTES, pa.Array.from_buffers(pa.binary(MIN_BYTES), len(own), [None, data]).cast(pa.binary()))
+            yield _found(doc[own], digest[own], at[own] + shift, at[own] + shift + MIN_BYTES, pa.Array.from_buffers(pa.binary(MIN_BYTES), len(own), [None, data]).cast(pa.binary()))
     row, start = row[gone], at[row[gone]] + offset[gone]
     new = np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)]) if len(row) else np.zeros(0, bool)
     first = np.flatnonzero(new)
     last = np.append(first[1:] - 1, len(row) - 1) if len(first) else first
-    yield _found(doc[row[first]], start[first], start[last] + MIN_BYTES)
+    yield _found(doc[row[first]], digest[row[first]], start[first], start[last] + MIN_BYTES)
 
 
-def _found(doc: np.ndarray, start: np.ndarray, end: np.ndarray, string: pa.Array | None = None) -> pa.RecordBatch:
+def _found(doc: np.ndarray, digest: np.ndarray, start: np.ndarray, end: np.ndarray, string: pa.Array | None = None) -> pa.RecordBatch:
     string = pa.nulls(len(doc), pa.binary()) if string is None else string
-    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (doc, start, end)), string], names=["doc_id", "from", "to", "string"])
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in (doc, digest, start, end)), string], names=["doc_id", "digest", "from", "to", "string"])
 
 
 def judge_shards(batches: Iterator[pa.RecordBatch], held_bytes: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
-    """(doc_id, from, to, string) from snippets sorted by shard: stretches to remove, and strings still to compare.
+    """(doc_id, digest, from, to, string) from snippets sorted by shard: stretches to remove, and strings still to compare.
 
     Whole shards are judged together, some megabytes of snippets at a time.  Only a shard above
     ``held_bytes`` is judged in pieces and leaves strings to compare.
     """
 
     def judge(table: pa.Table, in_pieces: bool) -> Iterator[pa.RecordBatch]:
-        doc, place, text = table.column(1).to_numpy(), table.column(2).to_numpy(), table.column(3).to_pylist()
+        doc, digest, place = (table.column(k).to_numpy() for k in (1, 2, 3))
+        text = table.column(4).to_pylist()
         settled = np.fromiter((t is None for t in text), bool, len(text))
         start = place // 64
-        yield _found(doc[settled], start[settled], start[settled] + place[settled] % 64 - 1 + MIN_BYTES)
+        yield _found(doc[settled], digest[settled], start[settled], start[settled] + place[settled] % 64 - 1 + MIN_BYTES)
         if not settled.all():
-            yield from _compare(doc[~settled], start[~settled], [t for t in text if t is not None], in_pieces)
+            yield from _compare(doc[~settled], digest[~settled], start[~settled], [t for t in text if t is not None], in_pieces)
 
     def part(table: pa.Table) -> Iterator[pa.RecordBatch]:
         rest = int(np.searchsorted(table.column(0).to_numpy(), divided, "right")) if divided is not None else 0
@@ -306,27 +315,27 @@ def judge_shards(batches: Iterator[pa.RecordBatch], held_bytes: int = HELD_BYTES
 
 
 def _spans(cut: DataFrame, held_bytes: int) -> DataFrame:
-    """(doc_id, from, to): stretches of bytes that an earlier document holds, found shard by shard."""
+    """(doc_id, digest, from, to): stretches of bytes that an earlier document holds, found shard by shard."""
     spark = cut.sparkSession
     spread = F.when(F.col("snippet").isNull(), F.xxhash64("doc_id", "place")).otherwise(F.col("shard"))
     path = scratch_path(spark, "spans")
     cut.repartition(spread).sortWithinPartitions("shard").mapInArrow(
-        lambda batches: judge_shards(batches, held_bytes), "doc_id long, `from` long, `to` long, string binary"
+        lambda batches: judge_shards(batches, held_bytes), "doc_id long, digest long, `from` long, `to` long, string binary"
     ).write.parquet(path)
     found = spark.read.parquet(path)
     left = found.where("string is not null")
     first = left.groupBy("string").agg(F.min("doc_id").alias("first"))
     later = left.join(first, "string").where("doc_id > first")
-    return found.where("string is null").drop("string").unionByName(later.select("doc_id", "from", "to"))
+    return found.where("string is null").drop("string").unionByName(later.select("doc_id", "digest", "from", "to"))
 
 
 def repeated_spans(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
-    """(doc_id, spans): the sorted, possibly overlapping byte stretches to remove from each document that has any."""
+    """(doc_id, found): the sorted, possibly overlapping byte stretches to remove, each with the digest of its text."""
     spark = docs.sparkSession
     path = scratch_path(spark, "marks")
     _write_marks(docs, path)
     return _spans(_cut_snippets(_beside_texts(docs, spark.read.parquet(path))), held_bytes).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("from", "to"))).alias("found")
+        F.array_sort(F.collect_list(F.struct("from", "to", "digest"))).alias("found")
     )
 
 
@@ -342,7 +351,7 @@ def _beside_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
     Both joins of this module have the same left side, so Spark shuffles the texts once.
     """
     found = found.withColumnRenamed("doc_id", "__id").hint("shuffle_hash")
-    return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("__id"), "left").select("doc_id", "text", "found")
+    return docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("__id"), "left").select("doc_id", "text", "found", F.xxhash64("text").alias("digest"))
 
 
 def remove_repeated(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
@@ -354,9 +363,11 @@ def remove_repeated(docs: DataFrame, held_bytes: int = HELD_BYTES) -> DataFrame:
         for batch in batches:
             for part in blocks(batch, "text"):
                 out = []
-                for text, cuts in zip(text_bytes(part.column(1)), part.column(2).to_pylist()):
+                for text, cuts, digest in zip(text_bytes(part.column(1)), part.column(2).to_pylist(), part.column(3).to_pylist()):
                     text, kept, at, n = text or b"", [], 0, 0
                     for cut in cuts or []:
+                        if cut["digest"] != digest:
+                            continue
                         if cut["from"] > at or not n:
                             kept.append(text[at : cut["from"]])
                             n += 1
