@@ -29,6 +29,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..session import scratch_path, work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -154,7 +155,7 @@ def mix(
     targets = source_targets(sizes, weights, max_epochs).drop("source").withColumn("wanted", F.round("target").cast("long")).checkpoint()
     order = ["shuffled", "digest", "size"]
     placed = with_running_totals(rows, order, {"row": F.lit(1), "ahead": F.col("size")}, n_rows)
-    documents = placed.join(targets, "source_key")
+    documents = placed.join(bounded_broadcast(targets), "source_key")
 
     # The document's words stand at ``begin`` in the first, second, ... round through the source.
     begins = F.expr("transform(sequence(0L, (wanted - ahead - 1) div source_size), k -> k * source_size + ahead)")
