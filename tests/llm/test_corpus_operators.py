@@ -57,6 +57,15 @@ def test_slots_have_no_gaps(docs, none):
     assert sharding.with_slots(none.withColumn("shard", F.lit(0)), ["doc_id"], ["text"]).count() == 0
 
 
+def test_very_long_addresses_are_replaced(spark, tmp_path):
+    # Made-up addresses and keys.
+    text = "write to ann@" + "a." * 100_000 + "org now"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    one, other = (pii.replace_personal_data(spark, docs, str(tmp_path), key).first().text for key in ("k1", "k2"))
+    assert len(one) == len(text) and one.startswith("write to ") and one.endswith(".org now")
+    assert len({text, one, other}) == 3
+
+
 def test_surrogates_keep_type_and_identity(spark):
     # All persons, numbers and tokens here are made up for the test.
     texts = [
@@ -225,6 +234,14 @@ def test_repeated_passages_match_brute_force(spark, none):
     assert suffix_dedup.remove_repeated(none).count() == 0
 
 
+def test_a_repeated_doc_id_is_judged_by_each_text(spark):
+    old, new = prose(80, 30), prose(81, 30)
+    rows = [(1, old), (2, "head " + old), (2, new), (2, new), (3, old + new), (3, "short"), (3, "x" * 40 + old)]
+    got = suffix_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, old), (2, "head "), (2, new), (2, new), (3, ""), (3, "short"), (3, "x" * 40)]
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == sorted(expected)
+
+
 def test_large_shards_are_judged_in_pieces(spark):
     start = "https://library.example.org/"
     texts = [f"{k * 7919 % 300:09d}{start}{k % 280:030d}" for k in range(400)]
@@ -234,8 +251,8 @@ def test_large_shards_are_judged_in_pieces(spark):
     def batches():
         for k in range(0, 600, 50):
             read.append(k)
-            rows = [[7] * 50, list(range(k, k + 50)), [64 + 1] * 50, [t[:50].encode() for t in texts[k : k + 50]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], names=["shard", "doc_id", "place", "snippet"])
+            rows = [[7] * 50, list(range(k, k + 50)), [0] * 50, [64 + 1] * 50, [t[:50].encode() for t in texts[k : k + 50]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["shard", "doc_id", "digest", "place", "snippet"])
 
     next(suffix_dedup.judge_shards(batches(), 5000))
     assert len(read) < 4
