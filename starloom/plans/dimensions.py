@@ -2,21 +2,20 @@
 
 Contact details and postal addresses arrive as versions.  The current row per
 customer comes from ``latest_version`` (an aggregation), the validity history
-from ``version_history``.  The type-2 dimension is stored partitioned by a
-hash bucket of the customer id, so merging a batch rewrites only the buckets
-that hold customers of that batch.
+from ``version_history``.  The type-2 dimension stores open versions apart from
+closed ones, so merging a batch leaves most of the history alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import enrich_with_segment
 from ..operators.quality import Check
 from ..operators.versions import latest_version, version_history
-from ..session import fresh_namespace
-from ..sinks.tables import table_exists, write_incremental, write_partitioned
+from ..session import fresh_namespace, work_root
+from ..sinks.tables import drop_partitions, table_exists, write_incremental, write_partitioned
 from ..sources.specs import CUST_ACCOUNTS
 from ..sources.tables import read_table
 from .pipeline import Pipeline, Source, run_snapshot
@@ -161,8 +160,11 @@ SCD2_BUCKETS = 64
 SCD2_COLUMNS = ["customer_id", "name", "email", "created_at", "valid_from", "valid_to", "is_current"]
 
 
-def _bucket(col: str = "customer_id", buckets: int = SCD2_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _part(buckets: int) -> Column:
+    """Where a version is stored: open ones by hash of the id, closed ones by the month they were closed in."""
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("string")
+    closed = F.concat(F.lit("closed-"), F.date_format("valid_to", "yyyy-MM"))
+    return F.when(F.col("valid_to").isNull(), F.concat(F.lit("open-"), bucket)).otherwise(closed).alias("part")
 
 
 def merge_profile_versions(
@@ -170,31 +172,41 @@ def merge_profile_versions(
 ) -> None:
     """Merge a batch of contact versions into a stored type-2 dimension.
 
-    A newer version closes the open row of its customer; an older version
-    arriving late is inserted with its bounded validity and closes nothing
-    it should not.  Only buckets that hold customers of the batch are
-    recomputed and rewritten; merging the same batch twice changes nothing.
-    ``verified`` skips re-checking the stored table's layout when an earlier
-    merge of the same run has already done so.
+    A newer version closes the open row of its customer.  As closed rows lie apart
+    by month, a batch in date order rewrites open rows and its own months, and leaves
+    the history alone.  Only for customers with a version older than their open
+    one is the history read and put in order.  Merging the same batch twice
+    changes nothing.  ``verified`` skips re-checking the stored table's layout when
+    an earlier merge of the same run has already done so.
     """
     versions = batch.select("customer_id", "name", "email", "created_at", "updated_at").where(
         F.col("updated_at").isNotNull()
     )
     if not table_exists(spark, table):
-        hist = version_history(versions, ["customer_id"], "updated_at").withColumn("id_bucket", _bucket(buckets=buckets))
-        write_partitioned(hist, table, ["id_bucket"])
+        hist = version_history(versions, ["customer_id"], "updated_at")
+        write_partitioned(hist.select("*", _part(buckets)), table, ["part"])
         return
-    touched = versions.select(_bucket(buckets=buckets).alias("id_bucket")).distinct()
-    stored = spark.table(table).join(F.broadcast(touched), "id_bucket", "left_semi").select(
-        "customer_id", "name", "email", "created_at", F.col("valid_from").alias("updated_at")
-    )
-    merged = version_history(stored.unionByName(versions), ["customer_id"], "updated_at").withColumn(
-        "id_bucket", _bucket(buckets=buckets)
-    )
-    # The new rows are derived from the table they replace: materialise them in
-    # the shared checkpoint folder first so the overwrite never reads itself.
-    merged = merged.checkpoint(eager=True)
-    write_incremental(merged, table, ["id_bucket"], verified=verified)
+    work_root(spark)
+    stored = spark.table(table)
+    first = versions.groupBy("customer_id").agg(F.min("updated_at").alias("__first"))
+    # Read once, and only the open rows: who is in the batch, and who has a late version in it.
+    seen = stored.where(F.col("part").startswith("open-")).join(first, "customer_id").checkpoint(eager=True)
+    late = seen.where(F.col("__first") <= F.col("valid_from")).select("customer_id").distinct()
+    old = seen.select(*SCD2_COLUMNS, "part")
+    if not late.isEmpty():
+        old = old.unionByName(stored.where(F.col("part").startswith("closed-")).join(late, "customer_id", "left_semi").select(*old.columns))
+    before = old.select("customer_id", "name", "email", "created_at", F.col("valid_from").alias("updated_at"))
+    new = version_history(before.unionByName(versions), ["customer_id"], "updated_at").select(*SCD2_COLUMNS, _part(buckets)).checkpoint(eager=True)
+    # At most one part for each bucket and month.
+    touched = [r.part for r in old.select("part").unionByName(new.select("part")).distinct().collect()]
+    others = stored.where(F.col("part").isin(touched)).select(*new.columns)
+    opened = F.col("part").startswith("open-")
+    kept = others.where(opened).join(first, "customer_id", "left_anti").unionByName(others.where(~opened).join(late, "customer_id", "left_anti"))
+    # Built from the table that it goes into, so it is stored first.
+    merged = kept.unionByName(new).checkpoint(eager=True)
+    write_incremental(merged, table, ["part"], verified=verified)
+    filled = {r.part for r in merged.select("part").distinct().collect()}
+    drop_partitions(spark, table, "part", [p for p in touched if p not in filled])
 
 
 def read_profile_dimension(spark: SparkSession, table: str) -> DataFrame:

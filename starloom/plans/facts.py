@@ -238,6 +238,10 @@ def run_fact_load(spark: SparkSession, folder: str, fact: FactDefinition, namesp
 # ---------------------------------------------------------------- backfill
 
 
+#: Months that a backfill writes together: few jobs, and at most a year to repeat after a stop.
+MONTHS_AT_ONCE = 12
+
+
 def _commit_log(spark: SparkSession, table: str) -> str:
     return f"{table}__commits"
 
@@ -249,9 +253,9 @@ def committed_windows(spark: SparkSession, table: str) -> set[tuple[dt.date, dt.
     return {(r.window_start, r.window_end) for r in spark.table(log).collect()}
 
 
-def _record_commit(spark: SparkSession, table: str, s: dt.date, e: dt.date) -> None:
+def _record_commits(spark: SparkSession, table: str, windows: Sequence[tuple[dt.date, dt.date]]) -> None:
     log = _commit_log(spark, table)
-    row = spark.createDataFrame([(s, e)], "window_start date, window_end date").withColumn(
+    row = spark.createDataFrame(windows, "window_start date, window_end date").coalesce(1).withColumn(
         "committed_at", F.current_timestamp()
     )
     if table_exists(spark, log):
@@ -270,35 +274,36 @@ def backfill(
     end,
     max_windows: int | None = None,
     calendar_rows: int | None = None,
+    months_at_once: int = MONTHS_AT_ONCE,
 ) -> int:
-    """Load ``[start, end)`` month by month, resuming after the last committed month.
-
-    Each month is gated and written, then recorded in a commit log table next
-    to the target.  A month whose write was interrupted has no log entry and
-    is loaded again; since a load replaces exactly the partitions of its rows,
-    redoing it neither loses nor repeats rows.  ``max_windows`` bounds the
-    months done by this call.  Returns the number of months loaded.
+    """Load ``[start, end)`` in runs of months, resuming after the last committed one.
+
+    ``months_at_once`` months that follow each other are gated and written
+    together, and each is then recorded in a commit log table next to the target.
+    A month whose write was interrupted has no log entry and is loaded again;
+    since a load replaces exactly the partitions of its rows, redoing it neither
+    loses nor repeats rows.  ``max_windows`` bounds the months done by this call.
+    Returns the number of months loaded.
     """
     done = committed_windows(spark, table)
+    pending = [w for w in month_windows(start, end) if w not in done][:max_windows]
+    runs: list[list[tuple[dt.date, dt.date]]] = []
+    for window in pending:
+        if runs and len(runs[-1]) < months_at_once and runs[-1][-1][1] == window[0]:
+            runs[-1].append(window)
+        else:
+            runs.append([window])
     # The calendar is small and read by every month: keep it in memory for the run.
     calendar = calendar.persist()
     try:
         check_calendar_unique(calendar)
-        loaded = 0
-        verified = False
-        for s, e in month_windows(start, end):
-            if (s, e) in done:
-                continue
-            if max_windows is not None and loaded >= max_windows:
-                break
+        for k, run in enumerate(runs):
+            # The first write creates or checks the target; later ones need not check it again.
             load_fact_window(
-                fact, source, calendar, table, s, e,
-                calendar_rows=calendar_rows, calendar_checked=True, target_verified=verified,
+                fact, source, calendar, table, run[0][0], run[-1][1],
+                calendar_rows=calendar_rows, calendar_checked=True, target_verified=k > 0,
             )
-            # The first write created or checked the target; later months need not re-check it.
-            verified = True
-            _record_commit(spark, table, s, e)
-            loaded += 1
-        return loaded
+            _record_commits(spark, table, run)
+        return len(pending)
     finally:
         calendar.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
 
-def orders(spark: SparkSession, folder: str, condition: Column | None = None) -> DataFrame:
+def orders(spark: SparkSession, folder: str, condition: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Order headers that meet the condition, with exact repeats removed (one row per order key)."""
-    return distinct_orders(read_table(spark, folder, "order_headers"), condition)
+    return distinct_orders(read_table(spark, folder, "order_headers"), condition, columns)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -109,7 +109,9 @@ LIMIT 10
 def order_priority_lateness(spark: SparkSession, folder: str, start=D(1993, 7, 1), end=D(1993, 10, 1)) -> DataFrame:
     """Orders of a quarter with at least one line received after its commit date, per priority."""
     late = lines(spark, folder).where(F.col("l_commitdate") < F.col("l_receiptdate")).select("l_orderkey")
-    o = orders(spark, folder, (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
+    o = orders(
+        spark, folder, (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)), ["o_orderkey", "o_orderpriority"]
+    )
     counted = o.join(late, F.col("o_orderkey") == F.col("l_orderkey"), "left_semi")
     return counted.groupBy("o_orderpriority").agg(F.count_distinct("o_orderkey").alias("order_count"))
 
@@ -127,28 +129,19 @@ def local_supplier_revenue(
     spark: SparkSession, folder: str, region: str = "ASIA", start=D(1994, 1, 1), end=D(1995, 1, 1)
 ) -> DataFrame:
     """Revenue per nation of a region from lines whose supplier shares the customer's nation."""
-    o = orders(spark, folder, (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
-    # Revenue per (supplier, customer) first: the hot supplier and customer keys
-    # collapse in map-side partial aggregation before any dimension join.
-    pairs = (
-        lines(spark, folder)
-        .join(o.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"))
-        .groupBy("l_suppkey", "o_custkey")
-        .agg(F.sum(revenue()).alias("revenue"))
-    )
+    o = orders(spark, folder, (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)), ["o_orderkey", "o_custkey"])
     nations = table(spark, folder, "nation").join(
         table(spark, folder, "region").where(F.col("r_name") == region), F.col("n_regionkey") == F.col("r_regionkey")
     ).select(F.col("n_nationkey").cast("bigint").alias("n_nationkey"), "n_name")
     sup = table(spark, folder, "supply_firms").select("s_suppkey", "s_nationkey").join(
         F.broadcast(nations), F.col("s_nationkey") == F.col("n_nationkey")
     )
-    cust = customer_nation(spark, folder)
-    joined = (
-        pairs.join(bounded_broadcast(sup), F.col("l_suppkey") == F.col("s_suppkey"))
-        .join(cust, F.col("o_custkey") == F.col("c_custkey"))
-        .where(F.col("c_nationkey") == F.col("s_nationkey"))
-    )
-    return joined.groupBy("n_name").agg(F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
+    # Only lines of the region's suppliers, and orders of its customers, get as far as the large join.
+    cust = customer_nation(spark, folder).join(F.broadcast(nations.select("n_nationkey")), F.col("c_nationkey") == F.col("n_nationkey"), "left_semi")
+    placed = o.join(cust, F.col("o_custkey") == F.col("c_custkey"))
+    sold = lines(spark, folder).join(bounded_broadcast(sup), F.col("l_suppkey") == F.col("s_suppkey"))
+    same = (F.col("l_orderkey") == F.col("o_orderkey")) & (F.col("s_nationkey") == F.col("c_nationkey"))
+    return sold.join(placed, same).groupBy("n_name").agg(sum_revenue())
 
 
 LOCAL_SUPPLIER_REVENUE_SQL = """
@@ -319,7 +312,7 @@ def monthly_revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     per_order = lines(spark, folder).groupBy("l_orderkey").agg(
         F.sum(revenue()).alias("rev"), F.count(F.lit(1)).alias("n_lines")
     )
-    o = orders(spark, folder, F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_custkey", "o_orderdate")
+    o = orders(spark, folder, F.col("o_orderdate").isNotNull(), ["o_orderkey", "o_custkey", "o_orderdate"])
     seg = table(spark, folder, "cust_accounts").groupBy("c_custkey").agg(F.max("c_mktsegment").alias("c_mktsegment"))
     tiers = F.broadcast(table(spark, folder, "segment_tiers").select(F.col("c_mktsegment").alias("seg"), "priority_tier"))
     joined = (
@@ -436,7 +429,7 @@ def shipmode_priority_cube(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("l_orderkey", "l_shipmode", F.year("l_shipdate").alias("ship_year"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("l_quantity").alias("q"))
     )
-    o = orders(spark, folder).select("o_orderkey", "o_orderpriority")
+    o = orders(spark, folder, columns=["o_orderkey", "o_orderpriority"])
     joined = per_order.join(o, F.col("l_orderkey") == F.col("o_orderkey"))
     # Subtotals multiply rows, so they start from one row for each full key.
     summed = joined.groupBy("l_shipmode", "o_orderpriority", "ship_year").agg(F.sum("n").alias("n"), F.sum("q").alias("q"))

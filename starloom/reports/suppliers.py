@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.prices import discounted_price
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import scalable_rank
 from ..operators.versions import version_history
@@ -307,3 +308,54 @@ SELECT ps_partkey, ps_suppkey, ps_availqty, ps_supplycost, updated_at AS valid_f
        valid_to IS NULL AS is_current
 FROM v JOIN d USING (ps_partkey, ps_suppkey, updated_at)
 """
+
+
+def costs_on_days(asked: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each (part, day) asked: the number of suppliers with an offer in force, and the lowest cost among them.
+
+    A supplier's offer for a part is in force from its date until the next one.  Asked days and versions of a
+    (part, supplier) pair are put in one order, in which each day takes the version last seen, so no day meets more
+    than one version of a supplier.
+    """
+    offers = versions.where(F.col("updated_at").isNotNull()).groupBy("ps_partkey", "ps_suppkey", F.col("updated_at").alias("day")).agg(
+        F.struct(F.min("ps_supplycost").alias("cost")).alias("version")
+    )
+    pairs = offers.select("ps_partkey", "ps_suppkey").distinct()
+    days = asked.join(pairs, F.col("part") == F.col("ps_partkey")).select("ps_partkey", "ps_suppkey", "day", F.lit(None).cast("struct<cost:decimal(15,2)>").alias("version"))
+    # Of one day, the version comes before the question.
+    seen = Window.partitionBy("ps_partkey", "ps_suppkey").orderBy("day", F.col("version").isNull())
+    in_force = offers.unionByName(days).select(
+        "ps_partkey", "day", F.col("version").isNull().alias("asked"), F.last("version", ignorenulls=True).over(seen).alias("version")
+    )
+    return in_force.where("asked and version is not null").groupBy(F.col("ps_partkey").alias("part"), "day").agg(
+        F.count(F.lit(1)).alias("offers"), F.min("version.cost").alias("best_cost")
+    )
+
+
+def line_margin_best_offer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with the lowest cost offered for its part on the order date, and the margin at that cost."""
+    o = orders(spark, folder, columns=["o_orderkey", "o_orderdate"])
+    dated = lines(spark, folder).select(
+        "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount"
+    ).join(o, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    asked = dated.where(F.col("o_orderdate").isNotNull()).select(F.col("l_partkey").alias("part"), F.col("o_orderdate").alias("day")).distinct()
+    costs = costs_on_days(asked, table(spark, folder, "part_offer_versions"))
+    margin = discounted_price("l_extendedprice", "l_discount") - F.col("best_cost") * F.col("l_quantity")
+    return dated.join(costs, (F.col("l_partkey") == F.col("part")) & (F.col("o_orderdate") == F.col("day")), "left").select(
+        "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "o_orderdate",
+        F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"), "best_cost", margin.cast("decimal(33,4)").alias("margin"),
+    )
+
+
+LINE_MARGIN_BEST_OFFER_SQL = """
+WITH o AS (SELECT DISTINCT o_orderkey, o_orderdate FROM order_headers),
+v AS (SELECT DISTINCT ps_partkey, ps_suppkey, ps_supplycost, updated_at FROM part_offer_versions WHERE updated_at IS NOT NULL),
+a AS (SELECT DISTINCT l_partkey, o_orderdate FROM order_lines JOIN o ON l_orderkey = o_orderkey WHERE o_orderdate IS NOT NULL),
+f AS (SELECT l_partkey AS part, o_orderdate AS day, ps_suppkey, ps_supplycost,
+             rank() OVER (PARTITION BY l_partkey, o_orderdate, ps_suppkey ORDER BY updated_at DESC) AS r
+      FROM a JOIN v ON ps_partkey = l_partkey AND updated_at <= o_orderdate),
+c AS (SELECT part, day, count(DISTINCT ps_suppkey) AS offers, min(ps_supplycost) AS best_cost FROM f WHERE r = 1 GROUP BY ALL)
+SELECT l_orderkey, l_linenumber, l_partkey, l_suppkey, o_orderdate, coalesce(offers, 0) AS offers, best_cost,
+       CAST(l_extendedprice * (1 - l_discount) - best_cost * l_quantity AS DECIMAL(33,4)) AS margin
+FROM order_lines LEFT JOIN o ON l_orderkey = o_orderkey LEFT JOIN c ON l_partkey = part AND o_orderdate = day
+"""

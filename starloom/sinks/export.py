@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import quote_ident
+from ..session import quote_ident, run_together
 from ..sources.csv import csv_scan_typed, write_csv
 
 EXPORT_FORMATS = ("csv", "parquet", "json")
@@ -58,22 +58,21 @@ def namespace_tables(spark: SparkSession, namespace: str) -> list[str]:
 
 
 def export_dataset(spark: SparkSession, namespace: str, fmt: str, folder: str) -> DataFrame:
-    """Write every table of ``namespace`` to ``<folder>/<table>.<fmt>``; return the manifest.
+    """Write every table of ``namespace`` to ``<folder>/<table>.<fmt>``, several at a time; return the manifest.
 
-    An unknown format raises before anything is written.  Row counts in the
-    manifest are read back from the written files under each table's schema,
-    so the manifest also proves the export is readable.
+    An unknown format raises before anything is written.  The manifest counts the
+    rows of the written files, read back under each table's schema.
     """
     fmt = check_format(fmt)
-    counts = []
-    for name in namespace_tables(spark, namespace):
+
+    def export(name: str) -> DataFrame:
         df = spark.table(f"{quote_ident(namespace)}.{quote_ident(name)}")
         path = f"{folder.rstrip('/')}/{name}.{fmt}"
         export_table(df, path, fmt)
         back = read_export(spark, path, fmt, df.schema)
-        counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "row_count"
-        ))
+        return back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "row_count")
+
+    counts = run_together([partial(export, name) for name in namespace_tables(spark, namespace)])
     if not counts:
         return spark.createDataFrame([], "table_name string, format string, row_count bigint")
     return reduce(lambda a, b: a.unionByName(b), counts)

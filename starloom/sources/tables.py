@@ -9,7 +9,7 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +55,12 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def distinct_orders(orders: DataFrame, condition: Column | None = None) -> DataFrame:
+def distinct_orders(orders: DataFrame, condition: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Orders that meet the condition, with exact repeated rows removed.
 
+    With ``columns``, the order key among them, repeats are told by these alone.  That
+    hashes rows instead of sorting them, which Spark does to keep the first text of a group.
+
     A repeated order key always repeats its whole row, so removing repeats by
     key is the same as removing exact repeats, and shuffles only on the key.
     Unused columns are pruned through the aggregate by Catalyst.  A filter is not
@@ -65,4 +68,6 @@ def distinct_orders(orders: DataFrame, condition: Column | None = None) -> DataF
     """
     if condition is not None:
         orders = orders.where(condition)
+    if columns is not None:
+        return orders.select(*columns).distinct()
     return orders.dropDuplicates(["o_orderkey"])

@@ -11,12 +11,12 @@ Spark job over a union of per-table counts.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import create_namespace, quote_ident, quote_str
+from ..session import create_namespace, quote_ident, quote_str, run_together
 from ..sinks.export import namespace_tables
 from ..sinks.tables import append_rows, create_empty_table, qualified, table_exists, write_partitioned, write_snapshot
 from ..sources.calendar import dim_date
@@ -94,12 +94,10 @@ def load_warehouse(
     if not rebuild:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     frames = {name: csv_scan_typed(spark, path, specs[name]) for name, path in landing.items()}
-    for df in frames.values():
-        validate_parse(df)
+    run_together([partial(validate_parse, df) for df in frames.values()])
     if not spark.catalog.databaseExists(namespace):
         create_namespace(spark, namespace)
-    for name, df in frames.items():
-        write_snapshot(df, f"{namespace}.{name}", _comments(specs[name]))
+    run_together([partial(write_snapshot, df, f"{namespace}.{name}", _comments(specs[name])) for name, df in frames.items()])
     if holidays_table and holidays_table in frames:
         cal_name = f"{namespace}.dim_date"
         if table_exists(spark, cal_name):
