@@ -38,7 +38,7 @@ MAX_EPOCHS = 3
 #: A block has MAX_BLOCK_WORDS words, or fewer where the mix would have less than MIN_SLOTS slots.
 MAX_BLOCK_WORDS, MIN_SLOTS = 1024, 100_000
 #: Rows that one task orders together, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 #: Points of the sequence that one task writes out at a time.
 POINTS = 1 << 16
 
