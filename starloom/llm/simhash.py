@@ -4,22 +4,24 @@ Every document gets a 64-bit fingerprint of its word shingles.  Fingerprints
 within the radius are linked, and linked documents form groups, transitively.
 
 Comparison is exact.  Fingerprints that differ in at most ``radius`` bits agree
-on at least one of ``radius + 1`` bit ranges, so only fingerprints that share a
-range meet.  Each such group is compared in square tiles with numpy exclusive-or
+on at least two of ``radius + 2`` bit ranges, so only fingerprints that share two
+ranges meet.  Each such group is compared in square tiles with numpy exclusive-or
 and bit counts.  Its rows are ordered by the number of set bits, and tile pairs
 whose counts differ by more than the radius are skipped.  A large group is split
 into parts that meet pairwise in different tasks.  Equal fingerprints are one
 row throughout, so a text copied a million times costs no more than one.
 
 Defined results: null and empty texts and texts without words have fingerprint
-zero and are linked like any other.  Rows that repeat a doc_id count as one
-document.  A document without doc_id is fingerprinted and grouped, but never
-names a group; ``drop_near_duplicates`` leaves it in.
+zero and are linked like any other.  Each row is grouped by its own text, also where
+rows share a doc_id.  A document without doc_id never names a group.
+``drop_near_duplicates`` keeps exactly one row of each group, one with a doc_id if
+there is any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
 TILE = 512
-#: Fingerprints of one bit range that meet in one task; more are split into parts of this size.
+#: Fingerprints with two common bit ranges that meet in one task; more are split into parts of this size.
 PART_ROWS = 8192
 
 
@@ -107,10 +109,11 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     ``prints`` has a long column ``fingerprint`` without repeats.  Inside one
     comparison the edges are a spanning forest, not all pairs.
     """
-    edges = np.linspace(0, 64, radius + 2).round().astype(int)
+    edges = np.linspace(0, 64, radius + 3).round().astype(int).tolist()
+    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges[:-1], edges[1:])]
     ranges = [
-        F.struct(F.lit(k).alias("range"), F.shiftrightunsigned(F.shiftleft("fingerprint", int(64 - hi)), int(64 - hi + lo)).alias("bits"))
-        for k, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]))
+        F.struct(F.lit(k).alias("range"), F.col("fingerprint").bitwiseAND(F.lit(np.uint64(a | b).astype(np.int64).item())).alias("bits"))
+        for k, (a, b) in enumerate(combinations(masks, 2))
     ]
     met = prints.select("fingerprint", F.explode(F.array(*ranges)).alias("at")).select("fingerprint", "at.*")
     parts = met.groupBy("range", "bits").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")).where("parts > 1")
@@ -142,27 +145,40 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, fingerprint (long) and component_id, the smallest doc_id reachable over links, for every document."""
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """``keep``, fingerprint (long), component_id and group for every document.
+
+    component_id is the smallest doc_id reachable over links.  ``group`` is the same for all members of a group,
+    also where none has a doc_id.
+    """
     spark = docs.sparkSession
     path = scratch_path(spark, "fingerprints")
-    fingerprints(docs, shingle_words, keep=["doc_id"]).write.parquet(path)
+    fingerprints(docs, shingle_words, keep=list(keep)).write.parquet(path)
     found = spark.read.parquet(path)
     first = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     labels = linked_components(near_links(first.select("fingerprint"), radius), "a", "b").withColumnRenamed("node", "fingerprint")
     named = labels.join(first, "fingerprint").groupBy("label").agg(F.min("first_id").alias("group_id"))
-    linked = labels.join(named, "label").select("fingerprint", "group_id")
-    whole = first.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return found.join(whole, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = labels.join(named, "label").select("fingerprint", "group_id", "label")
+    whole = first.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"), F.coalesce("label", "fingerprint").alias("group")
+    )
+    return found.join(whole, "fingerprint").select(*keep, "fingerprint", "component_id", "group")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint in hex digits and near-duplicate group of every document."""
     groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that stand for their near-duplicate group, with their columns unchanged."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each near-duplicate group, with its columns unchanged."""
+    # Two hashes name a row by doc_id and text; hashes pass over nulls, so the mark tells where one stands.
+    mark = F.col("doc_id").isNull()
+    named = docs.withColumn("__a", F.xxhash64(mark, "doc_id", "text")).withColumn("__b", F.xxhash64("text", "doc_id", mark))
+    groups = near_duplicate_groups(named.select("doc_id", "text", "__a", "__b"), keep=("doc_id", "__a", "__b"))
+    best = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__a", "__b")).alias("best"))
+    chosen = best.select("best.__a", "best.__b").hint("shuffle_hash")
+    return named.join(chosen, ["__a", "__b"], "left_semi").dropDuplicates(["__a", "__b"]).select(*docs.columns)
