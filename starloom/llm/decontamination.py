@@ -11,8 +11,9 @@ word shingles, in the passage.
 
 An item may have the columns question and answer, or one text, whose last
 sentence is then taken as the answer.  A large benchmark is indexed and searched
-in blocks, one after the other.  Words are compared without case, punctuation
-or white space.
+in blocks, one after the other, with word weights from all of its items.  Words are
+compared without case, punctuation or white space; in scripts that put no spaces
+between words, each character counts as one.
 
 Defined results: null and empty documents and items match nothing.  Items that
 repeat are all reported.  A passage found several times in a document is
@@ -24,6 +25,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,9 @@ INDEX_ITEMS, RANGES = 20_000, 32
 
 _BREAK = np.ones(256, bool)
 _BREAK[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+#: Spaces and punctuation outside ASCII, and the characters of Thai, Lao, Khmer, Japanese and Chinese.
+_MARK = re.compile("[\u00a0-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u2000-\u206f\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]")
+_SINGLE = re.compile("([\u0e00-\u0eff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff])")
 _LEAKS = ArrayType(StructType([
     StructField("item_id", LongType()), StructField("score", DoubleType()),
     StructField("question_overlap", DoubleType()), StructField("answer_overlap", DoubleType()),
@@ -51,7 +56,11 @@ _LEAKS = ArrayType(StructType([
 
 def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, lower-cased and without punctuation, and where each text's words start."""
-    flat, starts = flatten([t and t.decode().lower().encode() for t in texts])
+
+    def plain(text: str) -> str:
+        return text if text.isascii() else _SINGLE.sub(r" \1 ", _MARK.sub(" ", text))
+
+    flat, starts = flatten([t and plain(t.decode().lower()).encode() for t in texts])
     begin, end = runs(_BREAK[flat])
     return SpanHashes(flat).of(begin, end), np.searchsorted(begin, starts)
 
@@ -75,27 +84,50 @@ def _covered(side: list[int], passage: list[int]) -> float:
     return len(marked) / len(side)
 
 
+Item = tuple[int | None, str, str]
+
+
+def _sides(items: list[Item]) -> tuple[list[list[int]], list[list[int]]]:
+    """The word hashes of all questions and of all answers."""
+    sides = []
+    for k in (1, 2):
+        words, at = word_hashes([item[k].encode() for item in items])
+        sides.append([words[a:b].tolist() for a, b in zip(at[:-1], at[1:])])
+    return sides[0], sides[1]
+
+
+class WordWeights:
+    """In how many items each word stands, and how long items are, over the whole benchmark."""
+
+    def __init__(self) -> None:
+        self.items = self.words = 0
+        self.spread: Counter[int] = Counter()
+
+    def add(self, items: list[Item]) -> WordWeights:
+        for question, answer in zip(*_sides(items)):
+            self.items += 1
+            self.words += len(question) + len(answer)
+            self.spread.update({*question, *answer})
+        return self
+
+
 class TestItemIndex:
     """Postings with their BM25 impacts, each list in blocks of one range of items with their largest impact."""
 
     __test__ = False
 
-    def __init__(self, items: list[tuple[int | None, str, str]]):
+    def __init__(self, items: list[Item], weights: WordWeights | None = None):
+        weights = weights or WordWeights().add(items)
         self.ids = [i for i, _, _ in items]
-        sides = []
-        for k in (1, 2):
-            words, at = word_hashes([item[k].encode() for item in items])
-            sides.append([words[a:b].tolist() for a, b in zip(at[:-1], at[1:])])
-        self.questions, self.answers = sides
-        counts = [Counter(q + a) for q, a in zip(*sides)]
+        self.questions, self.answers = _sides(items)
+        counts = [Counter(q + a) for q, a in zip(self.questions, self.answers)]
         lengths = [sum(c.values()) for c in counts]
         self.longest = max(lengths, default=0)
-        mean = sum(lengths) / max(1, len(lengths)) or 1
-        spread = Counter(w for c in counts for w in c)
+        mean, spread = weights.words / max(1, weights.items) or 1, weights.spread
         lists = defaultdict(list)
         for i, (c, n) in enumerate(zip(counts, lengths)):
             impact = {
-                w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * f * (K1 + 1) / (f + K1 * (1 - B + B * n / mean))
+                w: math.log(1 + (weights.items - spread[w] + 0.5) / (spread[w] + 0.5)) * f * (K1 + 1) / (f + K1 * (1 - B + B * n / mean))
                 for w, f in c.items()
             }
             own = sum(impact.values())
@@ -176,18 +208,24 @@ class TestItemIndex:
         return [[f[i] for i in sorted(f)] for f in found]
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, index_items: int = INDEX_ITEMS) -> DataFrame:
     """The documents with ``leaks``, the benchmark items found in each: id, score and both overlaps."""
     spark = docs.sparkSession
     pair = {"question", "answer"} <= {c.lower() for c in benchmark.columns}
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), *(["question", "answer"] if pair else ["text"]))
-    n = max(1, math.ceil(items.count() / INDEX_ITEMS))
+    n = max(1, math.ceil(items.count() / index_items))
+
+    @lru_cache(maxsize=1)
+    def block(k: int) -> list[Item]:
+        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n)) == k).collect()
+        return [(r[0], *((r[1] or "", r[2] or "") if pair else split_item(r[1]))) for r in rows]
+
+    weights = WordWeights()
+    for k in range(n):
+        weights.add(block(k))
     out = docs
     for k in range(n):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n)) == k).collect()
-        index = spark.sparkContext.broadcast(
-            TestItemIndex([(r[0], *((r[1] or "", r[2] or "") if pair else split_item(r[1]))) for r in rows])
-        )
+        index = spark.sparkContext.broadcast(TestItemIndex(block(k), weights))
         name = f"__leaks_{k}"
         last = k == n - 1
         carried = None if keep is None else [*keep, *(f"__leaks_{j}" for j in range(k)), *([] if last else ["text"])]
