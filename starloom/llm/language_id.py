@@ -132,7 +132,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 64,
 
 
 def fit_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteNetwork | None:
-    """Train on about ``sample_rows`` documents with text and lang, spread evenly over the languages."""
+    """Train on about ``sample_rows`` documents with text and lang, spread evenly over the languages.
+
+    Copies of a text are drawn together and count once.
+    """
     known = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     if not counts:
@@ -142,7 +145,7 @@ def fit_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ByteN
     begin = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     rows = known.where(drawn < share[F.col("lang")] * 1_000_003).select(
         F.substring(F.col("text"), begin, F.lit(WINDOW)).alias("text"), "lang"
-    ).toPandas().sort_values(["lang", "text"])
+    ).distinct().toPandas().sort_values(["lang", "text"])
     return train(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
 
 
