@@ -148,6 +148,26 @@ def test_benchmark_items_are_found_whole_and_edited(spark, docs, none):
     assert decontamination.with_leaks(docs, items.where("false"), keep=["doc_id"]).where("size(leaks) > 0").count() == 0
 
 
+def test_scores_do_not_depend_on_how_items_are_indexed(spark):
+    items = [(k, prose(300 + k, 30) + " " + prose(400 + k, 4)) for k in range(40)]
+    texts = [(k, prose(600 + k, 20) + " " + t.replace(t.split()[3], "other", 1)) for k, t in items]
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(texts, "doc_id long, text string")
+    found = []
+    for size in (1000, 7):
+        rows = decontamination.with_leaks(docs, benchmark, ["doc_id"], size).selectExpr("doc_id", "inline(leaks)").collect()
+        found.append({(r.doc_id, r.item_id): round(r.score, 6) for r in rows})
+    assert found[0] == found[1] and len(found[0]) >= 30
+
+
+def test_items_are_found_behind_other_punctuation_and_without_spaces(spark):
+    # Sentences made up for the test.
+    items = [(1, "Who said “to the north” first — and why? The old miller did."), (2, "紫色的猫在哪里睡觉？ 它睡在图书馆的屋顶上。")]
+    texts = [(1, 'He asked: who said "to the north" first, and why? The old miller did!'), (2, "今天天气很好，紫色的猫在哪里睡觉？它睡在图书馆的屋顶上。我们回家了。"), (3, "今天天气很好，我们回家了。")]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    rows = decontamination.with_leaks(docs, benchmark, ["doc_id"]).selectExpr("doc_id", "inline(leaks)").collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 1), (2, 2)}
+
+
 def test_search_finds_every_item_above_the_threshold():
     items = [(i, prose(i, 12), prose(i + 500, 4)) for i in range(150)]
     index = decontamination.TestItemIndex(items)
