@@ -40,11 +40,3 @@ def calendar_columns(d: Column, holiday_name: Column) -> list[Column]:
         (((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)).alias("is_leap_year"),
         F.trunc(d, "month").alias("first_day_of_month"),
     ]
-
-
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
-
-
-def quarter_start(d: Column) -> Column:
-    return F.trunc(d, "quarter")

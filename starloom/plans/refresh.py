@@ -61,8 +61,7 @@ def load_arrivals(fact: FactDefinition, landed: DataFrame, calendar: DataFrame,
         due = due.where(partition.isin(touched))
         before = rows_per_partition(spark, table, fact.partition_col, touched)
     out = fact.transform(due.drop("landed"), calendar, calendar_rows)
-    key = "l_orderkey" if fact is LINES_FACT else "o_orderkey"
-    after = gate_by_value(out, [Check("order_key_present", F.col(key).isNotNull())], fact.partition_col)
+    after = gate_by_value(out, fact.checks, fact.partition_col)
     write_incremental(out, table, [fact.partition_col], fact.comments, after)
     noted = spark.createDataFrame([(until,)], "loaded_until timestamp_ntz")
     if since is None:
@@ -145,7 +144,7 @@ def restate_orders(changed: DataFrame, calendar: DataFrame, table: str, calendar
         return rows.where(touched).groupBy("o_orderdate").agg(F.count(F.lit(1)).alias(f"orders_{when}"), F.sum("o_totalprice").alias(f"value_{when}"))
 
     before = totals(stored, "before").checkpoint()
-    filled = gate_by_value(out, [Check("order_key_present", F.col("o_orderkey").isNotNull())], "o_orderdate")
+    filled = gate_by_value(out, ORDERS_FACT.checks, "o_orderdate")
     if filled:
         write_incremental(out, table, ["o_orderdate"], ORDERS_FACT.comments, filled)
     drop_partitions(spark, table, "o_orderdate", [d for d in days if d not in filled])

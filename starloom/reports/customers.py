@@ -220,7 +220,6 @@ def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
         F.min("o_orderdate").alias("first_order"),
         F.max("o_orderdate").alias("last_order"),
         F.max("gap").alias("__max_between_days"),
-        F.max("n").alias("__max_same_day"),
     )
     gaps_n = F.col("orders") - 1
     return per.select(

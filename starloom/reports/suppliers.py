@@ -276,7 +276,7 @@ def waiting_suppliers(spark: SparkSession, folder: str, nation: str = "NATION_20
     nat = table(spark, folder, "nation").where(F.col("n_name") == nation).select(F.col("n_nationkey").cast("bigint").alias("__nk"))
     sup = table(spark, folder, "supply_firms").join(F.broadcast(nat), F.col("s_nationkey") == F.col("__nk"), "left_semi")
     joined = blamed.join(sup.select("s_suppkey", "s_name"), F.col("late_supplier") == F.col("s_suppkey"))
-    return joined.groupBy("s_name").agg(F.count_distinct("l_orderkey").alias("wait_count"))
+    return joined.groupBy("s_suppkey", "s_name").agg(F.count(F.lit(1)).alias("wait_count")).drop("s_suppkey")
 
 
 WAITING_SUPPLIERS_SQL = """
