@@ -85,7 +85,12 @@ def stratified_sample(
     columns = [F.col(c) for c in df.columns]
     # Hashes pass over nulls, so the second one also takes where they stand.
     marks = F.concat(*(F.when(c.isNull(), "1").otherwise("0") for c in columns))
-    rows = df.select("*", rate.alias("__rate"), F.xxhash64(*columns, F.lit(seed)).alias("__a"), F.xxhash64(marks, *columns).alias("__b"))
+    # Always 0.  It keeps the hashes apart from the filter on them: from a filter that names all columns, Spark derives
+    # one for every way to rename them, which is exponential in their number.
+    apart = F.floor(F.rand())
+    rows = df.select(
+        "*", rate.alias("__rate"), (F.xxhash64(*columns, F.lit(seed)) + apart).alias("__a"), (F.xxhash64(marks, *columns) + apart).alias("__b")
+    )
     first = rows.where(_uniform(F.col("__a"), F.lit(1)) < F.col("__rate")).select(*df.columns).distinct()
     copies = F.filter(F.sequence(F.lit(2), F.col("__copies")), lambda k: _uniform(F.col("__a"), k) < F.col("__rate"))
     more = (

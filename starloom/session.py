@@ -61,13 +61,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def run_together(tasks: Sequence[Callable[[], object]], at_once: int = 4) -> list:
+def run_together(spark: SparkSession, tasks: Sequence[Callable[[], object]], at_once: int = 4) -> list:
     """Run Spark jobs side by side, so that small ones need not wait for large ones; returns their results in order.
 
     All tasks run to their end.  If some fail, the first error is raised then.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        started = [pool.submit(inheritable_thread_target(spark)(t)) for t in tasks]
     return [f.result() for f in started]
 
 

@@ -72,7 +72,7 @@ def export_dataset(spark: SparkSession, namespace: str, fmt: str, folder: str) -
         back = read_export(spark, path, fmt, df.schema)
         return back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), F.lit(fmt).alias("format"), "row_count")
 
-    counts = run_together([partial(export, name) for name in namespace_tables(spark, namespace)])
+    counts = run_together(spark, [partial(export, name) for name in namespace_tables(spark, namespace)])
     if not counts:
         return spark.createDataFrame([], "table_name string, format string, row_count bigint")
     return reduce(lambda a, b: a.unionByName(b), counts)

@@ -94,10 +94,10 @@ def load_warehouse(
     if not rebuild:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     frames = {name: csv_scan_typed(spark, path, specs[name]) for name, path in landing.items()}
-    run_together([partial(validate_parse, df) for df in frames.values()])
+    run_together(spark, [partial(validate_parse, df) for df in frames.values()])
     if not spark.catalog.databaseExists(namespace):
         create_namespace(spark, namespace)
-    run_together([partial(write_snapshot, df, f"{namespace}.{name}", _comments(specs[name])) for name, df in frames.items()])
+    run_together(spark, [partial(write_snapshot, df, f"{namespace}.{name}", _comments(specs[name])) for name, df in frames.items()])
     if holidays_table and holidays_table in frames:
         cal_name = f"{namespace}.dim_date"
         if table_exists(spark, cal_name):
