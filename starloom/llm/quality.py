@@ -146,18 +146,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     y = rows["__quality"].to_numpy(np.float32)
     if len(set(y)) < 2:
         return None
-    shares = np.stack([np.frombuffer(f, np.float16) for f in rows["features"]]).astype(np.float32)
+    shares = np.empty((len(rows), 2 * BUCKETS), np.float32)
+    for row, f in zip(shares, rows.pop("features")):
+        row[:] = np.frombuffer(f, np.float16)
     held = np.arange(len(y)) % 5 == 0
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         held[:] = True
         fit = held
     else:
         fit = ~held
+    calibrating, fitting = shares[held], shares[fit]
+    del shares
     # Rare buckets have small shares; equal scales let the fit use them.
-    scale = 1 / (np.sqrt(shares[fit].mean(0)) + 1e-3)
-    w, bias = _logistic(shares[fit] * scale, y[fit], penalty=1.0)
+    scale = 1 / (np.sqrt(fitting.mean(0)) + 1e-3)
+    fitting *= scale
+    w, bias = _logistic(fitting, y[fit], penalty=1.0)
     w = w * scale
-    slope, offset = _logistic((shares[held] @ w + bias)[:, None], y[held], penalty=0.01)
+    slope, offset = _logistic((calibrating @ w + bias)[:, None], y[held], penalty=0.01)
     return QualityModel(w[:BUCKETS].astype(np.float64), w[BUCKETS:].astype(np.float32), bias, float(slope[0]), offset)
 
 
