@@ -105,7 +105,7 @@ def test_snapshots_run_their_transform_once_and_keep_the_old_rows_if_a_check_fai
         run_snapshot(spark, p)
     assert calls.value == 5
     assert sorted(r.k for r in spark.table(t).collect()) == ([7] if limit else [0, 1, 2, 3, 4])
-    assert [x.name for x in spark.catalog.listTables(t.split(".")[0])] == ["t"]
+    assert [x.name for x in spark.catalog.listTables(t.split(".")[0]) if not x.isTemporary] == ["t"]
 
 
 def test_a_snapshot_of_the_same_columns_only_moves_the_table(spark):

@@ -49,10 +49,10 @@ def test_a_refused_version_changes_nothing_and_other_runs_keep_their_files(spark
     with pytest.raises(QualityGateError):
         table.publish(rows, gate=gate)
     assert table.versions() == [1] and spark.table(name).count() == 3
-    file = table.read(1).inputFiles()[0]
+    files = table.read(1).inputFiles()
     table.publish(spark.range(4))
     assert table.expire(1) == [1]
-    assert spark.read.parquet(file).count() > 0
+    assert spark.read.parquet(*files).count() == 3
 
 
 def test_statistics_follow_loads_and_dropped_partitions(spark):
@@ -112,7 +112,7 @@ def test_only_csv_files_with_broken_lines_are_read_whole(spark):
     rows = csv_scan_typed(spark, escaped, spark.createDataFrame(plain, "k int, s string").schema).collect()
     assert sorted(map(tuple, rows), key=lambda r: r[0]) == plain + broken
     other = scratch_path(spark, "csv 2")
-    csv_scan_typed(spark, escaped, spark.createDataFrame(plain, "k int, s string").schema).transform(write_csv, other)
+    write_csv(spark.createDataFrame(rows, "k int, s string"), other)
     assert [t for _, t in csv_scan_inferred(spark, other).dtypes] == ["int", "string"] and csv_scan_inferred(spark, other).count() == 7
 
 
