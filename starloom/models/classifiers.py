@@ -53,6 +53,9 @@ def train_and_score(
     test = labelled.where(is_holdout())
     model = _pipeline(categorical, numeric).fit(train)
     model.write().overwrite().save(model_path)
+    # The saved model leaves out the training summary.  That one holds the session, which cannot be sent to
+    # tasks any more once the session has observed a write.
+    model = PipelineModel.load(model_path)
     scored = model.transform(test).withColumn("score", vector_to_array("probability")[1])
     return model, scored
 

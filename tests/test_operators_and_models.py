@@ -7,7 +7,7 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from starloom.models.classifiers import late_delivery_model, return_risk_model, roc_auc
@@ -149,6 +149,8 @@ def test_stratified_sample_is_a_repeatable_subset(spark, mid_folder):
 
 
 def test_models_beat_chance_on_held_out_lines(spark, mid_folder):
+    # Models must also work in a session that has observed a write.
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
     r = return_risk_model(spark, mid_folder)
     assert r.where(F.pmod("l_orderkey", F.lit(5)) != 0).count() == 0
     assert roc_auc(r.withColumn("y", (F.col("l_returnflag") == "R").cast("int")), "y") >= 0.65
