@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import quote_ident, run_together
-from ..sources.csv import csv_scan_typed, write_csv
+from ..sources.csv import TEXT_FILE_OPTIONS, csv_scan_typed, write_csv
 
 EXPORT_FORMATS = ("csv", "parquet", "json")
 
@@ -24,8 +24,9 @@ def export_parquet(df: DataFrame, path: str) -> None:
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """One JSON object per line; null fields are written, not dropped."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
+    """One JSON object per line, in compressed files; null fields are written, not dropped."""
+    w = df.write.mode("errorifexists").options(**TEXT_FILE_OPTIONS)
+    w.option("ignoreNullFields", "false").option("dateFormat", "yyyy-MM-dd").json(path)
 
 
 _WRITERS = {"csv": export_csv, "parquet": export_parquet, "json": export_json}

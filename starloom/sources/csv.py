@@ -7,8 +7,12 @@ the null marker is a control character that never occurs in text, which keeps
 an empty unquoted field null and a quoted empty field an empty string.
 
 Values may span lines, and a file that holds such values must be parsed by one task.
-All others can be read in splits.  Reads therefore count the quotes of every line
-first, in parallel: only a line break inside a value leaves a line with an odd number.
+Reads therefore count the quotes of every line first, in parallel: only a line break
+inside a value leaves a line with an odd number.  All other files can be read in splits
+if they are plain text.
+
+Files are written compressed, as text takes many times the room of the stored columns.
+A compressed file is read by one task, so the rows of one file are limited.
 """
 
 from __future__ import annotations
@@ -26,7 +30,11 @@ from .specs import TableSpec
 # never a value in text, so such fields read as null and "" stays "".
 READ_NULL_MARKER = "\u0001"
 
+# For all exports as text.
+TEXT_FILE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
+
 WRITE_OPTIONS = {
+    **TEXT_FILE_OPTIONS,
     "header": "true",
     "quote": '"',
     "escape": '"',

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.quality import Check, QualityGateError, gate_while_writing
 from starloom.reports.sketches import stratified_sample
 from starloom.session import fresh_namespace, scratch_path
+from starloom.sinks.export import export_table, read_export
 from starloom.sinks.compaction import compact_partitions, partition_files
 from starloom.sinks.tables import append_rows, create_empty_table, drop_partitions, write_incremental
 from starloom.sinks.versions import VersionedTable
@@ -124,3 +125,16 @@ def test_samples_do_not_depend_on_how_rows_are_stored(spark):
     assert 300 < len(once) < 500
     five = spark.range(2000).selectExpr("1 as k")
     assert 140 < len(sample(five)) < 260
+
+
+def test_text_exports_are_compressed_and_read_back_the_same(spark):
+    # Values made up for the test.
+    rows = [(i, f"row {i % 5}, some longer text that repeats") for i in range(5000)] + [(-1, None), (-2, ""), (-3, 'two\nlines "x"')]
+    df = spark.createDataFrame(rows, "k int, s string").coalesce(1)
+    for fmt in ("csv", "json"):
+        path = scratch_path(spark, fmt)
+        export_table(df, path, fmt)
+        back = read_export(spark, path, fmt, df.schema)
+        assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
+        stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+        assert stored < 5000 * 30
