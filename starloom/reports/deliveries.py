@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.windows import as_date
+from ..sources.tables import distinct_rows
 from .common import lines, orders, table
 
 
@@ -64,7 +65,7 @@ def daily_open_line_backlog(spark: SparkSession, folder: str, start="1992-01-01"
     start, end = as_date(start), as_date(end)
     placed = orders(spark, folder, F.col("o_orderdate") < F.lit(end)).select("o_orderkey", "o_orderdate")
     spans = (
-        lines(spark, folder).distinct()
+        distinct_rows(lines(spark, folder), ["l_orderkey", "l_linenumber", "l_receiptdate", "l_extendedprice"])
         .join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
         .where(F.col("l_receiptdate").isNull() | (F.col("l_receiptdate") > F.col("o_orderdate")))
         .groupBy("o_orderdate", "l_receiptdate")

@@ -55,6 +55,21 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def rest_hash(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 64-bit hash of all columns but the given ones; nulls count, in whichever column they are."""
+    rest = [c for c in df.columns if c not in columns]
+    return F.xxhash64(*rest, F.array(*(F.col(c).isNull() for c in rest)))
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of all rows, with exact repeats of whole rows removed.
+
+    Give the key among them: rows are told apart by these columns and a hash of the others, so only rows
+    with the same key depend on the hash, and the texts that nobody asks for are not shuffled.
+    """
+    return df.select(*columns, rest_hash(df, columns).alias("__rest")).distinct().drop("__rest")
+
+
 def distinct_orders(orders: DataFrame, condition: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Orders that meet the condition, with exact repeated rows removed.
 

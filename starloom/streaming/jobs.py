@@ -176,6 +176,10 @@ def start_profile_upsert(
 # ------------------------------------------------------------- de-duplication
 
 
+# Fingerprints, of eight bytes each, that are sent to all tasks at most.
+REPEATS_BROADCAST = 4_000_000
+
+
 def start_line_dedup(
     lines: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
@@ -185,19 +189,21 @@ def start_line_dedup(
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        fresh = df.select(*cols, fp).dropDuplicates(cols).checkpoint(eager=True)
+        rows = df.select(*cols, fp)
         if not table_exists(spark, table):
-            create_empty_table(spark, table, fresh.schema)
-        # Stored rows that share a fingerprint with this batch: the stored table
-        # is scanned and probed against the batch's fingerprints (broadcast when
-        # the batch is small), so it is never shuffled.
-        fps = fresh.select(F.col("row_fp").alias("__fp")).distinct()
+            create_empty_table(spark, table, rows.schema)
         stored = spark.table(table)
-        candidates = stored.join(bounded_broadcast(fps), stored["row_fp"] == F.col("__fp"), "left_semi")
-        cond = candidates["row_fp"] == fresh["row_fp"]
+        # Only rows whose fingerprint occurs again, in the batch or in the table, can be repeats.  They are few,
+        # and only they are compared as a whole; all others pass without a shuffle.
+        seen = rows.select("row_fp", F.lit(1).alias("arrived")).unionAll(stored.select("row_fp", F.lit(0)))
+        again = seen.groupBy("row_fp").agg(F.count(F.lit(1)).alias("n"), F.max("arrived").alias("arrived"))
+        again = bounded_broadcast(again.where("n > 1 and arrived = 1").select("row_fp").checkpoint(), REPEATS_BROADCAST)
+        doubtful = rows.join(again, "row_fp", "left_semi").distinct()
+        candidates = stored.join(again, "row_fp", "left_semi")
+        cond = candidates["row_fp"] == doubtful["row_fp"]
         for c in cols:
-            cond = cond & candidates[c].eqNullSafe(fresh[c])
-        new = fresh.join(candidates, cond, "left_anti").checkpoint(eager=True)
+            cond = cond & candidates[c].eqNullSafe(doubtful[c])
+        new = rows.join(again, "row_fp", "left_anti").unionByName(doubtful.join(candidates, cond, "left_anti"))
         append_rows(new, table)
 
     w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
