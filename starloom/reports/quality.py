@@ -19,6 +19,7 @@ from ..operators.quality import Check, QualityGateError, check_foreign_key, chec
 from ..session import fresh_namespace
 from ..sinks.tables import write_snapshot
 from ..sources.specs import ORDER_LINES, spec_for
+from ..sources.tables import rest_hash
 from .common import first_of_month, lines, orders, table
 
 log = logging.getLogger(__name__)
@@ -267,14 +268,14 @@ DUPLICATE_KEYS = (
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeats and keys with conflicting rows, per raw table.
 
-    Each table is grouped once by all its columns (multiplicity per distinct
-    row), then by its key (distinct rows and total rows per key value); every
-    reported count is a sum over that second grouping.
+    Each table is grouped once by its key and a hash of all other columns
+    (multiplicity per distinct row), then by its key alone (distinct rows and
+    total rows per key value); every reported count is a sum over that second grouping.
     """
     frames = []
     for name, keys in DUPLICATE_KEYS:
         df = table(spark, folder, name)
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        distinct_rows = df.groupBy(*keys, rest_hash(df, keys).alias("__rest")).agg(F.count(F.lit(1)).alias("__n"))
         per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__v"), F.sum("__n").alias("__rows"))
         frames.append(
             per_key.agg(
