@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from starloom.reports.deliveries import daily_open_line_backlog
 from starloom.session import fresh_namespace, scratch_path
-from starloom.sources.specs import ORDER_LINES
+from starloom.sources.specs import ORDER_HEADERS, ORDER_LINES
 from starloom.sources.tables import distinct_rows
 from starloom.streaming import jobs
 
@@ -44,3 +45,17 @@ def test_stream_passes_rows_that_differ_only_in_which_date_is_missing(spark):
     stored = [tuple(r) for r in spark.table(table).select(*ORDER_LINES.column_names).collect()]
     assert len(stored) == 5
     assert set(stored) == set(first + second)
+
+
+def test_backlog_counts_equal_rows_once_and_different_rows_each(spark, tmp_path):
+    day, price = dt.date(1995, 1, 1), Decimal("10.00")
+
+    def line(comment):
+        return (1, 1, 1, 1, price, price, price, price, "N", "O", day, day, dt.date(1995, 1, 3), "NONE", "AIR", comment)
+
+    # Comments made up for the test.
+    spark.createDataFrame([line("a"), line("a"), line("b")], ORDER_LINES.schema()).write.parquet(f"{tmp_path}/order_lines.parquet")
+    order = (1, 1, "O", price, day, "1-URGENT", "clerk", 0, "made up")
+    spark.createDataFrame([order, order], ORDER_HEADERS.schema()).write.parquet(f"{tmp_path}/order_headers.parquet")
+    days = daily_open_line_backlog(spark, str(tmp_path), "1995-01-01", "1995-01-04").orderBy("snapshot_date").collect()
+    assert [(r.open_lines, r.open_value) for r in days] == [(2, Decimal("20.00")), (2, Decimal("20.00")), (0, Decimal("0.00"))]
