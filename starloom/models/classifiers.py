@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from ..sources.tables import distinct_orders, read_table
+from ..sources.tables import distinct_orders, distinct_rows, read_table
 
 HOLDOUT_MODULUS = 5
 
@@ -66,10 +66,12 @@ def _numeric(c: str, expr=None):
 
 def return_risk_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score held-out received lines by the risk that they are returned."""
-    lines = read_table(spark, folder, "order_lines").where(F.col("l_returnflag").isin("R", "A")).distinct()
-    orders = distinct_orders(read_table(spark, folder, "order_headers")).select(
-        "o_orderkey", "o_orderstatus", "o_orderpriority", "o_orderdate"
-    )
+    lines = read_table(spark, folder, "order_lines").where(F.col("l_returnflag").isin("R", "A"))
+    lines = distinct_rows(lines, [
+        "l_orderkey", "l_linenumber", "l_returnflag", "l_shipmode", "l_shipinstruct", "l_shipdate", "l_commitdate",
+        "l_receiptdate", "l_quantity", "l_discount", "l_tax", "l_extendedprice",
+    ])
+    orders = distinct_orders(read_table(spark, folder, "order_headers"), columns=["o_orderkey", "o_orderstatus", "o_orderpriority"])
     j = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     feats = j.select(
         "l_orderkey", "l_linenumber", "l_returnflag",
@@ -100,10 +102,12 @@ def late_delivery_model(spark: SparkSession, folder: str, model_path: str | None
     instruction, quantity, discount, tax, the commit date's lead over the
     order date, the order priority and calendar position.
     """
-    lines = read_table(spark, folder, "order_lines").where(F.col("l_receiptdate").isNotNull()).distinct()
-    orders = distinct_orders(read_table(spark, folder, "order_headers")).select(
-        "o_orderkey", "o_orderdate", "o_orderpriority"
-    )
+    lines = read_table(spark, folder, "order_lines").where(F.col("l_receiptdate").isNotNull())
+    lines = distinct_rows(lines, [
+        "l_orderkey", "l_linenumber", "l_shipmode", "l_shipinstruct", "l_commitdate", "l_receiptdate", "l_quantity",
+        "l_discount", "l_tax",
+    ])
+    orders = distinct_orders(read_table(spark, folder, "order_headers"), columns=["o_orderkey", "o_orderdate", "o_orderpriority"])
     j = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     lead = F.datediff("l_commitdate", "o_orderdate")
     feats = j.select(
