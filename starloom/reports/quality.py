@@ -10,13 +10,14 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.prices import one
+from ..operators.joins import bounded_broadcast
 from ..operators.profile import partition_profile
-from ..operators.quality import Check, QualityGateError, check_foreign_key, check_primary_key, gate_while_writing, run_checks
-from ..session import fresh_namespace
+from ..operators.quality import Check, QualityGateError, check_foreign_key, check_primary_key, gate_while_writing, quality_gate, run_checks
+from ..session import fresh_namespace, work_root
 from ..sinks.tables import write_snapshot
 from ..sources.specs import ORDER_LINES, spec_for
 from ..sources.tables import rest_hash
@@ -24,6 +25,12 @@ from .common import first_of_month, lines, orders, table
 
 log = logging.getLogger(__name__)
 
+#: The line checks that compare a line with its order.
+ORDER_CHECKS = ("order_exists", "ship_not_before_order")
+
+#: Pairs of order key and ship date, refused by these checks, that are sent to all tasks at most.
+REFUSED_BROADCAST = 2_000_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -42,14 +49,19 @@ def line_checks() -> list[Check]:
     ]
 
 
-def lines_with_order_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Line items with the order date of their order and whether that order exists."""
-    o = orders(spark, folder).select("o_orderkey", "o_orderdate")
-    return lines(spark, folder).join(o, F.col("l_orderkey") == F.col("o_orderkey"), "left").withColumn(
+def with_order_dates(offered: DataFrame, placed: DataFrame) -> DataFrame:
+    """The given line items with the order date of their order and whether that order exists."""
+    o = placed.select("o_orderkey", "o_orderdate")
+    return offered.join(o, F.col("l_orderkey") == F.col("o_orderkey"), "left").withColumn(
         "__order_found", F.col("o_orderkey").isNotNull()
     )
 
 
+def lines_with_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """All line items with the order date of their order and whether that order exists."""
+    return with_order_dates(lines(spark, folder), orders(spark, folder))
+
+
 def line_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per named line-item check, with pass or fail."""
     return run_checks(lines_with_order_dates(spark, folder), line_checks())
@@ -74,27 +86,41 @@ FROM c UNPIVOT (violations FOR check_name IN (discount_in_range, tax_in_range, s
 """
 
 
-def store_checked_lines(checked: DataFrame, table_name: str) -> None:
-    """Replace the table with these lines if every line check passes; otherwise raise and write nothing."""
-    counted, gate = gate_while_writing(checked, line_checks())
-    write_snapshot(counted.select(*ORDER_LINES.column_names), table_name, gate=gate)
+def store_checked_lines(checked: DataFrame, table_name: str, plain: DataFrame | None = None) -> None:
+    """Replace the table with these lines if every line check passes; otherwise raise and write nothing.
+
+    ``plain`` is the same lines without what the checks add to them.  Where it is given, only the columns
+    that the checks read are joined to the orders.
+    """
+    quality_gate(checked, line_checks())
+    write_snapshot((plain or checked).select(*ORDER_LINES.column_names), table_name)
 
 
-def lines_passing_checks(checked: DataFrame) -> DataFrame:
-    """The lines on which no line check fails."""
-    passes = [F.coalesce(c.predicate, F.lit(c.allow_null)) for c in line_checks()]
-    return checked.where(reduce(lambda a, b: a & b, passes))
+def lines_passing_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines on which no line check fails.
+
+    Few lines fail a check against their order.  These are found by key and ship date and taken out, so that whole
+    lines are not joined to the orders.
+    """
+    work_root(spark)
+    passes = {c.name: F.coalesce(c.predicate, F.lit(c.allow_null)) for c in line_checks()}
+    by_order = reduce(Column.__and__, (passes.pop(name) for name in ORDER_CHECKS))
+    refused = lines_with_order_dates(spark, folder).where(~by_order).select(F.col("l_orderkey").alias("__key"), F.col("l_shipdate").alias("__day"))
+    refused = bounded_broadcast(refused.distinct().checkpoint(), REFUSED_BROADCAST)
+    same = F.col("l_orderkey").eqNullSafe(F.col("__key")) & F.col("l_shipdate").eqNullSafe(F.col("__day"))
+    return lines(spark, folder).where(reduce(Column.__and__, passes.values())).join(refused, same, "left_anti")
 
 
 def gated_line_load(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
     """Offer all lines to the gated table; if it refuses them, offer those that pass every check."""
     target = table_name or f"{fresh_namespace(spark, 'gated')}.order_lines"
-    checked = lines_with_order_dates(spark, folder)
+    offered = lines(spark, folder)
     try:
-        store_checked_lines(checked, target)
+        store_checked_lines(with_order_dates(offered, orders(spark, folder)), target, offered)
     except QualityGateError as refused:
         log.warning("%s; loading only the lines that pass", refused)
-        store_checked_lines(lines_passing_checks(checked), target)
+        passing = lines_passing_checks(spark, folder)
+        store_checked_lines(with_order_dates(passing, orders(spark, folder)), target, passing)
     return spark.table(target)
 
 
