@@ -65,17 +65,18 @@ def daily_open_line_backlog(spark: SparkSession, folder: str, start="1992-01-01"
     start, end = as_date(start), as_date(end)
     placed = orders(spark, folder, F.col("o_orderdate") < F.lit(end)).select("o_orderkey", "o_orderdate")
     spans = (
-        distinct_rows(lines(spark, folder), ["l_orderkey", "l_linenumber", "l_receiptdate", "l_extendedprice"])
+        distinct_rows(lines(spark, folder), ["l_orderkey", "l_linenumber", "l_receiptdate", "l_extendedprice"], "l_orderkey")
         .join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
         .where(F.col("l_receiptdate").isNull() | (F.col("l_receiptdate") > F.col("o_orderdate")))
         .groupBy("o_orderdate", "l_receiptdate")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("l_extendedprice").alias("value"))
     )
-    enters = spans.select(F.greatest("o_orderdate", F.lit(start)).alias("snapshot_date"), "n", "value")
-    leaves = spans.where(F.col("l_receiptdate") < F.lit(end)).select(
-        F.greatest("l_receiptdate", F.lit(start)), -F.col("n"), -F.col("value")
-    )
-    changes = enters.union(leaves).groupBy("snapshot_date").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
+    # Both changes come from one row: a union of the two would find the spans twice.
+    enters = F.struct(F.greatest("o_orderdate", F.lit(start)).alias("snapshot_date"), "n", "value")
+    left = F.when(F.col("l_receiptdate") < F.lit(end), F.greatest("l_receiptdate", F.lit(start)))
+    leaves = F.struct(left.alias("snapshot_date"), (-F.col("n")).alias("n"), (-F.col("value")).alias("value"))
+    changes = spans.select(F.inline(F.array(enters, leaves))).where(F.col("snapshot_date").isNotNull())
+    changes = changes.groupBy("snapshot_date").agg(F.sum("n").alias("n"), F.sum("value").alias("value"))
     days = spark.range((end - start).days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("snapshot_date"))
     so_far = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return days.join(changes, "snapshot_date", "left").select(

@@ -61,13 +61,15 @@ def rest_hash(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.xxhash64(*rest, F.array(*(F.col(c).isNull() for c in rest)))
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def distinct_rows(df: DataFrame, columns: Sequence[str], join_key: str | None = None) -> DataFrame:
     """The given columns of all rows, with exact repeats of whole rows removed.
 
     Give the key among them: rows are told apart by these columns and a hash of the others, so only rows
     with the same key depend on the hash, and the texts that nobody asks for are not shuffled.
+    If the rows are to be joined by one of the columns, name it as ``join_key``: then they are shuffled once for both.
     """
-    return df.select(*columns, rest_hash(df, columns).alias("__rest")).distinct().drop("__rest")
+    rows = df.select(*columns, rest_hash(df, columns).alias("__rest"))
+    return (rows.repartition(join_key) if join_key else rows).distinct().drop("__rest")
 
 
 def distinct_orders(orders: DataFrame, condition: Column | None = None, columns: Sequence[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from starloom.operators.quality import QualityGateError
 from starloom.reports import quality
+from starloom.reports.deliveries import daily_open_line_backlog
 from starloom.session import fresh_namespace
 from starloom.sources.specs import ORDER_HEADERS, ORDER_LINES
 
@@ -38,3 +39,10 @@ def test_refused_lines_are_never_written(spark, tmp_path, monkeypatch):
     assert written == []
     stored = quality.gated_line_load(spark, str(tmp_path))
     assert sorted(r.l_linenumber for r in stored.collect()) == [0, 1] and written == [2]
+
+
+def test_backlog_reads_the_lines_once_and_keeps_lines_never_received(spark, tmp_path):
+    write_lines(spark, tmp_path, [(1, DAY, RATE), (1, DAY, None)])
+    days = daily_open_line_backlog(spark, str(tmp_path), "1995-01-04", "1995-01-07")
+    assert [r.open_lines for r in days.orderBy("snapshot_date").collect()] == [0, 2, 2]
+    assert plan(days, "optimizedPlan").count("Relation [l_orderkey") == 1
