@@ -44,6 +44,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_
     return F.broadcast(df) if small else df
 
 
+# Fingerprints, of eight bytes each, that are sent to all tasks at most.
+REPEATS_BROADCAST = 4_000_000
+
+
+def without_repeats(df: DataFrame) -> DataFrame:
+    """The distinct rows of a table that has few repeated ones; the session needs a checkpoint folder.
+
+    Only rows whose fingerprint occurs again can be repeats.  They are compared as a whole; all others pass
+    without a shuffle.
+    """
+    columns = [F.col(quote_ident(c)) for c in df.columns]
+    rows = df.select(*columns, F.xxhash64(*columns).alias("__row"))
+    again = rows.groupBy("__row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__row").checkpoint()
+    again = bounded_broadcast(again, REPEATS_BROADCAST)
+    alone = rows.join(again, "__row", "left_anti").select(*columns)
+    return alone.unionByName(rows.join(again, "__row", "left_semi").select(*columns).distinct())
+
+
 def enrich_with_date(
     df: DataFrame,
     calendar: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.prices import discounted_price
-from ..operators.joins import bounded_broadcast
+from ..operators.joins import REPEATS_BROADCAST, bounded_broadcast
 from ..operators.versions import latest_version
 from ..plans.facts import ORDER_FACT_COLUMNS, fct_orders_transform
 from ..sinks.tables import append_rows, create_empty_table, ensure_namespace, table_exists, write_incremental, write_partitioned
@@ -176,10 +176,6 @@ def start_profile_upsert(
 # ------------------------------------------------------------- de-duplication
 
 
-# Fingerprints, of eight bytes each, that are sent to all tasks at most.
-REPEATS_BROADCAST = 4_000_000
-
-
 def start_line_dedup(
     lines: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
+from starloom.operators.joins import without_repeats
 from starloom.operators.quality import QualityGateError
 from starloom.reports import quality
 from starloom.reports.deliveries import daily_open_line_backlog
-from starloom.session import fresh_namespace
+from starloom.session import fresh_namespace, work_root
 from starloom.sources.specs import ORDER_HEADERS, ORDER_LINES
 
 DAY, PRICE, RATE = dt.date(1995, 1, 5), Decimal("10.00"), Decimal("0.05")
@@ -46,3 +47,9 @@ def test_backlog_reads_the_lines_once_and_keeps_lines_never_received(spark, tmp_
     days = daily_open_line_backlog(spark, str(tmp_path), "1995-01-04", "1995-01-07")
     assert [r.open_lines for r in days.orderBy("snapshot_date").collect()] == [0, 2, 2]
     assert plan(days, "optimizedPlan").count("Relation [l_orderkey") == 1
+
+
+def test_rows_without_repeats_are_the_distinct_rows(spark):
+    work_root(spark)
+    rows = spark.createDataFrame([(1, None), (None, 1), (1, None), (2, 2), (None, None), (None, None)], "a int, `b c` int")
+    assert sorted(without_repeats(rows).collect(), key=str) == sorted(rows.distinct().collect(), key=str)
