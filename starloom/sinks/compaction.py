@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import quote_ident, quote_str
-from .tables import _fresh_location, _partition_columns, cluster_for_write, qualified
+from ..session import quote_ident, quote_str, run_together
+from .tables import _fresh_location, _partition_columns, qualified
 
 FILE_BYTES = 128 << 20
 
@@ -23,7 +25,7 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES) -> list:
     """Rewrite partitions that have more files than their size needs; returns the values of those rewritten.
 
-    The merged files are written to a new folder, and each partition is then pointed at its part of that folder in one
+    The merged files of each partition are written to a new folder, and the partition is then pointed at it in one
     catalog update.  Readers find all rows at any moment, and after a stop midway the job is simply run again.  The
     small files stay where they are until the storage is cleaned up.
     """
@@ -32,14 +34,16 @@ def compact_partitions(spark: SparkSession, table: str, file_bytes: int = FILE_B
     found = partition_files(spark, table).where(F.col("files") > F.ceil(F.col("bytes") / file_bytes)).collect()
     if not found:
         return []
-    sizes = {r[column]: r.bytes for r in found}
-    named = F.col(column).isin([v for v in sizes if v is not None])
-    rows = spark.table(table).where(named | F.col(column).isNull() if None in sizes else named)
-    path = _fresh_location(spark, table)
-    cluster_for_write(rows, [column], sizes, file_bytes).write.partitionBy(column).parquet(path)
-    merged = spark.read.parquet(path).select(column, F.regexp_extract("_metadata.file_path", "^(.*)/", 1).alias("folder"))
-    for value, folder in merged.distinct().collect():
+    path, rows = _fresh_location(spark, table), spark.table(table)
+
+    def merge(number: int, value: object, size: int) -> None:
+        # The tasks that read a partition's files also write the merged ones, so its rows are not shuffled.
+        folder = f"{path}/{number}"
+        own = rows.where(F.col(column).eqNullSafe(F.lit(value))).drop(column)
+        own.coalesce(-(-size // file_bytes)).write.parquet(folder)
         spec = "null" if value is None else quote_str(str(value))
         spark.sql(f"ALTER TABLE {qualified(table)} PARTITION ({quote_ident(column)} = {spec}) SET LOCATION {quote_str(folder)}")
+
+    run_together(spark, [partial(merge, k, r[column], r.bytes) for k, r in enumerate(found)])
     spark.catalog.refreshTable(table)
-    return sorted(sizes, key=str)
+    return sorted((r[column] for r in found), key=str)

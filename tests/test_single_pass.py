@@ -6,12 +6,15 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators.joins import without_repeats
 from starloom.operators.quality import QualityGateError
 from starloom.reports import quality
 from starloom.reports.deliveries import daily_open_line_backlog
 from starloom.session import fresh_namespace, work_root
+from starloom.sinks.compaction import compact_partitions
+from starloom.sinks.tables import append_rows, create_empty_table
 from starloom.sources.specs import ORDER_HEADERS, ORDER_LINES
 
 DAY, PRICE, RATE = dt.date(1995, 1, 5), Decimal("10.00"), Decimal("0.05")
@@ -53,3 +56,18 @@ def test_rows_without_repeats_are_the_distinct_rows(spark):
     work_root(spark)
     rows = spark.createDataFrame([(1, None), (None, 1), (1, None), (2, 2), (None, None), (None, None)], "a int, `b c` int")
     assert sorted(without_repeats(rows).collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+
+
+def test_compaction_does_not_shuffle(spark, monkeypatch):
+    table = f"{fresh_namespace(spark, 'files')}.t"
+    rows = spark.range(40).select("id", (F.col("id") % 2).cast("int").alias("p"))
+    create_empty_table(spark, table, rows.schema, ["p"])
+    append_rows(rows.coalesce(1), table)
+    append_rows(rows.coalesce(1), table)
+    plans = []
+    frame = type(rows)
+    coalesce = frame.coalesce
+    monkeypatch.setattr(frame, "coalesce", lambda self, n: plans.append(plan(self, "executedPlan")) or coalesce(self, n))
+    assert compact_partitions(spark, table) == [0, 1]
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+    assert spark.table(table).count() == 80
