@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import Check, gate_by_value
 from ..session import fresh_namespace, work_root
-from ..sinks.tables import drop_partitions, table_exists, write_incremental, write_snapshot
+from ..sinks.tables import cluster_for_write, drop_partitions, table_exists, write_incremental, write_snapshot
 from ..sources.feeds import ORDER_COLUMNS, latest_feed_rows, parse_order_lines
 from ..sources.tables import read_table
 from .facts import LINES_FACT, ORDERS_FACT, FactDefinition, check_calendar_unique, fact_table_name, fct_orders_transform, standard_calendar
@@ -23,10 +23,14 @@ from .facts import LINES_FACT, ORDERS_FACT, FactDefinition, check_calendar_uniqu
 Replaced = dict[dt.date, tuple[int, int]]
 
 
-def with_landing(source: DataFrame, arrivals: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
-    """Source rows that have arrived, with ``landed``, the earliest arrival of their key (pairs of source and arrival column)."""
+#: Pairs of a source column and the column of the arrivals that holds the same key.
+Keys = Sequence[tuple[str, str]]
+
+
+def with_landing(source: DataFrame, arrivals: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Source rows with ``landed``, the earliest arrival of their key; with ``how="left"`` also those that never arrived."""
     first = arrivals.groupBy(*(F.col(a).alias(f"__{s}") for s, a in keys)).agg(F.min("arrived_at").alias("landed"))
-    return source.join(first, [F.col(s) == F.col(f"__{s}") for s, _ in keys]).select(*source.columns, "landed")
+    return source.join(first, [F.col(s) == F.col(f"__{s}") for s, _ in keys], how).select(*source.columns, "landed")
 
 
 def rows_per_partition(spark: SparkSession, table: str, column: str, values: Sequence) -> dict[dt.date, int]:
@@ -42,27 +46,44 @@ def loaded_until(spark: SparkSession, table: str) -> dt.datetime | None:
     return spark.table(log).agg(F.max("loaded_until")).first()[0] if table_exists(spark, log) else None
 
 
-def load_arrivals(fact: FactDefinition, landed: DataFrame, calendar: DataFrame, calendar_rows: int, table: str, until: dt.datetime) -> Replaced:
+def load_arrivals(
+    fact: FactDefinition, source: DataFrame, arrivals: DataFrame, keys: Keys, calendar: DataFrame, calendar_rows: int, table: str, until: dt.datetime
+) -> Replaced:
     """Add the rows that landed before ``until`` and after the last load, rebuilding only the partitions they belong to.
 
-    ``landed`` is the whole source with its landing times.  How far the load went is noted once the table is written.
+    ``source`` is the whole source.  Its keys and dates alone tell which rows are new and which have to wait.  Whole rows
+    are compared with the waiting ones only in partitions that hold some, so most are shuffled just once, to be stored.
+    How far the load went is noted once the table is written.
     """
-    spark = landed.sparkSession
+    spark = source.sparkSession
+    work_root(spark)
+    columns, names = source.columns, [k for k, _ in keys]
     partition = F.trunc(fact.date_col, "month") if fact.month_grain else F.col(fact.date_col)
-    limit = F.lit(until).cast("timestamp_ntz")
-    due = landed.where((F.col("landed") < limit) & F.col(fact.date_col).isNotNull())
+    rows = source.where(F.col(fact.date_col).isNotNull()).withColumn("__part", partition)
     since = loaded_until(spark, table)
+    due = F.coalesce(F.col("landed") < F.lit(until).cast("timestamp_ntz"), F.lit(False))
+    new = F.lit(False) if since is None else due & (F.col("landed") >= F.lit(since).cast("timestamp_ntz"))
+    marked = with_landing(rows.select(*names, "__part"), arrivals, keys, "left").where(~due | new)
+    marked = marked.select(*names, "__part", due.alias("due")).distinct().checkpoint()
+    # One value for each partition with waiting or new rows.
+    parts = marked.select("__part", "due").distinct().collect()
     before: dict[dt.date, int] = {}
     if since is not None:
-        # One value for each partition with news.
-        touched = [r[0] for r in due.where(F.col("landed") >= F.lit(since).cast("timestamp_ntz")).select(partition).distinct().collect()]
+        touched = [r[0] for r in parts if r.due]
         if not touched:
             return {}
-        due = due.where(partition.isin(touched))
+        rows = rows.where(F.col("__part").isin(touched))
         before = rows_per_partition(spark, table, fact.partition_col, touched)
-    out = fact.transform(due.drop("landed"), calendar, calendar_rows)
-    after = gate_by_value(out, fact.checks, fact.partition_col)
-    write_incremental(out, table, [fact.partition_col], fact.comments, after)
+    incomplete = [r[0] for r in parts if not r.due]
+    if incomplete:
+        waiting = marked.where("not due").select(*(F.col(k).alias(f"__{k}") for k in names)).distinct()
+        mixed = F.col("__part").isin(incomplete)
+        landed = rows.where(mixed).join(waiting, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in names], "left_anti")
+        rows = rows.where(~mixed).unionByName(landed)
+    after = gate_by_value(fact.transform(rows.select(*columns), calendar, calendar_rows), fact.checks, fact.partition_col)
+    # Arranged before the calendar and the prices make the rows wider.
+    arranged = cluster_for_write(rows, ["__part"], after).select(*columns)
+    write_incremental(fact.transform(arranged, calendar, calendar_rows), table, [fact.partition_col], fact.comments, arranged=True)
     noted = spark.createDataFrame([(until,)], "loaded_until timestamp_ntz")
     if since is None:
         write_snapshot(noted, f"{table}__arrivals")
@@ -93,13 +114,13 @@ def warehouse_arrivals_refresh(spark: SparkSession, folder: str, first: dt.datet
     calendar, n = standard_calendar(spark, folder)
     check_calendar_unique(calendar)
     order_keys, line_keys = [("o_orderkey", "o_orderkey")], [("l_orderkey", "l_orderkey"), ("l_linenumber", "l_linenumber")]
-    orders = with_landing(read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_arrivals"), order_keys)
-    lines = with_landing(read_table(spark, folder, "order_lines"), read_table(spark, folder, "line_arrivals"), line_keys)
+    orders = read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_arrivals"), order_keys
+    lines = read_table(spark, folder, "order_lines"), read_table(spark, folder, "line_arrivals"), line_keys
     rows = []
     for until in (first, dt.datetime(9999, 1, 1)):
-        replaced = {"fct_orders": load_arrivals(ORDERS_FACT, orders, calendar, n, fact_table_name(ns, ORDERS_FACT), until)}
+        replaced = {"fct_orders": load_arrivals(ORDERS_FACT, *orders, calendar, n, fact_table_name(ns, ORDERS_FACT), until)}
         lines_table = fact_table_name(ns, LINES_FACT)
-        replaced["fct_lineitem"] = load_arrivals(LINES_FACT, lines, calendar, n, lines_table, until)
+        replaced["fct_lineitem"] = load_arrivals(LINES_FACT, *lines, calendar, n, lines_table, until)
         replaced["ship_summary"] = summarise_shipping(spark, lines_table, f"{ns}.ship_summary", list(replaced["fct_lineitem"]))
         rows = [(name, day, *counts) for name, days in replaced.items() for day, counts in days.items()]
     return spark.createDataFrame(rows, "table_name string, partition_start date, rows_before bigint, rows_after bigint")

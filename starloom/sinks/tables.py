@@ -75,14 +75,15 @@ def _fresh_location(spark: SparkSession, table: str) -> str:
 
 def _create_stored(df: DataFrame, table: str, partition_by: Sequence[str], path: str) -> None:
     """Write the rows to ``path`` and register them as ``table``, ready for dynamic partition overwrite."""
-    w = df.write.format("parquet").option("path", path)
+    w = df.write.format("parquet").option("path", path).option("compression", "zstd")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.saveAsTable(table)
 
 
 def write_snapshot(
-    df: DataFrame, table: str, comments: Mapping[str, str] | None = None, gate: Callable[[DataFrame], object] | None = None
+    df: DataFrame, table: str, comments: Mapping[str, str] | None = None, gate: Callable[[DataFrame], object] | None = None,
+    partition_by: Sequence[str] = (), arranged: bool = False,
 ) -> str:
     """Create or wholly replace ``table`` with the rows of ``df``; returns the folder written.
 
@@ -91,11 +92,12 @@ def write_snapshot(
     up its name only after that, so a failed write leaves it readable.  If columns and
     descriptions stay the same and there are no partitions, the table is pointed at the
     new folder in one step, and readers find it at any moment.
-    Its partitioning and column descriptions are kept for the columns that remain.
+    Its partitioning and column descriptions are kept for the columns that remain; ``partition_by`` is for a new table.
+    ``arranged`` says that the rows of each partition are together already.
     """
     spark = df.sparkSession
     ensure_namespace(spark, table)
-    parts: list[str] = []
+    parts = list(partition_by)
     if table_exists(spark, table):
         names = {c.lower() for c in df.columns}
         parts = [p for p in _partition_columns(spark, table) if p.lower() in names]
@@ -110,7 +112,7 @@ def write_snapshot(
     ns, name = split_name(table)
     staged = f"{name}__{uuid.uuid4().hex[:12]}"
     staged = f"{ns}.{staged}" if ns else staged
-    _create_stored(cluster_for_write(df, parts) if parts else df, staged, parts, path)
+    _create_stored(cluster_for_write(df, parts) if parts and not arranged else df, staged, parts, path)
     if gate:
         try:
             gate(spark.table(staged))
@@ -197,13 +199,14 @@ def write_partitioned(
     partition_by: Sequence[str],
     comments: Mapping[str, str] | None = None,
     rows_per_value: Mapping[object, int] | None = None,
+    arranged: bool = False,
 ) -> None:
     """First load of a partitioned table; later loads replace partitions dynamically."""
     spark = df.sparkSession
     ensure_namespace(spark, table)
     if comments:
         df = with_comments(df, comments)
-    _create_stored(cluster_for_write(df, partition_by, rows_per_value), table, partition_by, _fresh_location(spark, table))
+    _create_stored(df if arranged else cluster_for_write(df, partition_by, rows_per_value), table, partition_by, _fresh_location(spark, table))
 
 
 def _conform_to_table(df: DataFrame, target: T.StructType, table: str) -> DataFrame:
@@ -229,6 +232,7 @@ def write_incremental(
     comments: Mapping[str, str] | None = None,
     rows_per_value: Mapping[object, int] | None = None,
     verified: bool = False,
+    arranged: bool = False,
 ) -> None:
     """Create ``table`` if absent, else replace only the partitions present in ``df``.
 
@@ -237,11 +241,12 @@ def write_incremental(
     (rows per partition value, when the caller has measured them) lets the
     write size its files exactly; see ``cluster_for_write``.  ``verified``
     skips the partitioning and overwrite-mode checks when the caller has
-    already made them for this table in the same run.
+    already made them for this table in the same run.  ``arranged`` says that
+    the rows of each partition are together already, so they are not shuffled.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
-        write_partitioned(df, table, partition_by, comments, rows_per_value)
+        write_partitioned(df, table, partition_by, comments, rows_per_value, arranged)
         return
     if not verified:
         parts = _partition_columns(spark, table)
@@ -253,7 +258,7 @@ def write_incremental(
                 "overwriting it would delete partitions outside this load"
             )
     aligned = _conform_to_table(df, spark.table(table).schema, table)
-    cluster_for_write(aligned, partition_by, rows_per_value).write.insertInto(table, overwrite=True)
+    (aligned if arranged else cluster_for_write(aligned, partition_by, rows_per_value)).write.insertInto(table, overwrite=True)
 
 
 def append_rows(df: DataFrame, table: str) -> None:
