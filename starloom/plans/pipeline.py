@@ -4,7 +4,8 @@ A ``Pipeline`` names its sources, a transform over them, quality checks and a
 target.  ``run_incremental`` loads one half-open window and replaces only the
 partitions it produces; ``run_snapshot`` replaces the whole target.  Either
 way the transform runs once: its rows are stored aside and checked on the way,
-and a failure leaves the target as it was.  Transforms may be Python functions
+and a failure leaves the target as it was.  A target that does not exist yet is
+stored just once and gets its name after the checks.  Transforms may be Python functions
 over DataFrames or SQL text with ``{name}`` placeholders bound to the extracted
 inputs.
 """
@@ -21,7 +22,7 @@ from ..operators.quality import Check, gate_while_writing
 from ..operators.windows import as_date, window_filter, window_predicate
 from ..session import remove_folder, scratch_path
 from ..sinks.tables import (
-    drop_partitions, empty_partitions, refuse_window_loss, table_exists, write_incremental, write_snapshot,
+    cluster_for_write, drop_partitions, empty_partitions, refuse_window_loss, table_exists, write_incremental, write_snapshot,
 )
 
 
@@ -58,6 +59,8 @@ class Pipeline:
     checks: Sequence[Check] = field(default=())
     partition_by: Sequence[str] = field(default=())
     comments: Mapping[str, str] | None = None
+    #: Whether the transform leaves the rows of each partition together, as one that widens them afterwards can do.
+    arranged: bool = False
 
     def build(self, spark: SparkSession, start=None, end=None) -> DataFrame:
         inputs = extract_sources(spark, self.sources, start, end)
@@ -87,19 +90,21 @@ def run_incremental(spark: SparkSession, pipeline: Pipeline, start, end, drop_em
         raise ValueError("window end must be after its start")
     out, gate = gate_while_writing(pipeline.build(spark, start, end), pipeline.checks)
     window = _window(pipeline, out.columns, start, end)
+    if not table_exists(spark, pipeline.target):
+        write_snapshot(out, pipeline.target, pipeline.comments, gate, pipeline.partition_by, pipeline.arranged)
+        return
     path = scratch_path(spark, "load")
-    out.write.parquet(path)
+    (out if pipeline.arranged else cluster_for_write(out, pipeline.partition_by)).write.parquet(path)
     try:
         staged = spark.read.parquet(path)
         gate(staged)
         stale: list[str] = []
-        if table_exists(spark, pipeline.target):
-            replaced = staged.select(*pipeline.partition_by).distinct()
-            if drop_empty:
-                filled = {r[0] for r in replaced.collect()}
-                stale = empty_partitions(spark, pipeline.target, pipeline.partition_by[0], start, end, filled)
-            refuse_window_loss(spark, pipeline.target, replaced, stale, window)
-        write_incremental(staged, pipeline.target, pipeline.partition_by, pipeline.comments)
+        replaced = staged.select(*pipeline.partition_by).distinct()
+        if drop_empty:
+            filled = {r[0] for r in replaced.collect()}
+            stale = empty_partitions(spark, pipeline.target, pipeline.partition_by[0], start, end, filled)
+        refuse_window_loss(spark, pipeline.target, replaced, stale, window)
+        write_incremental(staged, pipeline.target, pipeline.partition_by, pipeline.comments, arranged=True)
         drop_partitions(spark, pipeline.target, pipeline.partition_by[0], stale)
     finally:
         remove_folder(spark, path)

@@ -16,20 +16,24 @@ WIDE_LINE_COLUMNS = [
     "discounted_price", "charged_price",
 ]
 
+# Lines are shuffled as narrow as possible: customers join the far fewer orders first, and names and prices are
+# added once the lines are arranged by month.
 WIDE_LINES_TRANSFORM = """
 SELECT l_orderkey, l_linenumber, o_orderdate, o_orderpriority, o_custkey, c_mktsegment,
        cn.n_name AS customer_nation, r_name AS customer_region, l_partkey, p_brand, p_type, l_suppkey,
        sn.n_name AS supplier_nation, l_shipdate, l_quantity,
        CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(32,4)) AS discounted_price,
        CAST(l_extendedprice * (1 - l_discount) * (1 + l_tax) AS DECIMAL(38,6)) AS charged_price,
-       trunc(o_orderdate, 'MM') AS order_month
-FROM {lines}
-JOIN {orders} ON l_orderkey = o_orderkey
-LEFT JOIN {customers} ON o_custkey = c_custkey
+       order_month
+FROM (
+  SELECT /*+ REBALANCE(order_month) */ *, trunc(o_orderdate, 'MM') AS order_month
+  FROM {lines}
+  JOIN (SELECT * FROM {orders} LEFT JOIN {customers} ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
+  LEFT JOIN {parts} ON l_partkey = p_partkey
+  LEFT JOIN {suppliers} ON l_suppkey = s_suppkey
+)
 LEFT JOIN {nations} cn ON c_nationkey = cn.n_nationkey
 LEFT JOIN {regions} ON cn.n_regionkey = r_regionkey
-LEFT JOIN {parts} ON l_partkey = p_partkey
-LEFT JOIN {suppliers} ON l_suppkey = s_suppkey
 LEFT JOIN {nations} sn ON s_nationkey = sn.n_nationkey
 """
 
@@ -69,6 +73,7 @@ def wide_lines_pipeline(spark: SparkSession, folder: str, target: str) -> Pipeli
             Check("supplier_keys_unique", offending=lambda _: check_primary_key(suppliers(spark), ["s_suppkey"])),
         ],
         partition_by=["order_month"],
+        arranged=True,
     )
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from starloom.plans import refresh
 from starloom.plans.facts import ORDERS_FACT, standard_calendar
+from starloom.plans.wide_lines import wide_lines_pipeline
 from starloom.session import fresh_namespace
 from starloom.sources.specs import ORDER_HEADERS
 
@@ -36,3 +37,11 @@ def test_rows_are_stored_once_they_landed_and_meet_no_arrivals_on_the_way(spark,
     assert load(T(1995, 5, 1)) == {}
     assert sorted(r.o_orderkey for r in spark.table(table).collect()) == [1, 1, 2, 3, 4]
     assert len(plans) == 2 and not any("arrived_at" in p for p in plans)
+
+
+def test_wide_lines_get_names_and_prices_after_the_shuffle_by_month(spark, small_folder):
+    rows = plan(wide_lines_pipeline(spark, small_folder, "unused").build(spark, "1995-01-01", "1995-02-01"))
+    added, below = rows.split("RebalancePartitions")
+    shuffled = below.splitlines()[1]
+    assert "n_name" in added and "discounted_price" in added
+    assert "l_tax" in shuffled and "n_name" not in shuffled and "discounted_price" not in shuffled
