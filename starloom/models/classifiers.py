@@ -17,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-from ..sources.tables import distinct_orders, distinct_rows, read_table
+from ..operators.joins import without_repeats
+from ..session import scratch_path, work_root
+from ..sources.tables import distinct_orders, read_table
 
 HOLDOUT_MODULUS = 5
 
@@ -64,15 +65,21 @@ def _numeric(c: str, expr=None):
     return F.coalesce((expr if expr is not None else F.col(c)).cast("double"), F.lit(0.0)).alias(c)
 
 
+def distinct_lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distinct line with its order, if there is one.
+
+    A task holds fingerprints or orders in memory, but no whole lines: repeats are told by fingerprint first, and the join
+    looks orders up in a hash table instead of sorting the lines.
+    """
+    work_root(lines.sparkSession)
+    return without_repeats(lines).join(orders.hint("shuffle_hash"), F.col("l_orderkey") == F.col("o_orderkey"), "left")
+
+
 def return_risk_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score held-out received lines by the risk that they are returned."""
     lines = read_table(spark, folder, "order_lines").where(F.col("l_returnflag").isin("R", "A"))
-    lines = distinct_rows(lines, [
-        "l_orderkey", "l_linenumber", "l_returnflag", "l_shipmode", "l_shipinstruct", "l_shipdate", "l_commitdate",
-        "l_receiptdate", "l_quantity", "l_discount", "l_tax", "l_extendedprice",
-    ])
     orders = distinct_orders(read_table(spark, folder, "order_headers"), columns=["o_orderkey", "o_orderstatus", "o_orderpriority"])
-    j = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    j = distinct_lines_with_orders(lines, orders)
     feats = j.select(
         "l_orderkey", "l_linenumber", "l_returnflag",
         (F.col("l_returnflag") == "R").cast("double").alias("label"),
@@ -103,12 +110,8 @@ def late_delivery_model(spark: SparkSession, folder: str, model_path: str | None
     order date, the order priority and calendar position.
     """
     lines = read_table(spark, folder, "order_lines").where(F.col("l_receiptdate").isNotNull())
-    lines = distinct_rows(lines, [
-        "l_orderkey", "l_linenumber", "l_shipmode", "l_shipinstruct", "l_commitdate", "l_receiptdate", "l_quantity",
-        "l_discount", "l_tax",
-    ])
     orders = distinct_orders(read_table(spark, folder, "order_headers"), columns=["o_orderkey", "o_orderdate", "o_orderpriority"])
-    j = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+    j = distinct_lines_with_orders(lines, orders)
     lead = F.datediff("l_commitdate", "o_orderdate")
     feats = j.select(
         "l_orderkey", "l_linenumber",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from starloom.models.classifiers import distinct_lines_with_orders
 from starloom.plans import refresh
 from starloom.plans.facts import ORDERS_FACT, standard_calendar
 from starloom.plans.wide_lines import wide_lines_pipeline
@@ -45,3 +46,11 @@ def test_wide_lines_get_names_and_prices_after_the_shuffle_by_month(spark, small
     shuffled = below.splitlines()[1]
     assert "n_name" in added and "discounted_price" in added
     assert "l_tax" in shuffled and "n_name" not in shuffled and "discounted_price" not in shuffled
+
+
+def test_lines_meet_their_orders_once_and_unsorted(spark):
+    lines = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "a")], "l_orderkey bigint, l_comment string")
+    joined = distinct_lines_with_orders(lines, spark.createDataFrame([(1, "O")], "o_orderkey bigint, o_orderstatus string"))
+    found = sorted(((r.l_orderkey, r.l_comment, r.o_orderstatus) for r in joined.collect()), key=str)
+    assert found == [(1, "a", "O"), (1, None, "O"), (2, "a", None)]
+    assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
