@@ -50,6 +50,20 @@ def work_root(spark: SparkSession) -> str:
     return _configured_checkpoint_dir(spark).rstrip("/")
 
 
+def session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog that lists folders in a few tasks for each core.
+
+    Spark's default is one task for each of up to ten thousand folders, which takes longer than reading small files.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
+    return own
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

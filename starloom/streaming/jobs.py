@@ -28,6 +28,7 @@ from ..functions.prices import discounted_price
 from ..operators.joins import REPEATS_BROADCAST, bounded_broadcast
 from ..operators.versions import latest_version
 from ..plans.facts import ORDER_FACT_COLUMNS, fct_orders_transform
+from ..session import session_for_many_files
 from ..sinks.tables import append_rows, create_empty_table, ensure_namespace, table_exists, write_incremental, write_partitioned
 from ..sources.feeds import GOOD_COLUMNS, QUARANTINE_COLUMNS, files_to_lines, parse_order_lines
 from ..sources.specs import ORDER_LINES, TableSpec
@@ -226,7 +227,7 @@ def start_feed_ingest(
     its output instead of adding to it.
     """
     files = (
-        spark.readStream.format("text").option("wholetext", "true").load(landing_glob)
+        session_for_many_files(spark).readStream.format("text").option("wholetext", "true").load(landing_glob)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     root = landing_root.rstrip("/") + "/"

@@ -9,7 +9,7 @@ from starloom.models.classifiers import distinct_lines_with_orders
 from starloom.plans import refresh
 from starloom.plans.facts import ORDERS_FACT, standard_calendar
 from starloom.plans.wide_lines import wide_lines_pipeline
-from starloom.session import fresh_namespace
+from starloom.session import fresh_namespace, session_for_many_files
 from starloom.sources.specs import ORDER_HEADERS
 
 D, T = dt.date, dt.datetime
@@ -54,3 +54,11 @@ def test_lines_meet_their_orders_once_and_unsorted(spark):
     found = sorted(((r.l_orderkey, r.l_comment, r.o_orderstatus) for r in joined.collect()), key=str)
     assert found == [(1, "a", "O"), (1, None, "O"), (2, "a", None)]
     assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_session_for_many_files_lists_in_few_tasks_and_changes_nothing_else(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    own = session_for_many_files(spark)
+    assert int(own.conf.get(key)) < int(before) == int(spark.conf.get(key))
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
