@@ -17,7 +17,8 @@ WIDE_LINE_COLUMNS = [
 ]
 
 # Lines are shuffled as narrow as possible: customers join the far fewer orders first, and names and prices are
-# added once the lines are arranged by month.
+# added once the lines are arranged by month.  Orders come last, so that the lines of an order, whose order columns are
+# equal, follow each other on their way to the month and compress well.
 WIDE_LINES_TRANSFORM = """
 SELECT l_orderkey, l_linenumber, o_orderdate, o_orderpriority, o_custkey, c_mktsegment,
        cn.n_name AS customer_nation, r_name AS customer_region, l_partkey, p_brand, p_type, l_suppkey,
@@ -28,9 +29,9 @@ SELECT l_orderkey, l_linenumber, o_orderdate, o_orderpriority, o_custkey, c_mkts
 FROM (
   SELECT /*+ REBALANCE(order_month) */ *, trunc(o_orderdate, 'MM') AS order_month
   FROM {lines}
-  JOIN (SELECT * FROM {orders} LEFT JOIN {customers} ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
   LEFT JOIN {parts} ON l_partkey = p_partkey
   LEFT JOIN {suppliers} ON l_suppkey = s_suppkey
+  JOIN (SELECT * FROM {orders} LEFT JOIN {customers} ON o_custkey = c_custkey) ON l_orderkey = o_orderkey
 )
 LEFT JOIN {nations} cn ON c_nationkey = cn.n_nationkey
 LEFT JOIN {regions} ON cn.n_regionkey = r_regionkey
