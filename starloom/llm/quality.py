@@ -13,9 +13,12 @@ are judged alike.  Without labels of both kinds the counts alone decide.
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField
@@ -94,13 +97,15 @@ class _Block:
 
 
 def _features(texts: list[bytes | None]) -> dict[str, object]:
+    """Shares of the word and character buckets, most of them zero, so packed to a fraction of their size."""
     block = _Block(texts)
     words, grams = block.buckets()
     rows = []
     for k in range(len(texts)):
         w = np.bincount(words[block.bounds[k] : block.bounds[k + 1]], minlength=BUCKETS)
         g = np.bincount(grams[block.starts[k] : block.starts[k + 1]], minlength=BUCKETS)
-        rows.append(np.concatenate([w / max(1, w.sum()), g / max(1, g.sum())]).astype(np.float16).tobytes())
+        shares = np.concatenate([w / max(1, w.sum()), g / max(1, g.sum())]).astype(np.float16)
+        rows.append(zlib.compress(shares.tobytes(), 1))
     return {"features": rows}
 
 
@@ -127,6 +132,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 400) -
     return w[:-1], float(w[-1])
 
 
+def _shares(features: pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:
+    """The features of the given rows as a matrix."""
+    shares = np.empty((len(rows), 2 * BUCKETS), np.float32)
+    for share, k in zip(shares, rows.tolist()):
+        share[:] = np.frombuffer(zlib.decompress(features[k].as_buffer()), np.float16)
+    return shares
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel | None:
     """Learn from at most ``max_labelled`` labelled documents of each kind, taken by a hash of their id.
 
@@ -142,27 +155,32 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     rows = map_texts(
         docs.select("doc_id", "text").join(chosen, "doc_id"),
         _features, [StructField("features", BinaryType())], keep=["doc_id", "__quality"],
-    ).toPandas().sort_values(["doc_id", "features"])
-    y = rows["__quality"].to_numpy(np.float32)
+    ).toArrow()
+    ids, features = rows["doc_id"].to_pylist(), rows["features"]
+    often = Counter(ids)
+
+    def place(k: int) -> tuple[object, bytes]:
+        # Only rows that share an id need their features to tell their order.
+        return ids[k], zlib.decompress(features[k].as_buffer()) if often[ids[k]] > 1 else b""
+
+    order = np.array(sorted(range(len(ids)), key=place), np.int64)
+    y = rows["__quality"].to_numpy()[order].astype(np.float32)
     if len(set(y)) < 2:
         return None
-    shares = np.empty((len(rows), 2 * BUCKETS), np.float32)
-    for row, f in zip(shares, rows.pop("features")):
-        row[:] = np.frombuffer(f, np.float16)
     held = np.arange(len(y)) % 5 == 0
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         held[:] = True
         fit = held
     else:
         fit = ~held
-    calibrating, fitting = shares[held], shares[fit]
-    del shares
+    fitting = _shares(features, order[fit])
     # Rare buckets have small shares; equal scales let the fit use them.
     scale = 1 / (np.sqrt(fitting.mean(0)) + 1e-3)
     fitting *= scale
     w, bias = _logistic(fitting, y[fit], penalty=1.0)
+    del fitting  # before the rows that calibrate take their place
     w = w * scale
-    slope, offset = _logistic((calibrating @ w + bias)[:, None], y[held], penalty=0.01)
+    slope, offset = _logistic((_shares(features, order[held]) @ w + bias)[:, None], y[held], penalty=0.01)
     return QualityModel(w[:BUCKETS].astype(np.float64), w[BUCKETS:].astype(np.float32), bias, float(slope[0]), offset)
 
 

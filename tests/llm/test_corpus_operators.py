@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -377,3 +378,14 @@ def test_quality_counts_and_verdicts(spark, docs, none):
         assert r.kept == (len(words) >= 50 and 2 * len(repeated) <= len(words))
     assert quality.judge_quality(none, None).count() == 0
     assert quality.fit_quality_model(none, rows.where("false")) is None
+
+
+def test_the_quality_fit_holds_its_training_rows_once(spark):
+    rows = spark.createDataFrame([(i, prose(i, 60), i % 2) for i in range(1000)], "doc_id long, text string, quality int")
+    tracemalloc.start()
+    try:
+        assert quality.fit_quality_model(rows, rows) is not None
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 1.25 * 1000 * 2 * quality.BUCKETS * np.dtype(np.float32).itemsize
